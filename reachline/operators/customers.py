@@ -124,3 +124,79 @@ def customer_store_distance(records: DataFrame, orders: DataFrame, stores: DataF
     d = haversine_mi(F.col("loc.latitude"), F.col("loc.longitude"), F.col("s_lat"), F.col("s_lon"))
     return pairs.join(st, "store_id").join(loc, "customer_id").select(
         "customer_id", "store_id", d.alias("distance_mi"), (d * KM_PER_MI).alias("distance_km"))
+
+
+EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+EMAIL_TOKEN = "<EMAIL_ADDRESS>"
+PERSON_TOKEN = "<PERSON>"
+
+
+def known_name_tokens(records: DataFrame, min_length: int = 2) -> DataFrame:
+    """Distinct first and last name words of known customers."""
+    names = records.select(F.explode(F.array(strip("first_name"), strip("last_name"))).alias("n"))
+    words = names.select(F.explode(F.split(F.col("n"), r"\s+")).alias("name")).where(
+        F.length("name") >= min_length)
+    return words.distinct()
+
+
+def redact_text(df: DataFrame, key: str, text_col: str, names: DataFrame) -> DataFrame:
+    """Replace email addresses and known person names in free text with
+    placeholders, and count both.
+
+    Words of each text are joined against the name list (a shuffle join, or
+    a broadcast when the list's size estimate is small); the matched names of
+    one text become one pattern applied to that text only."""
+    texts = df.select(key, text_col).dropDuplicates([key])
+    no_email = F.regexp_replace(F.col(text_col), EMAIL_PATTERN, EMAIL_TOKEN)
+    staged = texts.select(key, text_col, no_email.alias("_t"),
+                          F.regexp_count(F.col(text_col), F.lit(EMAIL_PATTERN)).alias("emails_found"))
+    tokens = staged.select(key, F.explode(F.array_distinct(F.split("_t", r"[^\p{L}\p{M}'-]+"))).alias("name"))
+    hits = tokens.join(broadcast_if_small(names), "name").groupBy(key).agg(
+        F.array_sort(F.collect_set("name")).alias("_names"))
+    quoted = F.transform("_names", lambda n: F.concat(F.lit(r"\Q"), n, F.lit(r"\E")))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}'-])(?:"), F.array_join(quoted, "|"), F.lit(r")(?![\p{L}\p{M}'-])"))
+    j = staged.join(hits, key, "left")
+    has = F.col("_names").isNotNull()
+    redacted = F.when(has, F.regexp_replace(F.col("_t"), pattern, PERSON_TOKEN)).otherwise(F.col("_t"))
+    return j.select(key, redacted.alias("redacted_text"), F.col("emails_found").cast("bigint"),
+                    F.when(has, F.regexp_count(F.col("_t"), pattern)).otherwise(F.lit(0)).cast("bigint")
+                    .alias("names_found"))
+
+
+def customer_detail(profiles: DataFrame, attributes: DataFrame, identities: DataFrame, events: DataFrame,
+                    event_limit: int = 50) -> DataFrame:
+    """One nested record per customer: profile, latest value per attribute,
+    identities and the newest events with their source names.
+
+    Every nested list is bounded: one entry per attribute name, per source
+    system, and at most ``event_limit`` events (a per-task top-k)."""
+    p = profiles.withColumn("customer_id", whole_positive_int("external_id"))
+    attrs = attributes.groupBy("customer_id", "attribute_name").agg(
+        F.max_by(F.struct("attribute_value", "attribute_type", "source_connection_id", "updated_at"),
+                 F.struct("updated_at", "id")).alias("a")) \
+        .groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct(
+            "attribute_name", "a.attribute_value", "a.attribute_type", "a.source_connection_id", "a.updated_at")))
+            .alias("attributes"))
+    ltv_names = ["lifetime_value", "ltv"]
+    picks = attributes.where(F.col("attribute_name").isin(*ltv_names, "home_city")).groupBy("customer_id").agg(
+        *[F.max_by(F.when(F.col("attribute_name") == n, F.col("attribute_value")),
+                   F.when(F.col("attribute_name") == n, F.struct("updated_at", "id"))).alias(f"_{n}")
+          for n in [*ltv_names, "home_city"]])
+    ltv = F.coalesce(*[strip(F.col(f"_{n}")).try_cast("double") for n in ltv_names])
+    ltv = F.when(~F.isnan(ltv) & (F.abs(ltv) != float("inf")), ltv)
+    ids = identities.groupBy("external_id").agg(F.array_sort(F.collect_list(F.struct(
+        "source", "identity_value", "is_primary"))).alias("identities"))
+    w = Window.partitionBy("customer_id").orderBy(F.col("occurred_at").desc(), F.col("event_id").desc())
+    ev = events.where(F.col("customer_id").isNotNull()).dropDuplicates(["event_id"]) \
+        .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= event_limit) \
+        .groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct(
+            F.col("_n").alias("position"), "event_id", "event_type", "page_url",
+            F.col("source").alias("source_name"), "occurred_at"))).alias("events"))
+    name = F.trim(F.concat_ws(" ", "first_name", "last_name"))
+    return p.join(attrs, "customer_id", "left").join(picks, "customer_id", "left") \
+        .join(ids, "external_id", "left").join(ev, "customer_id", "left").select(
+        "customer_id", "external_id", F.when(name != "", name).otherwise("Unknown").alias("display_name"),
+        "email", "phone", ltv.alias("lifetime_value"), F.col("_home_city").alias("home_city"),
+        F.coalesce("attributes", F.array()).alias("attributes"),
+        F.coalesce("identities", F.array()).alias("identities"),
+        F.coalesce("events", F.array()).alias("events"))

@@ -271,3 +271,16 @@ def unify_events(spark: SparkSession, root: str) -> DataFrame:
 def customer_store_distance(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return C.customer_store_distance(t("customer_records"), t("shop_orders"), t("stores"))
+
+
+def customer_detail(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return C.customer_detail(profiles(spark, root), t("customer_attributes"),
+                             P.link_identities(t("customer_records")), t("web_events"), event_limit=50)
+
+
+def redact_text(spark: SparkSession, root: str) -> DataFrame:
+    """Support ticket notes with emails and known customer names masked."""
+    t = tables(spark, root)
+    out = C.redact_text(t("support_tickets"), "ticket_id", "notes", C.known_name_tokens(t("customer_records")))
+    return out
