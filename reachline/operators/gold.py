@@ -259,15 +259,14 @@ WIDE_COLUMNS = [
     "last_order_date", "orders_last_52_weeks", "revenue_last_52_weeks", "total_orders_l3y", "total_revenue_l3y",
 ]
 
-_PREF_DEFAULTS = {"email_subscribed": F.lit(False), "email_hard_bounce": F.lit(False),
-                  "sms_subscribed": F.lit(False), "push_enabled": F.lit(False),
-                  "preferred_channel": F.lit("none")}
-_GEO_DEFAULTS = {"digital_geo_segment": F.lit("Unknown"), "omni_geo_segment": F.lit("Unknown")}
+# Defaults for customers missing from a satellite: (value, Spark type).
+_PREF_DEFAULTS = {"email_subscribed": (False, "boolean"), "email_hard_bounce": (False, "boolean"),
+                  "sms_subscribed": (False, "boolean"), "push_enabled": (False, "boolean"),
+                  "preferred_channel": ("none", "string")}
+_GEO_DEFAULTS = {"digital_geo_segment": ("Unknown", "string"), "omni_geo_segment": ("Unknown", "string")}
 _RFM_DEFAULTS = {"first_order_date": None, "last_order_date": None,
-                 "orders_last_52_weeks": F.lit(0).cast("bigint"),
-                 "revenue_last_52_weeks": F.lit(0).cast(MONEY),
-                 "total_orders_l3y": F.lit(0).cast("bigint"),
-                 "total_revenue_l3y": F.lit(0).cast(MONEY)}
+                 "orders_last_52_weeks": (0, "bigint"), "revenue_last_52_weeks": (0, MONEY),
+                 "total_orders_l3y": (0, "bigint"), "total_revenue_l3y": (0, MONEY)}
 
 
 def unified_attributes(customers: DataFrame, *, emails: DataFrame | None = None,
@@ -297,5 +296,6 @@ def unified_attributes(customers: DataFrame, *, emails: DataFrame | None = None,
         out = out.join(side.select("customer_id", *need), "customer_id", "left")
         for c in need:
             if defaults[c] is not None:
-                out = out.withColumn(c, F.coalesce(F.col(c), defaults[c]))
+                value, dtype = defaults[c]
+                out = out.withColumn(c, F.coalesce(F.col(c), F.lit(value).cast(dtype)))
     return out.select(*[c for c in WIDE_COLUMNS if c in wanted])

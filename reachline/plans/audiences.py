@@ -12,9 +12,17 @@ from reachline.operators import metrics as M
 from reachline.plans.gold import AS_OF, gold
 
 
-def audience_top_n(spark: SparkSession, root: str, min_revenue: float = 1000, limit: int = 5000) -> DataFrame:
+def _wide(spark: SparkSession, root: str, stored: DataFrame | None, columns: list[str]) -> DataFrame:
+    """The wide table's columns: from a stored gold table when given, else
+    assembled from the raw tables with only the satellites those columns need."""
+    if stored is not None:
+        return stored.select(*columns)
+    return gold(spark, root).wide(columns)
+
+
+def audience_top_n(spark: SparkSession, root: str, min_revenue: float = 1000, limit: int = 5000, wide: DataFrame | None = None) -> DataFrame:
     """The flagship VIP extraction: top email subscribers by 52-week revenue."""
-    wide = gold(spark, root).wide(["customer_id", "email", "email_subscribed", "revenue_last_52_weeks"])
+    wide = _wide(spark, root, wide, ["customer_id", "email", "email_subscribed", "revenue_last_52_weeks"])
     pred = A.definition_predicate([
         {"member": "email_subscribed", "operator": "equals", "values": [True]},
         {"member": "revenue_last_52_weeks", "operator": "gte", "values": [min_revenue]},
@@ -23,8 +31,8 @@ def audience_top_n(spark: SparkSession, root: str, min_revenue: float = 1000, li
     return A.audience_top_n(wide, pred, order, limit, ["customer_id", "email", "revenue_last_52_weeks"])
 
 
-def audience_preview(spark: SparkSession, root: str) -> DataFrame:
-    wide = gold(spark, root).wide(["customer_id", "email_subscribed", "omni_geo_segment"])
+def audience_preview(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    wide = _wide(spark, root, wide, ["customer_id", "email_subscribed", "omni_geo_segment"])
     pred = A.definition_predicate([
         {"member": "email_subscribed", "operator": "equals", "values": [True]},
         {"member": "omni_geo_segment", "operator": "equals", "values": ["Domestic"]},
@@ -32,8 +40,8 @@ def audience_preview(spark: SparkSession, root: str) -> DataFrame:
     return A.audience_preview(wide, pred, "customer_id", sample_size=5)
 
 
-def audience_extract(spark: SparkSession, root: str) -> DataFrame:
-    wide = gold(spark, root).wide(["customer_id", "email", "loyalty_tier", "email_subscribed",
+def audience_extract(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    wide = _wide(spark, root, wide, ["customer_id", "email", "loyalty_tier", "email_subscribed",
                                    "revenue_last_52_weeks"])
     pred = A.definition_predicate([
         {"member": "email_subscribed", "operator": "equals", "values": [True]},
@@ -43,8 +51,8 @@ def audience_extract(spark: SparkSession, root: str) -> DataFrame:
                               contacts=["email"])
 
 
-def audience_funnel(spark: SparkSession, root: str) -> DataFrame:
-    wide = gold(spark, root).wide(["customer_id", "email_subscribed", "revenue_last_52_weeks",
+def audience_funnel(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    wide = _wide(spark, root, wide, ["customer_id", "email_subscribed", "revenue_last_52_weeks",
                                    "omni_geo_segment", "loyalty_tier"])
     preds = [
         A.view_filter("email_subscribed", "equals", [True], wide),
@@ -55,8 +63,8 @@ def audience_funnel(spark: SparkSession, root: str) -> DataFrame:
     return A.audience_funnel(wide, preds, ["AND", "AND", "AND"])
 
 
-def audience_waterfall(spark: SparkSession, root: str) -> DataFrame:
-    wide = gold(spark, root).wide(["customer_id", "revenue_last_52_weeks", "last_order_date",
+def audience_waterfall(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    wide = _wide(spark, root, wide, ["customer_id", "revenue_last_52_weeks", "last_order_date",
                                    "email_subscribed"])
     stages = [
         ("vip", A.view_filter("revenue_last_52_weeks", "gte", [2000], wide)),
@@ -66,8 +74,8 @@ def audience_waterfall(spark: SparkSession, root: str) -> DataFrame:
     return A.audience_waterfall(wide, stages, remainder="other")
 
 
-def audience_mixed_logic(spark: SparkSession, root: str) -> DataFrame:
-    wide = gold(spark, root).wide(["customer_id", "sms_subscribed", "email_subscribed",
+def audience_mixed_logic(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    wide = _wide(spark, root, wide, ["customer_id", "sms_subscribed", "email_subscribed",
                                    "revenue_last_52_weeks"])
     pred = A.definition_predicate([
         {"member": "sms_subscribed", "operator": "equals", "values": [True]},
@@ -77,23 +85,23 @@ def audience_mixed_logic(spark: SparkSession, root: str) -> DataFrame:
     return wide.where(A.strictly_true(pred)).select("customer_id")
 
 
-def view_filter_values(spark: SparkSession, root: str) -> DataFrame:
-    wide = gold(spark, root).wide(["customer_id", "loyalty_tier"])
+def view_filter_values(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    wide = _wide(spark, root, wide, ["customer_id", "loyalty_tier"])
     return wide.where(A.view_filter("loyalty_tier", "notEquals", ["bronze", "silver"], wide))
 
 
-def view_filter_text(spark: SparkSession, root: str) -> DataFrame:
-    wide = gold(spark, root).wide(["customer_id", "email"])
+def view_filter_text(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    wide = _wide(spark, root, wide, ["customer_id", "email"])
     return wide.where(A.view_filter("email", "endsWith", ["@EXAMPLE.COM", "@mail.test"], wide))
 
 
-def view_filter_time(spark: SparkSession, root: str) -> DataFrame:
-    wide = gold(spark, root).wide(["customer_id", "last_order_date"])
+def view_filter_time(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    wide = _wide(spark, root, wide, ["customer_id", "last_order_date"])
     return wide.where(A.view_filter("last_order_date", "inDateRange", ["2024-01-01", "2024-06-30"]))
 
 
-def marketing_rollup(spark: SparkSession, root: str) -> DataFrame:
-    wide = gold(spark, root).wide([c for c in A_WIDE_ROLLUP])
+def marketing_rollup(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    wide = _wide(spark, root, wide, A_WIDE_ROLLUP)
     return M.marketing_rollup(wide)
 
 
@@ -102,20 +110,21 @@ A_WIDE_ROLLUP = ["customer_id", "loyalty_tier", "preferred_channel", "omni_geo_s
                  "revenue_last_52_weeks", "total_orders_l3y", "total_revenue_l3y"]
 
 
-def channel_reachability(spark: SparkSession, root: str) -> DataFrame:
-    wide = gold(spark, root).wide(["customer_id", "omni_geo_segment", "email_subscribed", "email_hard_bounce",
+def channel_reachability(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    wide = _wide(spark, root, wide, ["customer_id", "omni_geo_segment", "email_subscribed", "email_hard_bounce",
                                    "sms_subscribed", "push_enabled", "loyalty_tier"])
     return M.channel_reachability(wide)
 
 
-def revenue_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    wide = gold(spark, root).wide(["customer_id", "omni_geo_segment", "orders_last_52_weeks",
+def revenue_breakdown(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    wide = _wide(spark, root, wide, ["customer_id", "omni_geo_segment", "orders_last_52_weeks",
                                    "total_revenue_l3y", "total_orders_l3y"])
     return M.revenue_breakdown(wide)
 
 
-def metric_query(spark: SparkSession, root: str) -> DataFrame:
-    olf = gold(spark, root).olf().where(F.col("order_processed_date").isNotNull())
+def metric_query(spark: SparkSession, root: str, olf: DataFrame | None = None) -> DataFrame:
+    olf = olf if olf is not None else gold(spark, root).olf()
+    olf = olf.where(F.col("order_processed_date").isNotNull())
     month = F.trunc("order_processed_date", "month").alias("month")
     measures = {
         "lines": M.measure("count"),
@@ -130,9 +139,11 @@ def metric_query(spark: SparkSession, root: str) -> DataFrame:
                       F.col("revenue").cast("decimal(18,2)").alias("revenue"), "avg_line_revenue")
 
 
-def customer_order_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return M.customer_order_metrics(gold(spark, root).olf())
+def customer_order_metrics(spark: SparkSession, root: str, olf: DataFrame | None = None) -> DataFrame:
+    olf = olf if olf is not None else gold(spark, root).olf()
+    return M.customer_order_metrics(olf)
 
 
-def monthly_trends(spark: SparkSession, root: str) -> DataFrame:
-    return M.monthly_trends(gold(spark, root).olf(), AS_OF, months=12)
+def monthly_trends(spark: SparkSession, root: str, olf: DataFrame | None = None) -> DataFrame:
+    olf = olf if olf is not None else gold(spark, root).olf()
+    return M.monthly_trends(olf, AS_OF, months=12)
