@@ -234,6 +234,19 @@ def customer_keys(customer_records: DataFrame) -> DataFrame:
             .where(F.col("customer_id").isNotNull()).distinct())
 
 
+def customer_hub(customer_records: DataFrame, with_email: bool = True) -> DataFrame:
+    """Accepted customer ids, with the normalised email of each customer's
+    latest record that has one, from a single aggregation over the records."""
+    if not with_email:
+        return customer_keys(customer_records)
+    e = email_norm("email")
+    rows = customer_records.select(whole_positive_int("customer_id").alias("customer_id"), e.alias("email"),
+                                   "updated_at", "record_id").where(F.col("customer_id").isNotNull())
+    return rows.groupBy("customer_id").agg(
+        F.max_by(F.col("email"), F.when(F.col("email").isNotNull(), F.struct("updated_at", "record_id")))
+        .alias("email"))
+
+
 def latest_emails(customer_records: DataFrame) -> DataFrame:
     """Per customer id, the normalised email of its latest record that has one."""
     e = email_norm("email")
@@ -279,7 +292,8 @@ def unified_attributes(customers: DataFrame, *, emails: DataFrame | None = None,
     needs two measures does not pay for five joins. Missing satellite rows get
     the documented defaults (false flags, 'none', 'Unknown', zero measures)."""
     wanted = list(columns or WIDE_COLUMNS)
-    out = customers.select("customer_id")
+    hub_email = "email" in customers.columns and "email" in wanted and emails is None
+    out = customers.select("customer_id", *(["email"] if hub_email else []))
     plan = [
         (emails, {"email": None}),
         (loyalty, {"loyalty_tier": None}),
@@ -288,7 +302,7 @@ def unified_attributes(customers: DataFrame, *, emails: DataFrame | None = None,
         (rfm, _RFM_DEFAULTS),
     ]
     for side, defaults in plan:
-        need = [c for c in defaults if c in wanted]
+        need = [c for c in defaults if c in wanted and not (hub_email and c == "email")]
         if not need:
             continue
         if side is None:

@@ -115,6 +115,17 @@ def _attribute_type(dtype: str) -> str:
     return "string"
 
 
+def _attribute_text(name: str, dtype: str) -> Column:
+    """Attribute value text: JSON for nested values, shortest round-trip
+    decimal text for doubles, plain text otherwise."""
+    from reachline.operators.reshape import double_text
+    if _attribute_type(dtype) == "json":
+        return F.to_json(F.col(name))
+    if dtype in ("double", "float"):
+        return double_text(name)
+    return F.col(name).cast("string")
+
+
 def upsert_attributes(records: DataFrame, source_id: int = 1, fields=ATTRIBUTE_FIELDS) -> DataFrame:
     """Every non-core field as a typed (name, value) attribute per customer.
 
@@ -127,8 +138,7 @@ def upsert_attributes(records: DataFrame, source_id: int = 1, fields=ATTRIBUTE_F
     present = [f for f in fields if f in types]
     entries = F.array(*[
         F.struct(F.lit(f).alias("name"),
-                 (F.to_json(F.col(f)) if _attribute_type(types[f]) == "json" else F.col(f).cast("string"))
-                 .alias("value"),
+                 _attribute_text(f, types[f]).alias("value"),
                  F.lit(_attribute_type(types[f])).alias("type"))
         for f in present])
     long = acc.select("external_id", "record_id", "updated_at", F.explode(entries).alias("a")) \

@@ -41,8 +41,7 @@ class GoldLayer:
         cols = columns or G.WIDE_COLUMNS
         need = set(cols)
         return G.unified_attributes(
-            G.customer_keys(self.t("customer_records")),
-            emails=G.latest_emails(self.t("customer_records")) if "email" in need else None,
+            G.customer_hub(self.t("customer_records"), with_email="email" in need),
             loyalty=G.loyalty_tiers(self.t("customer_attributes")) if "loyalty_tier" in need else None,
             preferences=self.preferences() if need & set(G._PREF_DEFAULTS) else None,
             geo=self.geo() if need & set(G._GEO_DEFAULTS) else None,
@@ -74,8 +73,7 @@ def build_customer_gold(layer: GoldLayer, out_dir: str) -> dict[str, str]:
     layer.geo().write.mode("overwrite").parquet(paths["geo_segment"])
     layer.promo().write.mode("overwrite").parquet(paths["promo_participation"])
     wide = G.unified_attributes(
-        G.customer_keys(layer.t("customer_records")),
-        emails=G.latest_emails(layer.t("customer_records")),
+        G.customer_hub(layer.t("customer_records")),
         loyalty=G.loyalty_tiers(layer.t("customer_attributes")),
         preferences=spark.read.parquet(paths["contact_preferences"]),
         geo=spark.read.parquet(paths["geo_segment"]),
