@@ -141,8 +141,9 @@ emails AS (
   GROUP BY 1
 ),
 loyalty AS (
-  SELECT customer_id, nullif(lower(trim(arg_max(attribute_value, (updated_at, id)))), '') AS loyalty_tier
-  FROM customer_attributes WHERE lower(trim(attribute_name)) = 'loyalty_tier' GROUP BY customer_id
+  SELECT customer_id, nullif(lower(trim(attribute_value)), '') AS loyalty_tier FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, id DESC) AS rn
+    FROM customer_attributes WHERE lower(trim(attribute_name)) = 'loyalty_tier') WHERE rn = 1
 ),
 wide AS (
   SELECT k.customer_id, e.email, l.loyalty_tier,
