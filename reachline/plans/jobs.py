@@ -100,7 +100,9 @@ def dashboard_stats(spark: SparkSession, root: str) -> DataFrame:
     largest = sizes.join(defs.select("segment_id", "name"), "segment_id") \
         .orderBy(F.col("members").desc(), "segment_id").limit(5) \
         .agg(F.sort_array(F.collect_list(F.struct((-F.col("members")).alias("k"), "segment_id", "name", "members")))
-             .alias("top_segments"))
+             .alias("_s")) \
+        .select(F.transform("_s", lambda x: F.struct(x["segment_id"].alias("segment_id"), x["name"].alias("name"),
+                                                     x["members"].alias("members"))).alias("top_segments"))
     recent = acts.orderBy(F.col("last_sync_at").desc(), "activation_id").limit(5) \
         .agg(F.reverse(F.sort_array(F.collect_list(F.struct("last_sync_at", "activation_id", "segment_id", "status"))))
              .alias("latest_activations"))
