@@ -65,3 +65,21 @@ def test_streams_equal_batch(spark, sf001):
         "SELECT (occurred_at AT TIME ZONE 'UTC')::DATE, count(DISTINCT session_id) FROM web_events "
         "WHERE lower(trim(event_type)) = 'page_view' GROUP BY 1").fetchall())
     assert traffic == want
+
+
+def test_estimates_within_stated_error(spark, sf001):
+    from compare import duck
+    got = {r.month: (r.devices, r.sessions, r.events) for r in web.distinct_visitors_approx(spark, sf001).collect()}
+    want = duck(sf001).sql(
+        "SELECT date_trunc('month', (occurred_at AT TIME ZONE 'UTC'))::DATE, count(DISTINCT device_id), "
+        "count(DISTINCT session_id), count(*) FROM web_events GROUP BY 1").fetchall()
+    assert len(got) == len(want)
+    for m, d, s, e in want:
+        gd, gs, ge = got[m]
+        assert ge == e
+        for g, x in ((gd, d), (gs, s)):
+            assert abs(g - x) <= (20 if x < 400 else 0.05 * x)
+    est = {r.segment_id: r.estimated_members for r in segments.audience_size_estimate(spark, sf001).collect()}
+    exact = duck(sf001).sql("SELECT segment_id, count(DISTINCT customer_id) FROM segment_members GROUP BY 1").fetchall()
+    for k, x in exact:
+        assert abs(est[k] - x) <= (50 if x < 1000 else 0.05 * x)
