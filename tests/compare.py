@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import glob
+import json
 import math
 import os
 
@@ -20,9 +21,26 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _json_canon(v):
+    if isinstance(v, dict):
+        return {k: _json_canon(x) for k, x in v.items()}
+    if isinstance(v, list):
+        return [_json_canon(x) for x in v]
+    if isinstance(v, float):
+        return "NaN" if math.isnan(v) else float(f"{v:.9g}")
+    if isinstance(v, int) and not isinstance(v, bool):
+        return float(f"{v:.9g}")
+    return v
+
+
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, str) and v[:1] in ("{", "["):
+        try:
+            return json.dumps(_json_canon(json.loads(v)), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
