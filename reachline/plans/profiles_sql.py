@@ -94,3 +94,114 @@ SELECT o.customer_id, count(*) AS order_count,
     AS lifetime_value
 FROM shop_orders o JOIN known k USING (customer_id) GROUP BY o.customer_id
 """
+
+ATTRS_BODY = """
+attr_long AS (
+  SELECT external_id, record_id, updated_at, name, value FROM (
+    SELECT external_id, record_id, updated_at,
+      [('gender', gender), ('dob', dob), ('signup_date', signup_date), ('address', address), ('city', city),
+       ('state', state), ('country', country), ('latitude', CAST(latitude AS VARCHAR)),
+       ('longitude', CAST(longitude AS VARCHAR)), ('is_subscribed', is_subscribed),
+       ('lifetime_value', lifetime_value), ('source', source)] AS kv
+    FROM acc), LATERAL (SELECT unnest(kv, recursive := true)) AS u(name, value)
+  WHERE value IS NOT NULL
+),
+attrs AS (
+  SELECT external_id, name AS attribute_name, arg_max(value, (updated_at, record_id)) AS attribute_value,
+    CASE WHEN name IN ('latitude', 'longitude') THEN 'number' ELSE 'string' END AS attribute_type,
+    CAST(1 AS INTEGER) AS source_connection_id, max(updated_at) AS updated_at
+  FROM attr_long GROUP BY external_id, name
+)"""
+
+ATTRS_CTE = f"{ACCEPTED_CTE}, {ATTRS_BODY}"
+
+UPSERT_ATTRIBUTES_SQL = f"WITH {ATTRS_CTE} SELECT * FROM attrs"
+
+CUSTOMERS_BY_SOURCE_SQL = f"""
+WITH {ACCEPTED_CTE},
+s AS (SELECT external_id, COALESCE(nullif(lower(trim(source)), ''), 'unknown') AS source FROM acc)
+SELECT external_id, CAST(count(DISTINCT source) AS INTEGER) AS source_count FROM s
+WHERE external_id IN (SELECT external_id FROM s WHERE source = 'pos') GROUP BY external_id
+"""
+
+SCD2_CURRENT_SQL = f"""
+WITH h AS ({SCD2_HISTORY_SQL})
+SELECT customer_id, version, address, city, state, country, effective_from, true AS is_current FROM h
+WHERE effective_to = TIMESTAMPTZ '9999-12-31 00:00:00+00' OR is_current
+"""
+
+INCREMENTAL_SCAN_SQL = """
+SELECT *, max(updated_at) OVER () AS next_checkpoint FROM customer_records
+WHERE updated_at > TIMESTAMPTZ '2025-01-01 00:00:00+00'
+"""
+
+RULE_BOOLEAN_SQL = f"""
+WITH {ATTRS_CTE}
+SELECT external_id, attribute_value FROM attrs
+WHERE attribute_name = 'is_subscribed' AND attribute_value IN ('true', 'True', '1', 'yes', 'Yes')
+"""
+
+RULE_EMPTY_SQL = f"""
+WITH {ATTRS_CTE}
+SELECT external_id FROM attrs WHERE attribute_name = 'dob' AND (attribute_value IS NULL OR attribute_value = '')
+"""
+
+AUDIENCE_RULES_SQL = f"""
+WITH {PROFILES_CTE}, {ATTRS_BODY}
+SELECT p.external_id FROM profiles p
+WHERE p.email ILIKE '%@example.org'
+  AND EXISTS (SELECT 1 FROM attrs a WHERE a.external_id = p.external_id AND a.attribute_name = 'lifetime_value'
+              AND NOT isnan(TRY_CAST(trim(a.attribute_value) AS DOUBLE))
+              AND TRY_CAST(trim(a.attribute_value) AS DOUBLE) > 100)
+  AND EXISTS (SELECT 1 FROM attrs a WHERE a.external_id = p.external_id AND a.attribute_name = 'country'
+              AND a.attribute_value <> 'US')
+"""
+
+AUDIENCE_ATTRIBUTE_MATCH_SQL = """
+SELECT DISTINCT customer_id FROM customer_attributes a
+WHERE EXISTS (SELECT 1 FROM customer_attributes b WHERE b.customer_id = a.customer_id
+              AND b.attribute_name = 'loyalty_tier' AND b.attribute_value = 'silver')
+  AND EXISTS (SELECT 1 FROM customer_attributes b WHERE b.customer_id = a.customer_id
+              AND b.attribute_name = 'total_orders' AND NOT isnan(TRY_CAST(trim(b.attribute_value) AS DOUBLE))
+              AND TRY_CAST(trim(b.attribute_value) AS DOUBLE) >= 5)
+"""
+
+PSEUDONYMIZE_SQL = f"""
+WITH {PROFILES_CTE}
+SELECT CASE WHEN external_id IS NULL THEN NULL ELSE 'anon_' || left(sha256('pepper-2025:' || external_id), 12) END
+         AS anon_id,
+       first_name, last_name, first_record_at, last_record_at, records, last_synced_at
+FROM profiles
+"""
+
+CUSTOMER_SEARCH_SQL = f"""
+WITH {PROFILES_CTE},
+m AS (SELECT * FROM profiles
+      WHERE COALESCE(contains(lower(external_id), 'fenwick'), false) OR COALESCE(contains(lower(email), 'fenwick'), false)
+         OR COALESCE(contains(lower(phone), 'fenwick'), false) OR COALESCE(contains(lower(first_name), 'fenwick'), false)
+         OR COALESCE(contains(lower(last_name), 'fenwick'), false)),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY last_record_at DESC NULLS LAST, external_id) AS INTEGER) AS position,
+             count(*) OVER () AS total FROM m)
+SELECT external_id, email, first_name, last_name, last_record_at, position, total FROM r
+WHERE position BETWEEN 51 AND 100
+"""
+
+CUSTOMER_STORE_DISTANCE_SQL = """
+WITH loc AS (
+  SELECT CAST(trim(customer_id) AS BIGINT) AS customer_id,
+         arg_max(latitude, (updated_at, record_id)) AS lat, arg_max(longitude, (updated_at, record_id)) AS lon
+  FROM customer_records
+  WHERE regexp_full_match(trim(customer_id), '[0-9]+') AND TRY_CAST(trim(customer_id) AS BIGINT) > 0
+    AND latitude IS NOT NULL AND longitude IS NOT NULL
+  GROUP BY 1
+),
+pairs AS (SELECT DISTINCT o.customer_id, o.store_id FROM shop_orders o JOIN stores s USING (store_id)
+          WHERE o.customer_id IS NOT NULL)
+SELECT p.customer_id, p.store_id,
+  2 * 3961 * asin(sqrt(pow(sin(radians(s.latitude - l.lat) / 2), 2)
+    + cos(radians(l.lat)) * cos(radians(s.latitude)) * pow(sin(radians(s.longitude - l.lon) / 2), 2))) AS distance_mi,
+  2 * 3961 * asin(sqrt(pow(sin(radians(s.latitude - l.lat) / 2), 2)
+    + cos(radians(l.lat)) * cos(radians(s.latitude)) * pow(sin(radians(s.longitude - l.lon) / 2), 2))) * 1.60934
+    AS distance_km
+FROM pairs p JOIN loc l USING (customer_id) JOIN stores s USING (store_id)
+"""
