@@ -205,3 +205,74 @@ SELECT p.customer_id, p.store_id,
     AS distance_km
 FROM pairs p JOIN loc l USING (customer_id) JOIN stores s USING (store_id)
 """
+
+TITLE_CASE = """array_to_string(list_transform(range(1, length({s}) + 1), lambda i: CASE WHEN i = 1
+  OR NOT regexp_matches(substring({s}, i - 1, 1), '^\\pL$') THEN upper(substring({s}, i, 1))
+  ELSE lower(substring({s}, i, 1)) END), '')"""
+
+DATE_ANY = """COALESCE(
+  CASE WHEN regexp_full_match({s}, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}') THEN try_strptime({s}, '%Y-%m-%d') END,
+  CASE WHEN regexp_full_match({s}, '\\d{{4}}/\\d{{1,2}}/\\d{{1,2}}') THEN try_strptime({s}, '%Y/%d/%m') END,
+  CASE WHEN regexp_full_match({s}, '\\d{{4}}/\\d{{1,2}}/\\d{{1,2}}') THEN try_strptime({s}, '%Y/%m/%d') END,
+  CASE WHEN regexp_full_match({s}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') THEN try_strptime({s}, '%d/%m/%Y') END,
+  CASE WHEN regexp_full_match({s}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') THEN try_strptime({s}, '%m/%d/%Y') END,
+  CASE WHEN regexp_full_match({s}, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}} \\d{{1,2}}:\\d{{1,2}}:\\d{{1,2}}')
+       THEN try_strptime({s}, '%Y-%m-%d %H:%M:%S') END)"""
+
+CUSTOMER_FILE_IMPORT_SQL = f"""
+WITH {ACCEPTED_CTE},
+f AS (SELECT * FROM acc QUALIFY row_number() OVER (PARTITION BY external_id ORDER BY record_id) = 1),
+c AS (SELECT external_id, regexp_replace(trim(first_name), '\\s+', ' ', 'g') AS fn,
+             regexp_replace(trim(last_name), '\\s+', ' ', 'g') AS ln, email, phone, trim(signup_date) AS sd,
+             (CASE WHEN trim(gender) <> '' THEN 1 ELSE 0 END) + (CASE WHEN trim(dob) <> '' THEN 1 ELSE 0 END)
+           + (CASE WHEN trim(signup_date) <> '' THEN 1 ELSE 0 END) + (CASE WHEN trim(address) <> '' THEN 1 ELSE 0 END)
+           + (CASE WHEN trim(city) <> '' THEN 1 ELSE 0 END) + (CASE WHEN trim(state) <> '' THEN 1 ELSE 0 END)
+           + (CASE WHEN trim(country) <> '' THEN 1 ELSE 0 END) + (CASE WHEN trim(source) <> '' THEN 1 ELSE 0 END)
+             AS kept_attributes
+      FROM f)
+SELECT external_id,
+  COALESCE({TITLE_CASE.format(s="fn")}, '') AS first_name,
+  COALESCE({TITLE_CASE.format(s="ln")}, '') AS last_name,
+  nullif(lower(trim(email)), '') AS email, nullif(trim(phone), '') AS phone,
+  CAST({DATE_ANY.format(s="sd")} AS DATE) AS signup_date,
+  CAST(kept_attributes AS INTEGER) AS kept_attributes
+FROM c
+"""
+
+UNIFY_EVENTS_SQL = f"""
+WITH {PROFILES_CTE},
+known AS (SELECT CAST(external_id AS BIGINT) AS customer_id FROM profiles
+          WHERE regexp_full_match(external_id, '[0-9]+') AND CAST(external_id AS BIGINT) > 0),
+o AS (SELECT customer_id, 'order_placed' AS event_type, 'commerce' AS event_category,
+             CAST(order_id AS VARCHAR) AS source_id, created_at AS occurred_at
+      FROM shop_orders WHERE customer_id IN (SELECT customer_id FROM known)
+      QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY created_at, order_id) <= 10),
+tk AS (SELECT DISTINCT ticket_id, trim(customer_id) AS k, trim(ticket_created) AS tc FROM support_tickets),
+t AS (SELECT k2.customer_id, 'support_ticket', 'support', tk.ticket_id,
+             CAST(CAST({DATE_ANY.format(s="tk.tc")} AS DATE) AS TIMESTAMPTZ)
+      FROM tk JOIN known k2 ON tk.k = CAST(k2.customer_id AS VARCHAR)),
+cl AS (SELECT customer_id, event_id, min(occurred_at) AS occurred_at FROM web_events
+       WHERE lower(event_type) = 'click' AND customer_id IN (SELECT customer_id FROM known) GROUP BY 1, 2),
+c AS (SELECT customer_id, 'web_click', 'engagement', event_id, occurred_at FROM cl
+      QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY occurred_at, event_id) <= 5)
+SELECT * FROM o UNION ALL SELECT * FROM t UNION ALL SELECT * FROM c
+"""
+
+AUDIENCE_MEMBERSHIPS_SQL = f"""
+WITH {PROFILES_CTE},
+ltv AS (SELECT external_id, arg_max(lifetime_value, (updated_at, record_id)) AS v FROM acc
+        WHERE lifetime_value IS NOT NULL GROUP BY 1),
+view AS (SELECT p.external_id, p.email,
+                CASE WHEN isnan(TRY_CAST(regexp_replace(l.v, '[,\\s]', '', 'g') AS DOUBLE)) THEN NULL
+                     ELSE TRY_CAST(regexp_replace(l.v, '[,\\s]', '', 'g') AS DOUBLE) END AS ltv
+         FROM profiles p LEFT JOIN ltv l USING (external_id)),
+defs AS (SELECT segment_id, upper(json_extract_string(filter_config, '$.logic')) AS logic,
+                CAST(json_extract_string(filter_config, '$.filters[0].value') AS DOUBLE) AS min_ltv,
+                json_extract_string(filter_config, '$.filters[1].value') AS domain
+         FROM audience_defs WHERE status = 'active' AND source_type = 'legacy' AND filter_config IS NOT NULL)
+SELECT CAST(d.segment_id AS INTEGER) AS segment_id, v.external_id, TIMESTAMPTZ '2025-07-01 00:00:00+00' AS computed_at
+FROM defs d, view v
+WHERE CASE WHEN d.logic = 'OR'
+           THEN COALESCE(v.ltv > d.min_ltv, false) OR COALESCE(v.email ILIKE '%' || d.domain, false)
+           ELSE COALESCE(v.ltv > d.min_ltv, false) AND COALESCE(v.email ILIKE '%' || d.domain, false) END
+"""

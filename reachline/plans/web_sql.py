@@ -276,3 +276,63 @@ SELECT k.customer_id, c.city, c.country, p.preferred_channel, r.revenue_last_52_
 FROM keys k LEFT JOIN cur c ON c.customer_id = CAST(k.customer_id AS VARCHAR)
 LEFT JOIN prefs p ON p.customer_id = k.customer_id LEFT JOIN rfm r ON r.customer_id = k.customer_id
 """
+
+CUSTOMER_STATS_SQL = f"""
+WITH {PROFILES_CTE},
+ids AS (SELECT DISTINCT external_id, COALESCE(nullif(lower(trim(source)), ''), 'unknown') AS source FROM acc),
+src AS (SELECT source, count(*) AS n FROM ids GROUP BY 1)
+SELECT (SELECT count(*) FROM profiles) AS total_profiles,
+  (SELECT count(*) FROM profiles WHERE first_record_at >= TIMESTAMPTZ '2025-06-20 00:00:00+00'
+     AND first_record_at <= TIMESTAMPTZ '2025-06-20 12:00:00+00') AS added_today,
+  (SELECT count(*) FROM profiles WHERE first_record_at >= TIMESTAMPTZ '2025-06-13 00:00:00+00'
+     AND first_record_at <= TIMESTAMPTZ '2025-06-20 12:00:00+00') AS added_this_week,
+  (SELECT CASE WHEN count(DISTINCT customer_id) = 0 THEN 0.0
+               ELSE CAST(round(CAST(count(*) AS DECIMAL(20,6)) / count(DISTINCT customer_id), 1) AS DOUBLE) END
+   FROM customer_attributes) AS attributes_per_customer,
+  (SELECT list(source ORDER BY n DESC, source) FROM (SELECT * FROM src ORDER BY n DESC, source LIMIT 5))
+    AS top_sources
+"""
+
+SCHEMA_DRIFT_IMPACT_SQL = """
+SELECT * FROM (VALUES
+  ('zip', 'removed', 'string', NULL, NULL),
+  ('gender', 'added', NULL, 'string', NULL), ('dob', 'added', NULL, 'string', NULL),
+  ('signup_date', 'added', NULL, 'string', NULL), ('address', 'added', NULL, 'string', NULL),
+  ('city', 'added', NULL, 'string', NULL), ('state', 'added', NULL, 'string', NULL),
+  ('country', 'added', NULL, 'string', NULL), ('latitude', 'added', NULL, 'double', NULL),
+  ('longitude', 'added', NULL, 'double', NULL), ('source', 'added', NULL, 'string', NULL)
+) t("column", change, old_type, new_type, rows_not_fitting)
+UNION ALL
+SELECT 'lifetime_value', 'type_changed', 'double', 'string',
+  count(*) FILTER (WHERE lifetime_value IS NOT NULL AND NOT (
+    regexp_matches(trim(lifetime_value), '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?$')
+    OR lower(trim(lifetime_value)) = 'nan'))
+FROM customer_records
+UNION ALL
+SELECT 'is_subscribed', 'type_changed', 'boolean', 'string',
+  count(*) FILTER (WHERE is_subscribed IS NOT NULL AND lower(trim(is_subscribed)) NOT IN ('true', 'false'))
+FROM customer_records
+"""
+
+
+def _declared_check_counts() -> str:
+    from reachline.plans import quality_sql as Q
+    checks = {
+        "check_not_null": Q.CHECK_NOT_NULL_SQL, "check_unique": Q.CHECK_UNIQUE_SQL,
+        "check_relationships": Q.CHECK_RELATIONSHIPS_SQL, "check_values": Q.CHECK_VALUES_SQL,
+        "check_range": Q.CHECK_RANGE_SQL, "check_expression": Q.CHECK_EXPRESSION_SQL,
+        "check_not_blank": Q.CHECK_NOT_BLANK_SQL, "check_completeness": Q.CHECK_COMPLETENESS_SQL,
+        "check_not_constant": Q.CHECK_NOT_CONSTANT_SQL, "check_row_counts": CHECK_ROW_COUNTS_SQL,
+        "check_cardinality": Q.CHECK_CARDINALITY_SQL, "check_table_equality": CHECK_TABLE_EQUALITY_SQL,
+        "check_sequence": Q.CHECK_SEQUENCE_SQL, "check_exclusive_ranges": CHECK_EXCLUSIVE_RANGES_SQL,
+        "check_recency": Q.CHECK_RECENCY_SQL,
+    }
+    parts = [f"SELECT '{name}' AS check_name, (SELECT count(*) FROM ({sql})) AS failures" for name, sql in checks.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Failures per declared data test, and pass or fail.
+DATA_QUALITY_CHECKS_SQL = f"""
+SELECT check_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM ({_declared_check_counts()})
+"""

@@ -4,7 +4,8 @@ import pytest
 
 from compare import assert_same
 from reachline.plans import (
-    commerce, jobs, marts, marts_sql, profiles, profiles_sql, quality, segments, web, web_sql,
+    activation, activation_sql, commerce, jobs, marts, marts_sql, profiles, profiles_sql, quality, segments, web,
+    web_sql,
 )
 
 CASES = {
@@ -60,6 +61,16 @@ CASES = {
     "rule_numeric": (profiles.rule_numeric, web_sql.RULE_NUMERIC_SQL),
     "rule_date": (profiles.rule_date, web_sql.RULE_DATE_SQL),
     "customer_star_view": (profiles.customer_star_view, web_sql.CUSTOMER_STAR_VIEW_SQL),
+    "customer_stats": (jobs.customer_stats, web_sql.CUSTOMER_STATS_SQL),
+    "schema_drift_impact": (quality.schema_drift_impact, web_sql.SCHEMA_DRIFT_IMPACT_SQL),
+    "data_quality_checks": (quality.data_quality_checks, web_sql.DATA_QUALITY_CHECKS_SQL),
+    "map_fields": (activation.map_fields, activation_sql.MAP_FIELDS_SQL),
+    "payload_attributes": (activation.payload_attributes, activation_sql.PAYLOAD_ATTRIBUTES_SQL),
+    "payload_subscribers": (activation.payload_subscribers, activation_sql.PAYLOAD_SUBSCRIBERS_SQL),
+    "payload_identify_track": (activation.payload_identify_track, activation_sql.PAYLOAD_IDENTIFY_TRACK_SQL),
+    "customer_file_import": (profiles.customer_file_import, profiles_sql.CUSTOMER_FILE_IMPORT_SQL),
+    "unify_events": (profiles.unify_events, profiles_sql.UNIFY_EVENTS_SQL),
+    "audience_memberships": (profiles.audience_memberships, profiles_sql.AUDIENCE_MEMBERSHIPS_SQL),
 }
 
 
@@ -69,7 +80,8 @@ def test_query_matches_sql(spark, sf001, name):
     assert_same(fn(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name", ["customer_search", "audience_publish", "customer_star_view", "writeback_run"])
+@pytest.mark.parametrize("name", ["customer_search", "audience_publish", "customer_star_view", "writeback_run",
+                                  "customer_file_import", "payload_subscribers", "unify_events"])
 def test_query_matches_sql_on_odd_rows(spark, data_dir, name):
     import os
     odd = os.path.join(data_dir, "odd")
