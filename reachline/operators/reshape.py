@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from reachline.operators.common import broadcast_if_small, day
+from reachline.operators.common import broadcast_if_small, day, with_position
 
 
 def project_columns(df: DataFrame, exclude=(), prefix: str = "", suffix: str = "",
@@ -91,9 +91,9 @@ def value_frequencies(df: DataFrame, column: str, where: Column | None = None,
     order = [F.col("rows").desc(), F.col("value").asc_nulls_first()]
     if max_records is not None:
         counts = counts.orderBy(*order).limit(max_records)
-    # The number of distinct values is the size of the result itself; the
-    # position is a window over these aggregated rows, not over data rows.
-    return counts.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    if max_records is not None:
+        return counts.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return with_position(counts, order)
 
 
 def pivot_table(df: DataFrame, keys: list[str], column: str, values: list, agg: str = "sum",
