@@ -157,6 +157,39 @@ def qualifying_orders(orders: DataFrame, start, end, paid_statuses=PAID_STATUSES
     return orders.where(cond)
 
 
+def campaign_new_customers(orders: DataFrame, start, end) -> DataFrame:
+    """Customer groups (NULL is one group) whose first uncancelled, non-test
+    order of any status falls in [start, end)."""
+    valid = orders.where(F.col("cancelled_at").isNull())
+    if "test" in orders.columns:
+        valid = valid.where(~F.coalesce(F.col("test"), F.lit(False)))
+    firsts = valid.groupBy("customer_id").agg(F.min("processed_at").alias("first"))
+    return firsts.where((F.col("first") >= ts(start)) & (F.col("first") < ts(end)))
+
+
+def campaign_units(orders: DataFrame, lines: DataFrame, start, end, paid_statuses=PAID_STATUSES) -> DataFrame:
+    """Line count and units sold on qualifying orders (one row)."""
+    qids = qualifying_orders(orders, start, end, paid_statuses).select("order_id")
+    return lines.join(qids, "order_id", "left_semi").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
+
+
+def campaign_transactions(orders: DataFrame, start, end, paid_statuses=PAID_STATUSES,
+                          transactions: DataFrame | None = None) -> DataFrame:
+    """Successful, non-test sale or capture transactions of qualifying orders
+    (one row). Transactions come nested in the orders or as their own table
+    keyed by order_id; their own time is not checked."""
+    q = qualifying_orders(orders, start, end, paid_statuses)
+    if transactions is None:
+        tx = q.select(F.explode("transactions").alias("t")).select("t.*")
+    else:
+        tx = transactions.join(q.select("order_id"), "order_id", "left_semi")
+    ok = F.col("kind").isin("sale", "capture") & (F.col("status") == "success")
+    if "test" in tx.columns:
+        ok = ok & ~F.coalesce(F.col("test"), F.lit(False))
+    return tx.where(ok).agg(F.count(F.lit(1)).alias("transactions"))
+
+
 def campaign_kpis(orders: DataFrame, lines: DataFrame, start, end,
                   paid_statuses=PAID_STATUSES) -> DataFrame:
     """One row of campaign KPIs for the window [start, end).
@@ -173,18 +206,9 @@ def campaign_kpis(orders: DataFrame, lines: DataFrame, start, end,
         F.sum(amount).alias("gmv"))
     head = head.select(F.coalesce("purchasing_customers", F.lit(0)).cast("bigint").alias("purchasing_customers"),
                        "orders", "gmv", F.try_divide(F.col("gmv"), F.col("orders")).alias("aov"))
-    valid = orders.where(F.col("cancelled_at").isNull())
-    if "test" in orders.columns:
-        valid = valid.where(~F.coalesce(F.col("test"), F.lit(False)))
-    firsts = valid.groupBy("customer_id").agg(F.min("processed_at").alias("first"))
-    new = firsts.where((F.col("first") >= ts(start)) & (F.col("first") < ts(end))) \
-        .agg(F.count(F.lit(1)).alias("new_customers"))
-    qids = q.select("order_id")
-    line_kpis = lines.join(qids, "order_id", "left_semi").agg(
-        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
-    tx = q.select(F.explode("transactions").alias("t")).where(
-        F.col("t.kind").isin("sale", "capture") & (F.col("t.status") == "success")
-        & ~F.coalesce(F.col("t.test"), F.lit(False))).agg(F.count(F.lit(1)).alias("transactions"))
+    new = campaign_new_customers(orders, start, end).agg(F.count(F.lit(1)).alias("new_customers"))
+    line_kpis = campaign_units(orders, lines, start, end, paid_statuses)
+    tx = campaign_transactions(orders, start, end, paid_statuses)
     return head.crossJoin(new).crossJoin(line_kpis).crossJoin(tx).select(
         "purchasing_customers", "orders", "gmv", "aov", "new_customers",
         F.col("lines").cast("bigint"), F.col("units").cast("bigint"), F.col("transactions").cast("bigint"))

@@ -81,3 +81,42 @@ def read_published(runs: DataFrame, segment_ids: list[int], as_of=None, run_col:
     pointers = r.groupBy("segment_id").agg(F.max(run_col).alias(run_col))
     return r.join(F.broadcast(pointers), ["segment_id", run_col]).select(
         "segment_id", "customer_id", F.col(run_col).alias("run_at")).distinct()
+
+
+CORE_EXPORT_FIELDS = ["external_id", "email", "phone", "first_name", "last_name", "last_seen_at"]
+
+
+def export_audience_rows(member_ids: DataFrame, profiles: DataFrame, attributes: DataFrame | None = None,
+                         fields: list[str] | None = None, include_attributes: bool = True,
+                         key: str = "external_id") -> DataFrame:
+    """Members with chosen core fields, then one column per attribute name
+    present, sorted by name. Attribute names are the pivot's column list (a
+    small distinct set read first); values are the latest per name."""
+    fields = [f for f in (fields or CORE_EXPORT_FIELDS) if f in profiles.columns]
+    rows = profiles.join(member_ids.select(key).distinct(), key, "left_semi").select(*fields)
+    if not include_attributes or attributes is None:
+        return rows
+    attrs = attributes.join(member_ids.select(key).distinct(), key, "left_semi")
+    names = sorted(r[0] for r in attrs.select("attribute_name").distinct().collect() if r[0] is not None)
+    if not names:
+        return rows
+    latest_vals = attrs.groupBy(key, "attribute_name").agg(
+        F.max_by("attribute_value", F.struct("updated_at")).alias("v"))
+    wide = latest_vals.groupBy(key).pivot("attribute_name", names).agg(F.first("v"))
+    return rows.join(wide, key, "left")
+
+
+def read_published_run(members: DataFrame, pointers: DataFrame, seg_ids: list[int], run_id: str | None = None,
+                       as_of=None) -> DataFrame:
+    """Members of published runs: a named run, the newest run refreshed on or
+    before ``as_of``, or the run each audience's pointer names. Pointers and
+    run metadata are one row per audience and run, broadcast to the members."""
+    m = members.where(F.col("seg_id").isin(*seg_ids))
+    if run_id is not None:
+        return m.where(F.col("run_id") == run_id)
+    if as_of is not None:
+        runs = pointers.where(F.col("seg_id").isin(*seg_ids) & (F.col("refreshed_at") <= ts(as_of))) \
+            .groupBy("seg_id").agg(F.max_by("run_id", "refreshed_at").alias("run_id"))
+    else:
+        runs = pointers.where(F.col("seg_id").isin(*seg_ids)).select("seg_id", "run_id")
+    return m.join(F.broadcast(runs), ["seg_id", "run_id"])

@@ -23,3 +23,41 @@ def export_manifest(spark: SparkSession, path: str, rows: int, fields: list[str]
     from reachline.sources.versions import write_text_atomic
     import json
     write_text_atomic(spark, f"{path}/_EXPORT.json", json.dumps({"rows": rows, "fields": fields}))
+
+
+def scan_snapshot(spark: SparkSession, path: str, ts_cols=(), bool_cols=(), fmt: str | None = None,
+                  schema=None) -> DataFrame:
+    """Read a Parquet or CSV snapshot with timestamps as UTC and booleans parsed.
+
+    CSV is read with a declared schema when given, else as all-text (no
+    inference pass over the data). Text timestamps that do not parse become
+    NULL; true/1/t/yes and false/0/f/no in any case become booleans, anything
+    else NULL."""
+    from reachline.functions import parse_bool
+    from reachline.session import use_utc
+    use_utc(spark)
+    fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
+    if fmt == "csv":
+        reader = spark.read.option("header", "true")
+        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "false")
+        df = reader.csv(path)
+    else:
+        df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
+    types = dict(df.dtypes)
+    cols = []
+    for c in df.columns:
+        if c in ts_cols and types[c] == "string":
+            cols.append(F.try_to_timestamp(F.trim(F.col(c))).alias(c))
+        elif c in ts_cols and types[c] == "timestamp_ntz":
+            cols.append(F.to_utc_timestamp(F.col(c), "UTC").alias(c))
+        elif c in bool_cols and types[c] != "boolean":
+            cols.append(parse_bool(F.col(c), ("true", "1", "t", "yes"), ("false", "0", "f", "no")).alias(c))
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols)
+
+
+def export_leads_csv(leads: DataFrame, path: str) -> str:
+    """Seven lead columns, newest first, as one quoted CSV file."""
+    cols = ["id", "email", "full_name", "company", "use_case", "source", "created_at"]
+    return write_single_csv(leads.select(*cols).orderBy(F.col("created_at").desc(), F.col("id").asc()), path)

@@ -79,3 +79,29 @@ def snapshot_tables(frames: dict[str, Callable[[], DataFrame]], target: str, max
         from pyspark.sql import SparkSession as S
         spark = S.getActiveSession()
     return spark.createDataFrame(rows, "table_name string, rows_copied bigint, status string")
+
+
+def scan_warehouse(spark: SparkSession, url: str, table: str | None = None, query: str | None = None,
+                   columns: list[str] | None = None, properties: dict | None = None,
+                   partition_column: str | None = None, lower_bound=None, upper_bound=None,
+                   num_partitions: int | None = None, fetch_size: int = 10000, limit: int | None = None) -> DataFrame:
+    """Read a warehouse table, or a custom query, through JDBC.
+
+    A query goes in as a derived table; with a numeric partition column and
+    bounds the read is split over ``num_partitions`` parallel range queries.
+    Only the mapped ``columns`` are selected, so the database returns no
+    more than the sync needs; filters on the result are pushed to it."""
+    if (table is None) == (query is None):
+        raise ValueError("give a table or a query")
+    source = table if query is None else f"({query}) AS src"
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", source) \
+        .option("fetchsize", str(fetch_size))
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = reader.option("partitionColumn", partition_column).option("lowerBound", str(lower_bound)) \
+            .option("upperBound", str(upper_bound)).option("numPartitions", str(num_partitions or 8))
+    df = reader.load()
+    if columns:
+        df = df.select(*columns)
+    return df.limit(limit) if limit else df

@@ -180,3 +180,44 @@ def test_checks_find_planted_defects(spark):
     assert Q.check_range(df, "q", 1, 100).count() == 1
     assert Q.check_not_null(df, ["q", "s"]).count() == 2
     assert Q.check_values(df, "s", accepted=["a"]).collect()[0].value == "b"
+
+
+def test_snapshot_scan_parses_times_and_flags(spark, tmp_path):
+    from reachline.sources.files import scan_snapshot
+    path = tmp_path / "orders.csv"
+    # Made-up snapshot rows with an unreadable time and an unknown flag.
+    path.write_text("order_id,processed_at,test\n1,2026-05-01 10:00:00,TRUE\n2,not a time,no\n3,,maybe\n")
+    rows = scan_snapshot(spark, str(path), ts_cols=["processed_at"], bool_cols=["test"]).collect()
+    assert [r.test for r in rows] == [True, False, None]
+    assert rows[0].processed_at == dt.datetime(2026, 5, 1, 10, 0) and rows[1].processed_at is None
+
+
+def test_campaign_kpis_on_small_snapshot(spark):
+    t = dt.datetime
+    tx = "array<struct<transaction_id:bigint,kind:string,status:string,test:boolean,processed_at:timestamp>>"
+    # Made-up orders: a test order, a cancelled one, an unpaid one and a guest order.
+    orders = spark.createDataFrame([
+        (1, 10, t(2026, 5, 1, 9), None, False, "paid", 100.0, [(1, "sale", "success", False, t(2026, 4, 1))]),
+        (2, 11, t(2026, 5, 2, 9), None, None, "authorized", 200.5, [(2, "capture", "success", None, None),
+                                                                 (3, "refund", "success", False, None)]),
+        (3, None, t(2026, 5, 3, 9), None, False, "partially_paid", 95.0, []),
+        (4, 12, t(2026, 5, 3, 9), None, True, "paid", 50.0, None),
+        (5, 13, t(2026, 5, 4, 9), t(2026, 5, 5), False, "paid", 70.0, None),
+        (6, 10, t(2026, 4, 20, 9), None, False, "pending", 10.0, None),
+    ], f"order_id bigint, customer_id bigint, processed_at timestamp, cancelled_at timestamp, test boolean, "
+       f"financial_status string, total_price_usd double, transactions {tx}")
+    lines = spark.createDataFrame([(1, 2), (1, 1), (2, 3), (3, 1), (4, 9)], "order_id bigint, quantity bigint")
+    r = M.campaign_kpis(orders, lines, "2026-05-01 00:00:00", "2026-05-08 00:00:00").collect()[0]
+    assert (r.purchasing_customers, r.orders, round(r.gmv, 2), round(r.aov, 2)) == (3, 3, 395.5, 131.83)
+    assert (r.new_customers, r.lines, r.units, r.transactions) == (2, 4, 7, 2)
+
+
+def test_export_pivots_attribute_names(spark):
+    from reachline.operators.segments import export_audience_rows
+    p = spark.createDataFrame([("1", "a@x.test", None, "A", "B"), ("2", "b@x.test", None, "C", "D")],
+                              "external_id string, email string, phone string, first_name string, last_name string")
+    a = spark.createDataFrame([("1", "tier", "gold", None), ("1", "city", "Oslo", None)],
+                              "external_id string, attribute_name string, attribute_value string, updated_at timestamp")
+    out = export_audience_rows(p.where("external_id = '1'").select("external_id"), p, a)
+    assert out.columns == ["external_id", "email", "phone", "first_name", "last_name", "city", "tier"]
+    assert [tuple(r) for r in out.collect()] == [("1", "a@x.test", None, "A", "B", "Oslo", "gold")]
