@@ -199,6 +199,58 @@ def geo_segment(olf: DataFrame, stores: DataFrame, home_country: str = "US") ->
     )
 
 
+def customer_commerce(olf: DataFrame, stores: DataFrame, as_of, home_country: str = "US",
+                      short_days: int = 364, long_days: int = 1095) -> DataFrame:
+    """RFM measures and geo segments of every customer with a line, from one
+    pass: lines (with their store country, a broadcast dimension) fold to
+    (customer, order), then to customer.
+
+    Equal to ``rfm_fact`` joined to ``geo_segment``, with zero measures and
+    NULL dates for customers who have lines but no digital or retail order;
+    the wide table uses it so lines and orders are joined and shuffled once."""
+    asof = ts(as_of)
+    store_cc = stores.select("store_id", F.col("country_code").alias("store_cc"))
+    lines = (olf.where(F.col("customer_id").isNotNull())
+             .join(broadcast_if_small(store_cc), "store_id", "left"))
+    dest = F.upper(strip("destination_country_code"))
+    shop = F.upper(strip("store_cc"))
+    digital = F.col("channel") == "digital"
+    cc = F.when(digital, F.when(dest != "", dest)) \
+          .when(F.col("channel") == "retail", F.when(shop != "", shop))
+    buyer = F.col("processed_at").isNotNull() & F.coalesce(F.col("channel").isin(*BUYER_CHANNELS), F.lit(False))
+    per_order = lines.select("customer_id", "order_id", "processed_at", "line_revenue", "qty",
+                             digital.alias("digital"), cc.alias("cc"), buyer.alias("buyer")) \
+        .groupBy("customer_id", "order_id").agg(
+            F.min("processed_at").alias("processed_at"),
+            F.max("buyer").alias("buyer"),
+            F.sum(F.when(F.col("buyer"), F.col("line_revenue"))).alias("revenue"),
+            F.sum(F.when(F.col("buyer"), F.coalesce("qty", F.lit(0)))).alias("units"),
+            F.max(F.col("digital") & (F.col("cc") == home_country)).alias("d_home"),
+            F.max(F.col("digital") & (F.col("cc") != home_country)).alias("d_abroad"),
+            F.max(F.col("cc") == home_country).alias("o_home"),
+            F.max(F.col("cc") != home_country).alias("o_abroad"))
+    p = F.col("processed_at")
+    b = F.col("buyer")
+    in_short = b & (p > asof - F.expr(f"INTERVAL {short_days} DAYS")) & (p <= asof)
+    in_long = b & (p > asof - F.expr(f"INTERVAL {long_days} DAYS")) & (p <= asof)
+    zero_money = F.lit(0).cast(MONEY)
+    flag = lambda c: F.coalesce(F.max(c), F.lit(False))
+    agg = per_order.groupBy("customer_id").agg(
+        F.min(F.when(b, utc_date(p))).alias("first_order_date"),
+        F.max(F.when(b, utc_date(p))).alias("last_order_date"),
+        F.count(F.when(in_short, True)).alias("orders_last_52_weeks"),
+        F.coalesce(F.sum(F.when(in_short, F.col("revenue"))), zero_money).cast(MONEY).alias("revenue_last_52_weeks"),
+        F.count(F.when(in_long, True)).alias("total_orders_l3y"),
+        F.coalesce(F.sum(F.when(in_long, F.col("revenue"))), zero_money).cast(MONEY).alias("total_revenue_l3y"),
+        flag(F.col("d_home")).alias("d_home"), flag(F.col("d_abroad")).alias("d_abroad"),
+        flag(F.col("o_home")).alias("o_home"), flag(F.col("o_abroad")).alias("o_abroad"))
+    return agg.select(
+        "customer_id", "first_order_date", "last_order_date", "orders_last_52_weeks", "revenue_last_52_weeks",
+        "total_orders_l3y", "total_revenue_l3y",
+        _geo_class(F.col("d_home"), F.col("d_abroad")).alias("digital_geo_segment"),
+        _geo_class(F.col("o_home"), F.col("o_abroad")).alias("omni_geo_segment"))
+
+
 def promo_participation(olf: DataFrame, calendar=PROMO_CALENDAR) -> DataFrame:
     """0/1 flag per buyer and promotion window: any digital or retail line on a
     Pacific date inside the window. The calendar is a handful of literal
@@ -285,11 +337,12 @@ _RFM_DEFAULTS = {"first_order_date": None, "last_order_date": None,
 def unified_attributes(customers: DataFrame, *, emails: DataFrame | None = None,
                        loyalty: DataFrame | None = None, preferences: DataFrame | None = None,
                        geo: DataFrame | None = None, rfm: DataFrame | None = None,
-                       columns: list[str] | None = None) -> DataFrame:
+                       commerce: DataFrame | None = None, columns: list[str] | None = None) -> DataFrame:
     """The wide table: one row per customer id, left-joined to the satellites.
 
     Only satellites whose columns are requested are joined, so a query that
-    needs two measures does not pay for five joins. Missing satellite rows get
+    needs two measures does not pay for five joins. ``commerce`` (see
+    ``customer_commerce``) supplies the RFM and geo columns in one join. Missing satellite rows get
     the documented defaults (false flags, 'none', 'Unknown', zero measures)."""
     wanted = list(columns or WIDE_COLUMNS)
     hub_email = "email" in customers.columns and "email" in wanted and emails is None
@@ -298,9 +351,11 @@ def unified_attributes(customers: DataFrame, *, emails: DataFrame | None = None,
         (emails, {"email": None}),
         (loyalty, {"loyalty_tier": None}),
         (preferences, _PREF_DEFAULTS),
-        (geo, _GEO_DEFAULTS),
-        (rfm, _RFM_DEFAULTS),
     ]
+    if commerce is not None:
+        plan.append((commerce, {**_GEO_DEFAULTS, **_RFM_DEFAULTS}))
+    else:
+        plan += [(geo, _GEO_DEFAULTS), (rfm, _RFM_DEFAULTS)]
     for side, defaults in plan:
         need = [c for c in defaults if c in wanted and not (hub_email and c == "email")]
         if not need:

@@ -34,6 +34,9 @@ class GoldLayer:
     def geo(self) -> DataFrame:
         return G.geo_segment(self.olf(), self.t("stores"))
 
+    def commerce(self) -> DataFrame:
+        return G.customer_commerce(self.olf(), self.t("stores"), self.as_of)
+
     def promo(self) -> DataFrame:
         return G.promo_participation(self.olf())
 
@@ -44,8 +47,7 @@ class GoldLayer:
             G.customer_hub(self.t("customer_records"), with_email="email" in need),
             loyalty=G.loyalty_tiers(self.t("customer_attributes")) if "loyalty_tier" in need else None,
             preferences=self.preferences() if need & set(G._PREF_DEFAULTS) else None,
-            geo=self.geo() if need & set(G._GEO_DEFAULTS) else None,
-            rfm=self.rfm() if need & set(G._RFM_DEFAULTS) else None,
+            commerce=self.commerce() if need & (set(G._GEO_DEFAULTS) | set(G._RFM_DEFAULTS)) else None,
             columns=cols,
         )
 
