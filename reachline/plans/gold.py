@@ -43,11 +43,17 @@ class GoldLayer:
     def wide(self, columns: list[str] | None = None) -> DataFrame:
         cols = columns or G.WIDE_COLUMNS
         need = set(cols)
+        need_geo = bool(need & set(G._GEO_DEFAULTS))
+        need_rfm = bool(need & set(G._RFM_DEFAULTS))
         return G.unified_attributes(
             G.customer_hub(self.t("customer_records"), with_email="email" in need),
             loyalty=G.loyalty_tiers(self.t("customer_attributes")) if "loyalty_tier" in need else None,
             preferences=self.preferences() if need & set(G._PREF_DEFAULTS) else None,
-            commerce=self.commerce() if need & (set(G._GEO_DEFAULTS) | set(G._RFM_DEFAULTS)) else None,
+            # Geo and RFM columns together come from one pass over the lines;
+            # either alone from its own, lighter aggregation.
+            commerce=self.commerce() if need_geo and need_rfm else None,
+            geo=self.geo() if need_geo and not need_rfm else None,
+            rfm=self.rfm() if need_rfm and not need_geo else None,
             columns=cols,
         )
 
