@@ -149,7 +149,8 @@ def redact_text(df: DataFrame, key: str, text_col: str, names: DataFrame) -> Dat
     texts = df.select(key, text_col).dropDuplicates([key])
     no_email = F.regexp_replace(F.col(text_col), EMAIL_PATTERN, EMAIL_TOKEN)
     staged = texts.select(key, text_col, no_email.alias("_t"),
-                          F.regexp_count(F.col(text_col), F.lit(EMAIL_PATTERN)).alias("emails_found"))
+                          F.coalesce(F.regexp_count(F.col(text_col), F.lit(EMAIL_PATTERN)), F.lit(0))
+                          .alias("emails_found"))
     tokens = staged.select(key, F.explode(F.array_distinct(F.split("_t", r"[^\p{L}\p{M}'-]+"))).alias("name"))
     hits = tokens.join(broadcast_if_small(names), "name").groupBy(key).agg(
         F.array_sort(F.collect_set("name")).alias("_names"))
@@ -159,7 +160,7 @@ def redact_text(df: DataFrame, key: str, text_col: str, names: DataFrame) -> Dat
     has = F.col("_names").isNotNull()
     redacted = F.when(has, F.regexp_replace(F.col("_t"), pattern, PERSON_TOKEN)).otherwise(F.col("_t"))
     return j.select(key, redacted.alias("redacted_text"), F.col("emails_found").cast("bigint"),
-                    F.when(has, F.regexp_count(F.col("_t"), pattern)).otherwise(F.lit(0)).cast("bigint")
+                    F.coalesce(F.when(has, F.regexp_count(F.col("_t"), pattern)), F.lit(0)).cast("bigint")
                     .alias("names_found"))
 
 
