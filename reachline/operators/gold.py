@@ -118,7 +118,8 @@ def contact_preferences(consent_changes: DataFrame) -> DataFrame:
     """Current email, SMS and push state per customer from the consent log.
 
     Two aggregations: the latest status per (customer, channel, push device),
-    then one row per customer. Latest is by changed_at, then change_id."""
+    then one row per customer. Latest is by changed_at, then change_id. Push
+    is enabled when some identified device's latest status is 'opt_in'."""
     ch = F.lower(strip("channel"))
     st = F.lower(strip("status"))
     staged = consent_changes.select(
@@ -140,7 +141,8 @@ def contact_preferences(consent_changes: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(is_email, F.col("soft"))), F.lit(False)).alias("_soft"),
         F.max(F.when(is_sms, F.col("latest_status"))).alias("sms_status"),
         F.count(F.when(is_push & F.col("dev").isNotNull(), True)).cast("int").alias("push_devices_count"),
-        F.coalesce(F.max(is_push & (F.col("latest_status") == "opt_in")), F.lit(False)).alias("push_enabled"),
+        F.coalesce(F.max(is_push & F.col("dev").isNotNull() & (F.col("latest_status") == "opt_in")),
+                   F.lit(False)).alias("push_enabled"),
         F.max(F.when(is_email, F.col("last_changed_at"))).alias("email_last_changed_at"),
         F.max(F.when(is_sms, F.col("last_changed_at"))).alias("sms_last_changed_at"),
     )

@@ -77,7 +77,8 @@ push_dev AS (
   FROM cc WHERE ch = 'push' GROUP BY customer_id, device_id
 ),
 push AS (
-  SELECT customer_id, CAST(count(device_id) AS INTEGER) AS push_devices_count, bool_or(st = 'opt_in') AS push_enabled
+  SELECT customer_id, CAST(count(device_id) AS INTEGER) AS push_devices_count,
+         bool_or(st = 'opt_in' AND device_id IS NOT NULL) AS push_enabled
   FROM push_dev GROUP BY customer_id
 ),
 prefs0 AS (
