@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reachline.operators import gold as G
-from reachline.operators.common import broadcast_if_small
 from reachline.session import new_work_dir
 from reachline.sources.tables import TableFolder, tables
 
@@ -87,7 +86,11 @@ def build_customer_gold(layer: GoldLayer, out_dir: str) -> dict[str, str]:
         geo=spark.read.parquet(paths["geo_segment"]),
         rfm=spark.read.parquet(paths["rfm_fact"]),
     )
-    wide.write.mode("overwrite").parquet(paths["customer_unified_attr"])
+    # Each file is stored sorted by 52-week revenue (no extra shuffle), so
+    # value filters (top-n, VIP and lapsed lists) skip Parquet row groups by
+    # their min/max statistics.
+    wide.sortWithinPartitions(F.col("revenue_last_52_weeks").desc()) \
+        .write.mode("overwrite").parquet(paths["customer_unified_attr"])
     stored = spark.read.parquet(paths["customer_unified_attr"])
     dup = stored.groupBy("customer_id").count().where("count > 1").limit(1).count()
     if dup:
