@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from reachline.functions import (
-    accepted_key, blank_to_null, email_norm, local_date, strip, utc_date, whole_positive_int,
+    blank_to_null, email_norm, local_date, strip, utc_date, whole_positive_int,
 )
 from reachline.operators.common import broadcast_if_small, day, latest, ts
 

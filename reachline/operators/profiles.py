@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from reachline.functions import (
     accepted_key, blank_to_null, collapse_spaces, email_norm, is_blank, parse_date_any,
-    phone_delivery, phone_digits, strip, title_case, whole_positive_int,
+    phone_delivery, phone_digits, strip, title_case,
 )
-from reachline.operators.common import earliest, latest, ts
+from reachline.operators.common import earliest, ts
 
 CONTACT_FIELDS = ["email", "phone", "first_name", "last_name"]
 

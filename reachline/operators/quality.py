@@ -122,7 +122,6 @@ def check_sequence(df: DataFrame, column: str, interval: int = 1, datepart: str
     plus the step (the first value of each group is not checked)."""
     w = Window.partitionBy(*group_by).orderBy(column)
     prev = F.lag(column).over(w)
-    expected = F.date_add(prev, interval) if datepart == "day" else prev + interval
     out = df.select(*group_by, column).withColumn(previous_col, prev)
     return out.where(F.col(previous_col).isNotNull() & (F.col(column) != (
         F.date_add(F.col(previous_col), interval) if datepart == "day" else F.col(previous_col) + interval)))

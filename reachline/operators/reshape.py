@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from reachline.operators.common import broadcast_if_small, day, with_position
+from reachline.operators.common import day, with_position
 
 
 def project_columns(df: DataFrame, exclude=(), prefix: str = "", suffix: str = "",

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from reachline.functions import utc_date
-from reachline.operators import gold as G
 from reachline.operators import metrics as M
 from reachline.operators import reshape as R
 from reachline.plans.gold import gold

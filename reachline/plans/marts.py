@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reachline.functions import strip
 from reachline.operators import insights as I
 from reachline.operators import marts as M
 from reachline.operators import quality as Q

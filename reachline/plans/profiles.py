@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reachline.functions import parse_date_any, strip, to_double_loose
+from reachline.functions import to_double_loose
 from reachline.operators import audiences as A
 from reachline.operators import customers as C
 from reachline.operators import gold as G

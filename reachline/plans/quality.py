@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from reachline.functions import strip, utc_date
-from reachline.operators import gold as G
 from reachline.operators import profiles as P
 from reachline.operators import quality as Q
 from reachline.operators.common import ts

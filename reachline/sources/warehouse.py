@@ -27,7 +27,6 @@ def load_tables(frames: dict[str, DataFrame], target: str, jdbc_url: str | None
                 jdbc_props: dict | None = None) -> DataFrame:
     """Replace each target table with the source rows and report the rows
     loaded, counted from the target after the write."""
-    spark = next(iter(frames.values())).sparkSession
     counts = []
     for name, df in frames.items():
         stored = _write(df, target, name, jdbc_url, jdbc_props)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reachline.functions import strip, utc_date
 from reachline.operators import activation as X
-from reachline.operators import profiles as P
 from reachline.session import use_utc
 from reachline.sources.versions import read_current, write_version
 
