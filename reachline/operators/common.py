@@ -61,16 +61,21 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     """1-based place of every row in a total order, computed without moving
     all rows to one task.
 
-    The rows are range-partitioned and sorted; each partition's row count
-    (one small row per partition) gives its starting offset, which is
-    broadcast back. ``order`` must be a total order (unique keys), so both
-    evaluations of the sort place rows identically."""
-    from pyspark.sql import Window
+    The rows are range-partitioned and sorted; the row count of each sorted
+    partition (one number per partition, the only thing the driver sees)
+    gives the partition's starting offset, which is broadcast back. ``order``
+    must be a total order (unique keys) so that both passes over the sort
+    place every row identically."""
+    spark = df.sparkSession
     ranked = df.orderBy(*order).withColumn("_part", F.spark_partition_id()) \
         .withColumn("_mid", F.monotonically_increasing_id())
-    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    offsets = sizes.withColumn(
-        "_offset", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-    out = ranked.join(F.broadcast(offsets.select("_part", "_first", "_offset")), "_part")
-    pos = F.coalesce(F.col("_offset"), F.lit(0)) + (F.col("_mid") - F.col("_first")) + 1
+    sizes = sorted((r["_part"], r["_n"], r["_first"]) for r in ranked.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")).collect())
+    offsets, total = [], 0
+    for part, n, first in sizes:
+        offsets.append((part, first, total))
+        total += n
+    table = spark.createDataFrame(offsets, "_part int, _first bigint, _offset bigint")
+    out = ranked.join(F.broadcast(table), "_part")
+    pos = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
     return out.withColumn(name, pos).drop("_part", "_mid", "_first", "_offset")

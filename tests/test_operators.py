@@ -221,3 +221,11 @@ def test_export_pivots_attribute_names(spark):
     out = export_audience_rows(p.where("external_id = '1'").select("external_id"), p, a)
     assert out.columns == ["external_id", "email", "phone", "first_name", "last_name", "city", "tier"]
     assert [tuple(r) for r in out.collect()] == [("1", "a@x.test", None, "A", "B", "Oslo", "gold")]
+
+
+def test_global_position_matches_a_full_sort(spark):
+    from reachline.operators.common import with_position
+    df = spark.range(0, 20000, numPartitions=7).select((F.col("id") * 7919 % 20011).alias("v"))
+    rows = with_position(df, [F.col("v").desc()]).select("v", "position").collect()
+    expected = {v: i + 1 for i, v in enumerate(sorted((r.v for r in rows), reverse=True))}
+    assert len(rows) == 20000 and all(expected[r.v] == r.position for r in rows)
