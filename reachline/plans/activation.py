@@ -91,7 +91,7 @@ def sync_rows(records: DataFrame) -> DataFrame:
 
 
 def run_sync(records: DataFrame, store: str, sender, checkpoint_default=None, batch_size: int = 75,
-             run_id: str = "run-1", as_of=AS_OF) -> DataFrame:
+             run_id: str = "run-1", as_of=AS_OF, delivery_options: dict | None = None) -> DataFrame:
     """One sync run: read past the stored checkpoint, build payloads, deliver
     in batches no larger than the destination limit, write the run row,
     upsert profiles and attributes from the synced records, then move the
@@ -111,7 +111,8 @@ def run_sync(records: DataFrame, store: str, sender, checkpoint_default=None, ba
         "batch_id", F.size("items").cast("int").alias("records"),
         F.concat(F.lit('{"attributes":['), F.array_join(F.transform("items", lambda x: x["payload"]), ","),
                  F.lit("]}")).alias("body"))
-    X.deliver_batches(bodies, sender).write.mode("overwrite").parquet(f"{run_dir}/outcomes")
+    X.deliver_batches(bodies, sender, **(delivery_options or {})).write.mode("overwrite") \
+        .parquet(f"{run_dir}/outcomes")
     outcomes = spark.read.parquet(f"{run_dir}/outcomes")
     counts = stored.agg(F.count(F.lit(1)).alias("rows_read"),
                         F.count(F.when(F.col("outcome") == "skipped", True)).alias("rows_skipped"),

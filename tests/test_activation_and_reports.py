@@ -110,3 +110,30 @@ def test_leads_export_file(spark, sf001):
 def test_work_dirs_are_unique(spark):
     a, b = new_work_dir(spark, "x"), new_work_dir(spark, "x")
     assert a != b and local_path("file:/a/b") == "/a/b"
+
+
+def test_failed_sync_leaves_checkpoint(spark, sf001):
+    from reachline.plans.activation import run_sync
+    from reachline.sources.tables import tables
+    from reachline.sources.versions import read_text
+
+    class Down:
+        # A destination that is always unavailable.
+        def __call__(self, batch_id, body):
+            return 503, 0, "unavailable"
+
+    store = new_work_dir(spark, "sync-test")
+    records = tables(spark, sf001)("customer_records")
+    import reachline.operators.activation as X
+    run_sync(records, store, Down(), checkpoint_default="2025-06-01 00:00:00", run_id="r1",
+             delivery_options={"backoff": (0.0, 0.0)})
+    run = spark.read.parquet(f"{store}/runs/r1/run").collect()[0]
+    assert run.status == "failed" and run.rows_synced == 0 and run.rows_failed > 0
+    assert run.rows_read == run.rows_synced + run.rows_failed + run.rows_skipped
+    assert read_text(spark, f"{store}/_CHECKPOINT") is None
+
+    run_sync(records, store, X.AcceptAllSender(), checkpoint_default="2025-06-01 00:00:00", run_id="r2")
+    ok = spark.read.parquet(f"{store}/runs/r2/run").collect()[0]
+    assert ok.status == "completed" and read_text(spark, f"{store}/_CHECKPOINT") == ok.new_checkpoint_value
+    run_sync(records, store, X.AcceptAllSender(), run_id="r3")
+    assert spark.read.parquet(f"{store}/runs/r3/run").collect()[0].rows_read == 0
