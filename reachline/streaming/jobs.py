@@ -117,3 +117,25 @@ def stream_daily_traffic(stream: DataFrame, store: str, checkpoint: str) -> None
         write_version(counts, f"{store}/daily")
 
     _run(stream.writeStream.foreachBatch(handle), checkpoint)
+
+
+def daily_sessions_watermarked(stream: DataFrame, lateness: str = "31 days") -> DataFrame:
+    """Distinct visiting sessions per UTC day as a pure streaming aggregation
+    with bounded state: (day, session) pairs are kept until the watermark
+    (latest event time minus ``lateness``) passes the day, then each closed
+    day is emitted once with its count (append mode).
+
+    Rows later than ``lateness`` are dropped by the watermark, and days still
+    open when the input ends are not emitted; ``stream_daily_traffic`` is the
+    exact form for replays of arbitrary age."""
+    visits = stream.where(F.lower(strip("event_type")) == "page_view") \
+        .select("session_id", F.col("occurred_at").cast("timestamp").alias("occurred_at"))
+    pairs = visits.withWatermark("occurred_at", lateness) \
+        .groupBy(F.window("occurred_at", "1 day").alias("window"), "session_id").agg(F.count(F.lit(1)).alias("_n"))
+    days = pairs.groupBy("window").agg(F.count(F.lit(1)).alias("sessions"))
+    return days.select(F.to_date(F.col("window.start")).alias("day"), F.col("sessions").cast("bigint"))
+
+
+def run_to_folder(frame: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Run a streaming frame to completion over the available input, appending to Parquet."""
+    _run(frame.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)

@@ -73,3 +73,21 @@ def test_traffic_stream_counts_late_rows_once(spark, sf001, work):
         "SELECT (occurred_at AT TIME ZONE 'UTC')::DATE, count(DISTINCT session_id) FROM web_events "
         "WHERE lower(trim(event_type)) = 'page_view' GROUP BY 1").fetchall())
     assert got == want
+
+
+def test_watermarked_daily_sessions_emit_closed_days_exactly(spark, sf001, work):
+    from compare import duck
+    src = os.path.join(sf001, "web_events.parquet")
+    chunks = _split(src, f"{work}/in", 3, sort_by="received_at")
+    _write(chunks, f"{work}/in", 0, 3)
+    S.run_to_folder(S.daily_sessions_watermarked(S.file_stream(spark, f"{work}/in", max_files=1), "31 days"),
+                    f"{work}/out", f"{work}/cp")
+    got = {r.day: r.sessions for r in spark.read.parquet(f"{work}/out").collect()}
+    want = dict(duck(sf001).sql(
+        "SELECT (occurred_at AT TIME ZONE 'UTC')::DATE, count(DISTINCT session_id) FROM web_events "
+        "WHERE lower(trim(event_type)) = 'page_view' GROUP BY 1").fetchall())
+    assert got and all(got[d] <= want[d] for d in got)
+    # Days well before the last watermark are closed and complete.
+    last = max(want)
+    closed = [d for d in got if (last - d).days > 62]
+    assert closed and all(got[d] == want[d] for d in closed)
