@@ -110,21 +110,26 @@ class DataTestFailure(RuntimeError):
 
 def run_checks(spark: SparkSession, checks: dict[str, DataFrame], out_dir: str,
                fail_on_error: bool = False) -> DataFrame:
-    """Write each test's failing rows, then a report of failures per test.
+    """Write every test's failing rows, then a report of failures per test.
 
-    Each test's rows are written once and counted from the written copy. A
-    ``_FAILED`` marker is written when any test fails; with
-    ``fail_on_error`` the run also raises."""
+    All tests run as one job: each failing row is kept as JSON text tagged
+    with its test and written to a table partitioned by test name, so each
+    test's rows can be inspected on their own. The report counts the written
+    rows per test (tests with none are passes). A ``_FAILED`` marker is
+    written when any test fails; with ``fail_on_error`` the run also raises."""
     from reachline.sources.versions import write_text_atomic
-    reports = []
+    tagged = None
     for name, rows in checks.items():
-        path = f"{out_dir}/failures/{name}"
-        rows.write.mode("overwrite").parquet(path)
-        reports.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("failures"))
-                       .select(F.lit(name).alias("check_name"), "failures"))
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
+        part = rows.select(F.lit(name).alias("check_name"),
+                           F.to_json(F.struct(*[F.col(c) for c in rows.columns]),
+                                     {"ignoreNullFields": "false"}).alias("row"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    tagged.write.mode("overwrite").partitionBy("check_name").parquet(f"{out_dir}/failures")
+    counts = spark.read.parquet(f"{out_dir}/failures").groupBy("check_name").agg(
+        F.count(F.lit(1)).alias("failures"))
+    names = spark.createDataFrame([(n,) for n in checks], "check_name string")
+    report = names.join(counts, "check_name", "left").select(
+        "check_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
     report = report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
     report.write.mode("overwrite").parquet(f"{out_dir}/report")
     stored = spark.read.parquet(f"{out_dir}/report")
