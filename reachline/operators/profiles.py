@@ -236,32 +236,35 @@ OPEN_END = "9999-12-31 00:00:00"
 ADDRESS_COLUMNS = ["address", "city", "state", "country"]
 
 
-def scd2_history(records: DataFrame, key: str = "customer_id", tracked=ADDRESS_COLUMNS) -> DataFrame:
+def scd2_history(records: DataFrame, key: str = "customer_id", tracked=ADDRESS_COLUMNS,
+                 partitions: int | None = None) -> DataFrame:
     """Type 2 history from a change log: a new version whenever a tracked
     column differs (NULL equal to NULL) from the key's previous record.
 
     Copies of a record carry identical values and open nothing. Versions are
-    half-open [effective_from, effective_to); the last ends at 9999-12-31."""
+    half-open [effective_from, effective_to); the last ends at 9999-12-31.
+    Neighbouring records and versions are found on a range-partitioned sort
+    (``operators.ordered``), so a key with a large share of the records is
+    spread over many tasks instead of one window partition."""
+    from reachline.operators.ordered import running_count, with_neighbors
+    order = ["updated_at", "record_id"]
     acc = accepted_records(records, key).select(
         F.col("external_id").alias(key), "record_id", "updated_at", *tracked)
-    w = Window.partitionBy(key).orderBy("updated_at", "record_id")
-    prev = [F.lag(c).over(w) for c in tracked]
-    first = F.row_number().over(w) == 1
+    nb = with_neighbors(acc, [key], order, list(tracked), partitions)
     same = None
-    for c, p in zip(tracked, prev):
-        eq = F.col(c).eqNullSafe(p)
+    for c in tracked:
+        eq = F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
         same = eq if same is None else (same & eq)
-    flagged = acc.withColumn("_new", F.when(first | ~same, 1).otherwise(0))
-    versioned = flagged.withColumn("version", F.sum("_new").over(w).cast("int"))
+    versioned = running_count(nb, [key], order, ~F.col("_has_prev") | ~same, "version")
     versions = versioned.groupBy(key, "version").agg(
         *[F.first(c, ignorenulls=False).alias(c) for c in tracked],
         F.min("updated_at").alias("effective_from"))
-    wv = Window.partitionBy(key).orderBy("version")
-    nxt = F.lead("effective_from").over(wv)
-    return versions.select(
+    linked = with_neighbors(versions.withColumn("version", F.col("version").cast("int")), [key], ["version"],
+                            ["effective_from"], partitions)
+    return linked.select(
         key, "version", *tracked, "effective_from",
-        F.coalesce(nxt, ts(OPEN_END)).alias("effective_to"),
-        nxt.isNull().alias("is_current"))
+        F.when(F.col("_has_next"), F.col("_next_effective_from")).otherwise(ts(OPEN_END)).alias("effective_to"),
+        (~F.col("_has_next")).alias("is_current"))
 
 
 def scd2_current(history: DataFrame) -> DataFrame:

@@ -128,23 +128,26 @@ def check_sequence(df: DataFrame, column: str, interval: int = 1, datepart: str
 
 
 def check_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_by: list[str],
-                           gaps: str = "allowed", zero_length: bool = False) -> DataFrame:
+                           gaps: str = "allowed", zero_length: bool = False,
+                           partitions: int | None = None) -> DataFrame:
     """Rows whose range is NULL-bounded, inverted, empty (when not allowed),
     overlaps the next range, or breaks the gap rule; ``reason`` names the
-    first failure."""
-    w = Window.partitionBy(*partition_by).orderBy(lower, upper)
-    nxt = F.lead(lower).over(w)
+    first failure. The next range within a key is found on a range-partitioned
+    sort, so one key with many ranges does not land in one task."""
+    from reachline.operators.ordered import with_neighbors
+    nb = with_neighbors(df, list(partition_by), [lower, upper], [lower], partitions)
+    nxt = F.col(f"_next_{lower}")
     lo, hi = F.col(lower), F.col(upper)
     reason = F.when(lo.isNull() | hi.isNull(), "null").when(lo > hi, "inverted")
     if not zero_length:
         reason = reason.when(lo == hi, "zero_length")
-    reason = reason.when(F.col("_next").isNotNull() & (hi > F.col("_next")), "overlap")
+    reason = reason.when(nxt.isNotNull() & (hi > nxt), "overlap")
     if gaps == "not_allowed":
-        reason = reason.when(F.col("_next").isNotNull() & (hi != F.col("_next")), "gap")
+        reason = reason.when(nxt.isNotNull() & (hi != nxt), "gap")
     elif gaps == "required":
-        reason = reason.when(F.col("_next").isNotNull() & (hi >= F.col("_next")), "no_gap")
-    out = df.withColumn("_next", nxt).withColumn("reason", reason)
-    return out.where(F.col("reason").isNotNull()).drop("_next")
+        reason = reason.when(nxt.isNotNull() & (hi >= nxt), "no_gap")
+    out = nb.withColumn("reason", reason)
+    return out.where(F.col("reason").isNotNull()).select(*df.columns, "reason")
 
 
 def check_recency(df: DataFrame, column: str, as_of, interval_days: int, group_by: list[str] = (),

@@ -229,3 +229,46 @@ def test_global_position_matches_a_full_sort(spark):
     rows = with_position(df, [F.col("v").desc()]).select("v", "position").collect()
     expected = {v: i + 1 for i, v in enumerate(sorted((r.v for r in rows), reverse=True))}
     assert len(rows) == 20000 and all(expected[r.v] == r.position for r in rows)
+
+
+def _history_by_hand(rows):
+    """Brute-force type 2 history: rows are (key, record_id, updated_at, address, city, state, country)."""
+    out = []
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[0], []).append(r)
+    for key, rs in by_key.items():
+        rs.sort(key=lambda r: (r[2], r[1]))
+        versions = []
+        prev = None
+        for r in rs:
+            vals = r[3:]
+            if prev is None or vals != prev:
+                versions.append([vals, r[2]])
+            prev = vals
+        for i, (vals, start) in enumerate(versions):
+            end = versions[i + 1][1] if i + 1 < len(versions) else dt.datetime(9999, 12, 31)
+            out.append((key, i + 1, *vals, start, end, i + 1 == len(versions)))
+    return sorted(out, key=repr)
+
+
+def test_history_spreads_a_hot_key_and_matches_brute_force(spark):
+    import random
+    rnd = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    rid = 0
+    # Made-up change log: one key with most of the rows, others with a few.
+    for key, n in [("7", 40000)] + [(str(k), rnd.randint(1, 4)) for k in range(100, 400)]:
+        for _ in range(n):
+            rid += 1
+            city = rnd.choice(["Oslo", "Lima", None]) if key == "7" else rnd.choice(["A", "B"])
+            rows.append((key, rid, base + dt.timedelta(minutes=rnd.randint(0, 10 ** 6)), "1 Main", city, None, "NO"))
+    df = spark.createDataFrame(
+        [(r[1], r[0], r[2], r[3], r[4], r[5], r[6]) for r in rows],
+        "record_id bigint, customer_id string, updated_at timestamp, address string, city string, state string, "
+        "country string")
+    got = P.scd2_history(df, partitions=16).collect()
+    got = sorted((r.customer_id, r.version, r.address, r.city, r.state, r.country, r.effective_from,
+                  r.effective_to, r.is_current) for r in got)
+    assert sorted(got, key=repr) == _history_by_hand(rows)
