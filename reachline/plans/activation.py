@@ -36,14 +36,19 @@ def _mapped(spark, root):
 
 
 def map_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Source customers renamed and transformed by the standard mapping (key, email, name, city, value,
+    subscription).
+    """
     return _mapped(spark, root)
 
 
 def payload_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Attribute-update objects per mapped record; records with neither key nor email are rejected."""
     return X.payload_attributes(_mapped(spark, root), MAPPED_FIELDS)
 
 
 def payload_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriber objects with standard fields on top, the rest as custom attributes, phones in delivery form."""
     r = _records(spark, root)
     top = {"phone": F.col("phone"), "email": F.lower(F.col("email")), "externalId": strip("customer_id"),
            "firstName": F.col("first_name"), "lastName": F.col("last_name")}
@@ -52,10 +57,12 @@ def payload_subscribers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payload_identify_track(spark: SparkSession, root: str) -> DataFrame:
+    """An identify item and an 'audience_synced' track item per keyed record, NULL traits left out."""
     return X.payload_identify_track(_mapped(spark, root), MAPPED_FIELDS, event="audience_synced", emit_event=True)
 
 
 def batch_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted attribute payloads grouped into request bodies of at most 75 records."""
     ok = X.payload_attributes(_mapped(spark, root), MAPPED_FIELDS).where(F.col("status") == "ok")
     return X.batch_payloads(ok, "record_id", X.BATCH_LIMITS["attributes"], wrapper="attributes")
 
@@ -137,6 +144,9 @@ def run_sync(records: DataFrame, store: str, sender, checkpoint_default=None, ba
 
 
 def reverse_etl_sync(spark: SparkSession, root: str) -> DataFrame:
+    """One sync run of records changed since 2024-01-01 to an attribute destination; returns the per-record
+    outcomes.
+    """
     store = new_work_dir(spark, "reverse_etl")
     out = run_sync(tables(spark, root)("customer_records"), store, X.AcceptAllSender(),
                    checkpoint_default=SYNC_CHECKPOINT)

@@ -32,6 +32,7 @@ def audience_top_n(spark: SparkSession, root: str, min_revenue: float = 1000, li
 
 
 def audience_preview(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    """Exact size of the 'email subscribers at home' audience with its five smallest customer ids."""
     wide = _wide(spark, root, wide, ["customer_id", "email_subscribed", "omni_geo_segment"])
     pred = A.definition_predicate([
         {"member": "email_subscribed", "operator": "equals", "values": [True]},
@@ -41,6 +42,7 @@ def audience_preview(spark: SparkSession, root: str, wide: DataFrame | None = No
 
 
 def audience_extract(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    """Members of the subscribed, 1,000-plus revenue audience with loyalty tier and revenue, ready to publish."""
     wide = _wide(spark, root, wide, ["customer_id", "email", "loyalty_tier", "email_subscribed",
                                    "revenue_last_52_weeks"])
     pred = A.definition_predicate([
@@ -52,6 +54,7 @@ def audience_extract(spark: SparkSession, root: str, wide: DataFrame | None = No
 
 
 def audience_funnel(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    """Audience size after each added condition: subscribed, revenue, domestic, loyalty tier."""
     wide = _wide(spark, root, wide, ["customer_id", "email_subscribed", "revenue_last_52_weeks",
                                    "omni_geo_segment", "loyalty_tier"])
     preds = [
@@ -64,6 +67,7 @@ def audience_funnel(spark: SparkSession, root: str, wide: DataFrame | None = Non
 
 
 def audience_waterfall(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    """Every customer in the first matching stage: vip, lapsed, email, else other."""
     wide = _wide(spark, root, wide, ["customer_id", "revenue_last_52_weeks", "last_order_date",
                                    "email_subscribed"])
     stages = [
@@ -75,6 +79,7 @@ def audience_waterfall(spark: SparkSession, root: str, wide: DataFrame | None =
 
 
 def audience_mixed_logic(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    """Customers matching 'sms OR email AND revenue', folded left to right."""
     wide = _wide(spark, root, wide, ["customer_id", "sms_subscribed", "email_subscribed",
                                    "revenue_last_52_weeks"])
     pred = A.definition_predicate([
@@ -86,21 +91,25 @@ def audience_mixed_logic(spark: SparkSession, root: str, wide: DataFrame | None
 
 
 def view_filter_values(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    """Customers whose loyalty tier is neither bronze nor silver, NULL tiers kept."""
     wide = _wide(spark, root, wide, ["customer_id", "loyalty_tier"])
     return wide.where(A.view_filter("loyalty_tier", "notEquals", ["bronze", "silver"], wide))
 
 
 def view_filter_text(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    """Customers whose email ends with one of two domains, ignoring case."""
     wide = _wide(spark, root, wide, ["customer_id", "email"])
     return wide.where(A.view_filter("email", "endsWith", ["@EXAMPLE.COM", "@mail.test"], wide))
 
 
 def view_filter_time(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    """Customers whose last order falls in the first half of 2024, both end days included."""
     wide = _wide(spark, root, wide, ["customer_id", "last_order_date"])
     return wide.where(A.view_filter("last_order_date", "inDateRange", ["2024-01-01", "2024-06-30"]))
 
 
 def marketing_rollup(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    """Additive customer measures by the six marketing dimensions."""
     wide = _wide(spark, root, wide, A_WIDE_ROLLUP)
     return M.marketing_rollup(wide)
 
@@ -111,18 +120,21 @@ A_WIDE_ROLLUP = ["customer_id", "loyalty_tier", "preferred_channel", "omni_geo_s
 
 
 def channel_reachability(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    """Customers reachable by email, SMS and push, and loyalty members, per geo segment."""
     wide = _wide(spark, root, wide, ["customer_id", "omni_geo_segment", "email_subscribed", "email_hard_bounce",
                                    "sms_subscribed", "push_enabled", "loyalty_tier"])
     return M.channel_reachability(wide)
 
 
 def revenue_breakdown(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
+    """Customers, dormant customers, three-year revenue, orders and order value per geo segment."""
     wide = _wide(spark, root, wide, ["customer_id", "omni_geo_segment", "orders_last_52_weeks",
                                    "total_revenue_l3y", "total_orders_l3y"])
     return M.revenue_breakdown(wide)
 
 
 def metric_query(spark: SparkSession, root: str, olf: DataFrame | None = None) -> DataFrame:
+    """Lines, customers, revenue and mean line revenue per channel and month, revenue above 1,000."""
     olf = olf if olf is not None else gold(spark, root).olf()
     olf = olf.where(F.col("order_processed_date").isNotNull())
     month = F.trunc("order_processed_date", "month").alias("month")
@@ -140,10 +152,12 @@ def metric_query(spark: SparkSession, root: str, olf: DataFrame | None = None) -
 
 
 def customer_order_metrics(spark: SparkSession, root: str, olf: DataFrame | None = None) -> DataFrame:
+    """Customer counts and customer-level value beside line measures per channel."""
     olf = olf if olf is not None else gold(spark, root).olf()
     return M.customer_order_metrics(olf)
 
 
 def monthly_trends(spark: SparkSession, root: str, olf: DataFrame | None = None) -> DataFrame:
+    """Revenue and new customers for each of the twelve months before the as-of date."""
     olf = olf if olf is not None else gold(spark, root).olf()
     return M.monthly_trends(olf, AS_OF, months=12)

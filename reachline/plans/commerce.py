@@ -18,6 +18,7 @@ CAMPAIGN_END = "2025-05-08 00:00:00"
 
 
 def qualifying_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that count toward the campaign window's KPIs."""
     o = M.qualifying_orders(tables(spark, root)("shop_orders"), CAMPAIGN_START, CAMPAIGN_END)
     return o.select("order_id", "customer_id", "processed_at", "total_price_usd")
 
@@ -33,21 +34,25 @@ def campaign_kpi_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def value_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign sources of web events, most frequent first."""
     out = R.value_frequencies(tables(spark, root)("web_events"), "source")
     return out.select("value", "rows", F.col("position").cast("int"))
 
 
 def pivot_table(spark: SparkSession, root: str) -> DataFrame:
+    """Paid, pending and refunded order counts per order source."""
     out = R.pivot_table(tables(spark, root)("shop_orders"), ["source_name_adj"], "financial_status",
                         ["paid", "pending", "refunded"])
     return out.select("source_name_adj", *[F.col(c).cast("bigint") for c in ("paid", "pending", "refunded")])
 
 
 def value_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Orders in ten 50-dollar bands of order value, with under- and overflow bands."""
     return R.value_histogram(tables(spark, root)("shop_orders"), "total_price_usd", 0, 500, 10)
 
 
 def derived_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Gross, net and discount rate of order lines per channel."""
     lines = tables(spark, root)("order_lines")
     disc = F.coalesce("total_discounts_usd", F.lit(0))
     net = R.safe_add(F.col("gross_sales_usd"), -F.coalesce("total_discounts_usd", F.lit(0)),
@@ -60,6 +65,7 @@ def derived_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_spine(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per day for June 2025, days without orders included."""
     spine = R.calendar_spine(spark, "2025-06-01", "2025-07-01")
     o = tables(spark, root)("shop_orders").where(F.col("processed_at").isNotNull())
     daily = o.groupBy(utc_date("processed_at").alias("day")).agg(F.count(F.lit(1)).alias("orders"))
@@ -80,11 +86,13 @@ def order_timeline(spark: SparkSession, root: str, limit: int = 100) -> DataFram
 
 
 def project_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Customer records without contact columns, prefixed, empty text as NULL."""
     return R.project_columns(tables(spark, root)("customer_records"), exclude=["email", "phone", "address"],
                              prefix="src_", blank_to_null=True)
 
 
 def union_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Attribute rows and consent changes in one table, tagged by source."""
     t = tables(spark, root)
     return R.union_tables({"customer_attributes": t("customer_attributes"), "consent_changes": t("consent_changes")},
                           include=["customer_id", "attribute_name", "attribute_value", "channel", "status",
@@ -92,6 +100,7 @@ def union_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """A hash key of customer, channel and device per consent change."""
     cc = tables(spark, root)("consent_changes")
     return R.assign_surrogate_keys(cc, ["customer_id", "channel", "device_id"]).select("change_id", "surrogate_key")
 
@@ -101,11 +110,13 @@ SNAPSHOT_TABLES = ["customer_records", "shop_orders", "order_lines", "consent_ch
 
 
 def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the warehouse copies of the commerce and consent tables and count their rows."""
     t = tables(spark, root)
     return load_tables({n: t(n) for n in WAREHOUSE_TABLES}, new_work_dir(spark, "warehouse"))
 
 
 def warehouse_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Typed copies of four source tables with rows copied per table."""
     t = tables(spark, root)
     return snapshot_tables({n: (lambda n=n: t(n)) for n in SNAPSHOT_TABLES}, new_work_dir(spark, "snapshot"),
                            max_rows=0, resume=False)

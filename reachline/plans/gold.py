@@ -58,6 +58,7 @@ class GoldLayer:
 
 
 def gold(spark: SparkSession, root: str, as_of: str = AS_OF) -> GoldLayer:
+    """The gold layer over a folder of raw tables, as of a date."""
     return GoldLayer(tables(spark, root), as_of)
 
 
@@ -107,24 +108,30 @@ def customer_gold_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_line_fact(spark: SparkSession, root: str) -> DataFrame:
+    """One revenue row per line of every uncancelled order."""
     return gold(spark, root).olf().select(*G.ORDER_LINE_FACT_COLUMNS)
 
 
 def rfm_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary measures per buyer as of 2025-07-01."""
     return gold(spark, root).rfm()
 
 
 def contact_preferences(spark: SparkSession, root: str) -> DataFrame:
+    """Current email, SMS and push state per customer from the consent log."""
     return G.contact_preferences(tables(spark, root)("consent_changes"))
 
 
 def geo_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Domestic, International, Both or Unknown per buyer, digital-only and omni."""
     return gold(spark, root).geo()
 
 
 def promo_participation(spark: SparkSession, root: str) -> DataFrame:
+    """Per buyer, whether they bought in each promotion window."""
     return gold(spark, root).promo()
 
 
 def order_cadence(spark: SparkSession, root: str) -> DataFrame:
+    """Mean days between consecutive orders over three years, per buyer."""
     return G.order_cadence(gold(spark, root).olf(), AS_OF)

@@ -16,14 +16,17 @@ STATS_AS_OF = "2025-06-20 12:00:00"
 
 
 def sync_run_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Status counts, last-day runs, row totals and success percent over the newest 1,000 sync runs."""
     return J.sync_run_stats(tables(spark, root)("job_runs"), RUNS_AS_OF, last_n=1000)
 
 
 def latest_run_per_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each job's newest run and its run count."""
     return J.latest_run_per_job(tables(spark, root)("job_runs"))
 
 
 def sync_job_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per sync job: newest run and rows synced by completed runs."""
     return J.sync_job_summary(tables(spark, root)("job_runs"))
 
 
@@ -41,6 +44,7 @@ def activations_from_runs(runs: DataFrame) -> DataFrame:
 
 
 def active_activations(spark: SparkSession, root: str) -> DataFrame:
+    """Activations of active audiences with audience names, newest sync first."""
     t = tables(spark, root)
     out = J.active_activations(activations_from_runs(t("job_runs")), t("audience_defs"))
     return out.select("activation_id", "segment_id", "segment_name", "destination_type", "status",

@@ -24,19 +24,23 @@ def _p360(spark, root):
 
 
 def attribute_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per customer of its text and numeric attributes."""
     return _pivot(spark, root)
 
 
 def profile_360(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles with pivoted attributes, event count and last event time."""
     return _p360(spark, root)
 
 
 def segment_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved audience: members, last compute, member value and recent activity."""
     t = tables(spark, root)
     return M.segment_health(t("audience_defs"), t("segment_members"), _p360(spark, root), t("web_events"), AS_OF)
 
 
 def activation_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per activation: run outcomes, customer counters, last start and finish, destination."""
     return M.activation_performance(tables(spark, root)("job_runs"))
 
 
@@ -60,18 +64,22 @@ def insights_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """One row per recommended audience in each recommendation response."""
     return _recs(spark, root)
 
 
 def latest_insight(spark: SparkSession, root: str) -> DataFrame:
+    """The newest profile analysis per customer with a follow-up priority."""
     return I.latest_insight(_insights(spark, root))
 
 
 def recommendation_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Each recommendation with its goal's total and high-priority counts."""
     return I.recommendation_rollup(_recs(spark, root))
 
 
 def writeback_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Newest high-churn analysis per customer, filtered before choosing the newest."""
     c = I.writeback_candidates(_insights(spark, root), churn_level="high", min_churn=0.3, max_churn=1.0)
     return c.select("customer_id", "response_id", "run_id", "churn_score", "churn_level", "created_at")
 
@@ -105,18 +113,22 @@ def _scores(spark, root):
 
 
 def score_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Churn and engagement scores and a value segment per customer."""
     return _scores(spark, root).drop("value")
 
 
 def recommend_goals(spark: SparkSession, root: str) -> DataFrame:
+    """A marketing goal and priority per scored customer."""
     return I.recommend_goals(_scores(spark, root))
 
 
 def recency_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Churn risk, high value and recent activity flags per buyer."""
     return I.recency_signals(gold(spark, root).rfm())
 
 
 def unpivot_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """The attribute pivot back as (customer, field, text value) rows."""
     pivot = _pivot(spark, root)
     conv = lambda c, dtype: R.double_text(c) if dtype == "double" else F.col(c).cast("string")
     return R.unpivot_columns(pivot, keep=["customer_id"], value_expr=conv)

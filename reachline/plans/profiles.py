@@ -24,6 +24,7 @@ def profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Typed attribute rows from all source records (lazy)."""
     return P.upsert_attributes(tables(spark, root)("customer_records"), source_id=1)
 
 
@@ -55,30 +56,37 @@ def upsert_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-core source field as a typed attribute per customer, the latest value winning."""
     return attributes(spark, root)
 
 
 def link_identities(spark: SparkSession, root: str) -> DataFrame:
+    """One identity per customer and source system, with the creating source marked."""
     return P.link_identities(tables(spark, root)("customer_records"))
 
 
 def customers_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with an identity from the point-of-sale system."""
     return P.customers_by_source(P.link_identities(tables(spark, root)("customer_records")), "pos")
 
 
 def sync_audit_events(spark: SparkSession, root: str) -> DataFrame:
+    """One created/updated audit event per accepted source record."""
     return P.sync_audit_events(tables(spark, root)("customer_records"), source="crm", run_id="sync-1")
 
 
 def normalize_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Email and phone join keys and the phone delivery form per record."""
     return P.normalize_contacts(tables(spark, root)("customer_records"))
 
 
 def scd2_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 address history per customer."""
     return P.scd2_history(tables(spark, root)("customer_records"))
 
 
 def scd2_current(spark: SparkSession, root: str) -> DataFrame:
+    """The open address version per customer."""
     return P.scd2_current(P.scd2_history(tables(spark, root)("customer_records")))
 
 
@@ -96,6 +104,7 @@ def customer_star_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Records changed after 2025-01-01 with the next checkpoint."""
     return scan_incremental(tables(spark, root)("customer_records"), "updated_at",
                             checkpoint="2025-01-01 00:00:00", force_full=False)
 
@@ -143,41 +152,48 @@ def customer_file_import(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def rule_equality(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles whose last name is exactly 'Fenwick'."""
     p = profiles(spark, root)
     return p.where(A.strictly_true(A.rule_predicate(F.col("last_name"), "equals", "Fenwick"))).select("external_id")
 
 
 def rule_text(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles whose email ends with '@example.net', ignoring case."""
     p = profiles(spark, root)
     return p.where(A.strictly_true(A.rule_predicate(F.col("email"), "ends_with", "@example.net"))) \
         .select("external_id")
 
 
 def rule_list(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles whose first name is in a comma-separated list."""
     p = profiles(spark, root)
     return p.where(A.strictly_true(A.rule_predicate(F.col("first_name"), "in_list", "Zoë, Søren ,Keiko"))) \
         .select("external_id")
 
 
 def rule_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers with 52-week revenue between 200 and 1,000."""
     r = gold(spark, root).rfm()
     return r.where(A.strictly_true(A.rule_predicate(F.col("revenue_last_52_weeks"), "between", 200, 1000))) \
         .select("customer_id", "revenue_last_52_weeks")
 
 
 def rule_date(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers whose last order is within 90 days of the as-of date."""
     r = gold(spark, root).rfm()
     return r.where(A.strictly_true(A.rule_predicate(F.col("last_order_date"), "last_n_days", 90, as_of=AS_OF))) \
         .select("customer_id", "last_order_date")
 
 
 def rule_boolean(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose subscription attribute reads as true."""
     a = attributes(spark, root).where(F.col("attribute_name") == "is_subscribed")
     return a.where(A.strictly_true(A.rule_predicate(F.col("attribute_value"), "is_true"))) \
         .select("external_id", "attribute_value")
 
 
 def rule_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose date-of-birth attribute is present but empty."""
     a = attributes(spark, root).where(F.col("attribute_name") == "dob")
     return a.where(A.strictly_true(A.rule_predicate(F.col("attribute_value"), "is_empty"))).select("external_id")
 
@@ -195,6 +211,7 @@ def audience_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audience_attribute_match(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with a silver loyalty row and a total-orders row of at least 5."""
     rules = [
         {"field": "loyalty_tier", "operator": "equals", "value": "silver"},
         {"field": "total_orders", "operator": "greater_than_or_equals", "value": 5, "numeric": True},
@@ -241,10 +258,12 @@ def audience_memberships(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymize(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles without contacts and with a salted hash instead of the id."""
     return C.pseudonymize(profiles(spark, root), salt="pepper-2025")
 
 
 def customer_search(spark: SparkSession, root: str) -> DataFrame:
+    """Second page of profiles matching 'fenwick', with the total match count."""
     p = profiles(spark, root)
     out = C.customer_search(p, "fenwick", ["external_id", "email", "phone", "first_name", "last_name"],
                             [F.col("last_record_at").desc_nulls_last(), F.col("external_id").asc()],
@@ -254,26 +273,31 @@ def customer_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime value and order count per known customer."""
     known = C.known_customer_ids(profiles(spark, root))
     return C.customer_order_totals(known, tables(spark, root)("shop_orders"))
 
 
 def support_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket count and most common sentiment per customer key."""
     return C.support_summary(tables(spark, root)("support_tickets"))
 
 
 def unify_events(spark: SparkSession, root: str) -> DataFrame:
+    """One event timeline of orders, tickets and clicks for known customers."""
     t = tables(spark, root)
     known = C.known_customer_ids(profiles(spark, root))
     return C.unify_events(known, t("shop_orders"), t("support_tickets"), t("web_events"))
 
 
 def customer_store_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Distance from each customer's location to each store they bought from."""
     t = tables(spark, root)
     return C.customer_store_distance(t("customer_records"), t("shop_orders"), t("stores"))
 
 
 def customer_detail(spark: SparkSession, root: str) -> DataFrame:
+    """One nested detail record per customer."""
     t = tables(spark, root)
     return C.customer_detail(profiles(spark, root), t("customer_attributes"),
                              P.link_identities(t("customer_records")), t("web_events"), event_limit=50)

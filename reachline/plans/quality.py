@@ -20,46 +20,56 @@ CHECK_AS_OF = "2025-07-01 00:00:00"
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Orders without a customer or a processed time."""
     return Q.check_not_null(tables(spark, root)("shop_orders"), ["customer_id", "processed_at"],
                             keep=["order_id", "customer_id", "processed_at"])
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Record ids that occur more than once."""
     return Q.check_unique(tables(spark, root)("customer_records"), ["record_id"])
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids of lines with no order."""
     t = tables(spark, root)
     return Q.check_relationships(t("order_lines"), "order_id", t("shop_orders"), "order_id")
 
 
 def check_values(spark: SparkSession, root: str) -> DataFrame:
+    """Financial statuses outside the accepted list."""
     return Q.check_values(tables(spark, root)("shop_orders"), "financial_status", accepted=ACCEPTED_STATUSES)
 
 
 def check_range(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose quantity is outside 1 to 100."""
     return Q.check_range(tables(spark, root)("order_lines"), "quantity", 1, 100).select("line_id", "quantity")
 
 
 def check_expression(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose discounts and duties exceed the gross amount."""
     e = F.col("total_discounts_usd") + F.coalesce(F.col("duties_usd"), F.lit(0)) <= F.col("gross_sales_usd")
     return Q.check_expression(tables(spark, root)("order_lines"), e).select(
         "line_id", "gross_sales_usd", "total_discounts_usd", "duties_usd")
 
 
 def check_not_blank(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose email is blank."""
     return Q.check_not_blank(tables(spark, root)("customer_records"), "email").select("record_id", "email")
 
 
 def check_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Record sources with less than 90% of emails filled."""
     return Q.check_completeness(tables(spark, root)("customer_records"), "email", 0.9, 1.0, ["source"])
 
 
 def check_not_constant(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs whose runs all have one status."""
     return Q.check_not_constant(tables(spark, root)("job_runs"), "status", ["job_kind", "job_id"])
 
 
 def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose uncancelled order count differs from the line fact's order count."""
     layer = gold(spark, root)
     a = layer.t("shop_orders").where(F.col("cancelled_at").isNull())
     b = layer.olf().select("order_id", "order_processed_date").distinct()
@@ -67,29 +77,34 @@ def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids with different row counts in attributes and consents."""
     t = tables(spark, root)
     return Q.check_cardinality(t("customer_attributes"), "customer_id", t("consent_changes"), "customer_id")
 
 
 def check_table_equality(spark: SparkSession, root: str) -> DataFrame:
+    """(order, customer) pairs in only one of the orders and the line fact."""
     layer = gold(spark, root)
     out = Q.check_table_equality(layer.t("shop_orders"), layer.olf(), ["order_id", "customer_id"])
     return out.select("side", "order_id", "customer_id")
 
 
 def check_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Store order days that do not follow the previous day."""
     o = tables(spark, root)("shop_orders").where(F.col("store_id").isNotNull() & F.col("processed_at").isNotNull())
     days = o.select("store_id", utc_date("processed_at").alias("day")).distinct()
     return Q.check_sequence(days, "day", 1, "day", ["store_id"], previous_col="previous_day")
 
 
 def check_exclusive_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Address history versions with NULL, inverted, empty or overlapping ranges."""
     h = P.scd2_history(tables(spark, root)("customer_records"))
     return Q.check_exclusive_ranges(h, "effective_from", "effective_to", ["customer_id"]).select(
         "customer_id", "effective_from", "effective_to", "reason")
 
 
 def check_recency(spark: SparkSession, root: str) -> DataFrame:
+    """Record sources without an update in 30 days."""
     return Q.check_recency(tables(spark, root)("customer_records"), "updated_at", CHECK_AS_OF, 30, ["source"])
 
 
@@ -142,6 +157,7 @@ def run_checks(spark: SparkSession, checks: dict[str, DataFrame], out_dir: str,
 
 
 def data_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """All declared data tests with failures per test."""
     checks = {name: fn(spark, root) for name, fn in DECLARED_CHECKS.items()}
     return run_checks(spark, checks, new_work_dir(spark, "data_quality"))
 
@@ -183,10 +199,12 @@ def table_freshness_of(frames: dict[str, DataFrame], as_of, tz: str = "America/L
 
 
 def freshness_totals(report: DataFrame) -> DataFrame:
+    """Tables per freshness status."""
     return report.groupBy("status").agg(F.count(F.lit(1)).alias("tables"))
 
 
 def table_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Newest timestamp and freshness status per table, with totals written."""
     t = tables(spark, root)
     out = table_freshness_of({n: t(n) for n in HEALTH_TABLES}, HEALTH_AS_OF)
     work = new_work_dir(spark, "freshness")
@@ -197,6 +215,7 @@ def table_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Freshness and row counts per table, with totals written."""
     t = tables(spark, root)
     out = table_freshness_of({n: t(n) for n in HEALTH_TABLES}, HEALTH_AS_OF, with_rows=True)
     work = new_work_dir(spark, "model_health")
@@ -244,6 +263,7 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts and apparent column types of the record and ticket files."""
     t = tables(spark, root)
     return profile_table("customer_records", t("customer_records")).unionByName(
         profile_table("support_tickets", t("support_tickets")))
@@ -298,6 +318,7 @@ def schema_drift_of(df: DataFrame, previous: StructType) -> DataFrame:
 
 
 def schema_drift_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Columns added, removed or retyped since the stored record schema."""
     df = tables(spark, root)("customer_records")
     previous = StructType.fromDDL(PREVIOUS_RECORD_SCHEMA)
     out = schema_drift_of(df, previous)
@@ -344,5 +365,6 @@ def discover_relationships_of(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def discover_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Likely parent tables of id columns, scored by key coverage."""
     t = tables(spark, root)
     return discover_relationships_of({n: t(n) for n in RELATIONSHIP_TABLES})

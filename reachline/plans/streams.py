@@ -12,6 +12,7 @@ from reachline.streaming import jobs as S
 
 
 def stream_incremental_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Deliver all source records as a stream; return the delivered rows."""
     t = tables(spark, root)
     work = new_work_dir(spark, "stream_sync")
     S.stream_incremental_sync(S.file_stream(spark, t.path("customer_records")), f"{work}/out", f"{work}/checkpoint")
@@ -19,6 +20,7 @@ def stream_incremental_sync(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_profile_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Keep profiles current from a record stream; return the final profiles."""
     t = tables(spark, root)
     work = new_work_dir(spark, "stream_profiles")
     S.stream_profile_updates(S.file_stream(spark, t.path("customer_records")), f"{work}/store",
@@ -27,6 +29,7 @@ def stream_profile_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visiting sessions per day from the event stream."""
     t = tables(spark, root)
     work = new_work_dir(spark, "stream_traffic")
     S.stream_daily_traffic(S.file_stream(spark, t.path("web_events")), f"{work}/store", f"{work}/checkpoint")
