@@ -10,6 +10,7 @@ from reachline.operators import metrics as M
 from reachline.operators import reshape as R
 from reachline.plans.gold import gold
 from reachline.session import new_work_dir
+from reachline.sources.files import scan_snapshot
 from reachline.sources.tables import tables
 from reachline.sources.warehouse import load_tables, snapshot_tables
 
@@ -26,7 +27,10 @@ def qualifying_orders(spark: SparkSession, root: str) -> DataFrame:
 def campaign_kpi_report(spark: SparkSession, root: str) -> DataFrame:
     """Campaign KPIs for the window, written with the window they cover."""
     t = tables(spark, root)
-    kpis = M.campaign_kpis(t("shop_orders"), t("order_lines"), CAMPAIGN_START, CAMPAIGN_END)
+    orders = scan_snapshot(spark, t.path("shop_orders"), ts_cols=["created_at", "processed_at", "cancelled_at"],
+                           bool_cols=["test"])
+    lines = scan_snapshot(spark, t.path("order_lines"))
+    kpis = M.campaign_kpis(orders, lines, CAMPAIGN_START, CAMPAIGN_END)
     work = new_work_dir(spark, "campaign_kpis")
     kpis.withColumn("window_start", F.to_timestamp(F.lit(CAMPAIGN_START))) \
         .withColumn("window_end", F.to_timestamp(F.lit(CAMPAIGN_END))).write.parquet(work)

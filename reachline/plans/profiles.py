@@ -81,8 +81,19 @@ def normalize_contacts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd2_history(spark: SparkSession, root: str) -> DataFrame:
-    """Type 2 address history per customer."""
-    return P.scd2_history(tables(spark, root)("customer_records"))
+    """Type 2 address history per customer, stored as a table version that later snapshots merge into."""
+    history = P.scd2_history(tables(spark, root)("customer_records"))
+    path = write_version(history, f"{new_work_dir(spark, 'address_history')}/history")
+    return spark.read.parquet(path)
+
+
+def merge_address_snapshot(spark: SparkSession, history_base: str, snapshot: DataFrame, as_of) -> str:
+    """Merge one address snapshot (one row per customer) into the stored
+    history at ``history_base``: changed open versions close at ``as_of`` and
+    new ones open; absent customers stay open. Written as a new version."""
+    current = read_current(spark, history_base)
+    merged = P.scd2_merge(current, snapshot, as_of)
+    return write_version(merged, history_base)
 
 
 def scd2_current(spark: SparkSession, root: str) -> DataFrame:
@@ -253,8 +264,18 @@ def audience_memberships(spark: SparkSession, root: str) -> DataFrame:
     if not hits:
         return spark.createDataFrame([], "segment_id int, external_id string, computed_at timestamp")
     out = view.select("external_id", F.explode(F.array_compact(F.array(*hits))).alias("segment_id"))
-    return out.select(F.col("segment_id").cast("int"), "external_id",
-                      F.to_timestamp(F.lit(AS_OF)).alias("computed_at"))
+    members = out.select(F.col("segment_id").cast("int"), "external_id",
+                         F.to_timestamp(F.lit(AS_OF)).alias("computed_at"))
+    # Store the memberships, then refresh each evaluated audience's member count.
+    work = new_work_dir(spark, "memberships")
+    members.write.parquet(f"{work}/members")
+    stored = spark.read.parquet(f"{work}/members")
+    evaluated = spark.createDataFrame([(int(r["segment_id"]),) for r in defs], "segment_id int")
+    counts = stored.groupBy("segment_id").agg(F.count(F.lit(1)).alias("estimated_count"))
+    evaluated.join(counts, "segment_id", "left").select(
+        "segment_id", F.coalesce("estimated_count", F.lit(0)).cast("bigint").alias("estimated_count"),
+        F.to_timestamp(F.lit(AS_OF)).alias("refreshed_at")).write.parquet(f"{work}/counts")
+    return stored
 
 
 def pseudonymize(spark: SparkSession, root: str) -> DataFrame:
@@ -273,9 +294,20 @@ def customer_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_order_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Lifetime value and order count per known customer."""
+    """Lifetime value and order count per known customer, also stored as number attributes."""
     known = C.known_customer_ids(profiles(spark, root))
-    return C.customer_order_totals(known, tables(spark, root)("shop_orders"))
+    totals = C.customer_order_totals(known, tables(spark, root)("shop_orders"))
+    work = new_work_dir(spark, "order_totals")
+    totals.write.parquet(f"{work}/totals")
+    stored = spark.read.parquet(f"{work}/totals")
+    stored.select("customer_id", F.explode(F.array(
+        F.struct(F.lit("lifetime_value").alias("attribute_name"),
+                 F.format_string("%.2f", "lifetime_value").alias("attribute_value")),
+        F.struct(F.lit("order_count").alias("attribute_name"),
+                 F.col("order_count").cast("string").alias("attribute_value")))).alias("a")) \
+        .select("customer_id", "a.*", F.lit("number").alias("attribute_type")) \
+        .write.parquet(f"{work}/attributes")
+    return stored
 
 
 def support_summary(spark: SparkSession, root: str) -> DataFrame:

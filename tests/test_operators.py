@@ -272,3 +272,19 @@ def test_history_spreads_a_hot_key_and_matches_brute_force(spark):
     got = sorted((r.customer_id, r.version, r.address, r.city, r.state, r.country, r.effective_from,
                   r.effective_to, r.is_current) for r in got)
     assert sorted(got, key=repr) == _history_by_hand(rows)
+
+
+def test_snapshot_merge_into_stored_history(spark, tmp_path):
+    from reachline.plans.profiles import merge_address_snapshot
+    from reachline.sources.versions import read_current, write_version
+    t = dt.datetime
+    base = f"{tmp_path}/history"
+    hist = spark.createDataFrame([("a", 1, "1 Main", "X", None, "US", t(2024, 1, 1), t(9999, 12, 31), True)],
+                                 "customer_id string, version int, address string, city string, state string, "
+                                 "country string, effective_from timestamp, effective_to timestamp, is_current boolean")
+    write_version(hist, base)
+    snap = spark.createDataFrame([("a", "2 Oak", "X", None, "US")],
+                                 "customer_id string, address string, city string, state string, country string")
+    merge_address_snapshot(spark, base, snap, "2025-01-01 00:00:00")
+    rows = sorted((r.version, r.address, r.is_current) for r in read_current(spark, base).collect())
+    assert rows == [(1, "1 Main", False), (2, "2 Oak", True)]
