@@ -288,3 +288,32 @@ def test_snapshot_merge_into_stored_history(spark, tmp_path):
     merge_address_snapshot(spark, base, snap, "2025-01-01 00:00:00")
     rows = sorted((r.version, r.address, r.is_current) for r in read_current(spark, base).collect())
     assert rows == [(1, "1 Main", False), (2, "2 Oak", True)]
+
+
+def test_range_check_gap_rules(spark):
+    t = dt.datetime
+    # Made-up ranges per key: a gap for key a, touching ranges for b, an overlap for c.
+    df = spark.createDataFrame([
+        ("a", t(2024, 1, 1), t(2024, 2, 1)), ("a", t(2024, 3, 1), t(2024, 4, 1)),
+        ("b", t(2024, 1, 1), t(2024, 2, 1)), ("b", t(2024, 2, 1), t(2024, 3, 1)),
+        ("c", t(2024, 1, 1), t(2024, 3, 1)), ("c", t(2024, 2, 1), t(2024, 4, 1)),
+        ("d", None, t(2024, 1, 1)), ("d", t(2024, 5, 1), t(2024, 4, 1)),
+    ], "k string, lo timestamp, hi timestamp")
+    reasons = lambda gaps: sorted((r.k, r.reason) for r in
+                                  Q.check_exclusive_ranges(df, "lo", "hi", ["k"], gaps=gaps).collect())
+    assert reasons("allowed") == [("c", "overlap"), ("d", "inverted"), ("d", "null")]
+    assert reasons("not_allowed") == [("a", "gap"), ("c", "overlap"), ("d", "inverted"), ("d", "null")]
+    assert reasons("required") == [("b", "no_gap"), ("c", "overlap"), ("d", "inverted"), ("d", "null")]
+
+
+def test_row_count_modes_and_rejected_values(spark):
+    a = spark.createDataFrame([("x",), ("x",), ("y",)], "g string")
+    b = spark.createDataFrame([("x",), ("z",)], "g string")
+    equal = sorted(tuple(r) for r in Q.check_row_counts(a, b, F.col("g"), F.col("g"), group_name="g").collect())
+    assert equal == [("x", 2, 1), ("y", 1, 0), ("z", 0, 1)]
+    fewer = sorted(tuple(r) for r in Q.check_row_counts(a, b, F.col("g"), F.col("g"), mode="fewer",
+                                                          group_name="g").collect())
+    assert fewer == [("x", 2, 1), ("y", 1, 0)]
+    assert [r.value for r in Q.check_values(a, "g", rejected=["y"]).collect()] == ["y"]
+    assert Q.check_recency(spark.createDataFrame([(dt.datetime(2025, 1, 1),)], "t timestamp"), "t",
+                           "2025-07-01 00:00:00", 30).count() == 1
