@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reachline.operators import gold as G
@@ -62,6 +64,19 @@ def gold(spark: SparkSession, root: str, as_of: str = AS_OF) -> GoldLayer:
     return GoldLayer(tables(spark, root), as_of)
 
 
+def write_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` as Parquet at ``path``, bucketed and sorted on ``key``, and
+    return it read through the session catalog so the bucketing is known."""
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "in-memory":
+        # Only the session's own in-memory catalog is used; with an external
+        # metastore the table is written as plain Parquet instead.
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
 def build_customer_gold(layer: GoldLayer, out_dir: str) -> dict[str, str]:
     """Write the gold tables once: order_line_fact, rfm, contact preferences,
     geo segments, promotions, the wide table and the stored marketing rollup.
@@ -76,16 +91,22 @@ def build_customer_gold(layer: GoldLayer, out_dir: str) -> dict[str, str]:
     layer.olf().write.mode("overwrite").parquet(olf_path)
     # Later satellites read the written fact instead of re-joining lines and orders.
     layer._olf = spark.read.parquet(olf_path)
-    layer.rfm().write.mode("overwrite").parquet(paths["rfm_fact"])
-    layer.preferences().write.mode("overwrite").parquet(paths["contact_preferences"])
-    layer.geo().write.mode("overwrite").parquet(paths["geo_segment"])
+    # Per-customer satellites are stored bucketed on customer_id with as many
+    # buckets as shuffle partitions: the wide-table join then reads them
+    # co-partitioned with the aggregated hub instead of shuffling each again.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tag = uuid.uuid4().hex[:8]
+    satellites = {}
+    for name, frame in (("rfm_fact", layer.rfm()), ("contact_preferences", layer.preferences()),
+                        ("geo_segment", layer.geo())):
+        satellites[name] = write_bucketed(frame, paths[name], f"gold_{name}_{tag}", "customer_id", buckets)
     layer.promo().write.mode("overwrite").parquet(paths["promo_participation"])
     wide = G.unified_attributes(
         G.customer_hub(layer.t("customer_records")),
         loyalty=G.loyalty_tiers(layer.t("customer_attributes")),
-        preferences=spark.read.parquet(paths["contact_preferences"]),
-        geo=spark.read.parquet(paths["geo_segment"]),
-        rfm=spark.read.parquet(paths["rfm_fact"]),
+        preferences=satellites["contact_preferences"],
+        geo=satellites["geo_segment"],
+        rfm=satellites["rfm_fact"],
     )
     # Each file is stored sorted by 52-week revenue (no extra shuffle), so
     # value filters (top-n, VIP and lapsed lists) skip Parquet row groups by
