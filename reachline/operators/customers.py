@@ -188,7 +188,13 @@ def customer_detail(profiles: DataFrame, attributes: DataFrame, identities: Data
     ids = identities.groupBy("external_id").agg(F.array_sort(F.collect_list(F.struct(
         "source", "identity_value", "is_primary"))).alias("identities"))
     w = Window.partitionBy("customer_id").orderBy(F.col("occurred_at").desc(), F.col("event_id").desc())
-    ev = events.where(F.col("customer_id").isNotNull()).dropDuplicates(["event_id"]) \
+    known_events = events.where(F.col("customer_id").isNotNull())
+    if "received_at" in events.columns:
+        from reachline.operators.web import first_received
+        known_events = first_received(known_events)
+    else:
+        known_events = known_events.dropDuplicates(["event_id"])
+    ev = known_events \
         .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= event_limit) \
         .groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct(
             F.col("_n").alias("position"), "event_id", "event_type", "page_url",
