@@ -39,7 +39,7 @@ SELECT record_id, CASE WHEN has_phone OR has_email THEN 'ok' ELSE 'rejected_no_c
                CASE WHEN digits IS NULL THEN NULL WHEN length(digits) = 10 THEN '+1' || digits ELSE '+' || digits END
              ELSE phone END,
     'email', email, 'externalId', external_id, 'firstName', first_name, 'lastName', last_name,
-    'customAttributes', json_object('home_city', city, 'ltv', lifetime_value)) END AS payload
+    'customAttributes', json_object('home_city', city, 'ltv', lifetime_value))::VARCHAR END AS payload
 FROM p
 """
 

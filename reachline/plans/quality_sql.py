@@ -78,9 +78,9 @@ FROM web_events GROUP BY source
 
 PIVOT_TABLE_SQL = """
 SELECT source_name_adj,
-  sum(CASE WHEN financial_status = 'paid' THEN 1 ELSE 0 END) AS paid,
-  sum(CASE WHEN financial_status = 'pending' THEN 1 ELSE 0 END) AS pending,
-  sum(CASE WHEN financial_status = 'refunded' THEN 1 ELSE 0 END) AS refunded
+  CAST(sum(CASE WHEN financial_status = 'paid' THEN 1 ELSE 0 END) AS BIGINT) AS paid,
+  CAST(sum(CASE WHEN financial_status = 'pending' THEN 1 ELSE 0 END) AS BIGINT) AS pending,
+  CAST(sum(CASE WHEN financial_status = 'refunded' THEN 1 ELSE 0 END) AS BIGINT) AS refunded
 FROM shop_orders GROUP BY source_name_adj
 """
 
@@ -116,14 +116,16 @@ SELECT job_kind, job_id, run_id, status, started_at, completed_at, runs FROM (
 SYNC_JOB_SUMMARY_SQL = """
 SELECT job_id, arg_max(run_id, (started_at, run_id)) AS latest_run_id,
   arg_max(status, (started_at, run_id)) AS latest_status, max(started_at) AS latest_started_at,
-  COALESCE(sum(rows_synced) FILTER (WHERE status = 'completed'), 0) AS rows_synced, count(*) AS runs
+  CAST(COALESCE(sum(rows_synced) FILTER (WHERE status = 'completed'), 0) AS BIGINT) AS rows_synced,
+  count(*) AS runs
 FROM job_runs WHERE job_kind = 'sync' GROUP BY job_id
 """
 
 ACTIVATION_PERFORMANCE_SQL = """
 SELECT job_id, count(*) AS total_runs, count(*) FILTER (WHERE status = 'completed') AS completed_runs,
-  count(*) FILTER (WHERE status = 'failed') AS failed_runs, COALESCE(sum(rows_read), 0) AS customers,
-  COALESCE(sum(rows_synced), 0) AS synced, COALESCE(sum(rows_failed), 0) AS failed_customers,
+  count(*) FILTER (WHERE status = 'failed') AS failed_runs, CAST(COALESCE(sum(rows_read), 0) AS BIGINT) AS customers,
+  CAST(COALESCE(sum(rows_synced), 0) AS BIGINT) AS synced,
+  CAST(COALESCE(sum(rows_failed), 0) AS BIGINT) AS failed_customers,
   max(started_at) AS last_started_at, max(completed_at) AS last_completed_at,
   arg_max(destination_type, (started_at, run_id)) AS destination_type
 FROM job_runs WHERE job_kind = 'activation' GROUP BY job_id

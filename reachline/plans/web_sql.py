@@ -105,7 +105,8 @@ SELECT
   (SELECT count(*) FROM f WHERE first >= TIMESTAMPTZ '2025-05-01 00:00:00+00'
      AND first < TIMESTAMPTZ '2025-05-08 00:00:00+00') AS new_customers,
   (SELECT count(*) FROM order_lines WHERE order_id IN (SELECT order_id FROM q)) AS lines,
-  (SELECT COALESCE(sum(quantity), 0) FROM order_lines WHERE order_id IN (SELECT order_id FROM q)) AS units,
+  (SELECT CAST(COALESCE(sum(quantity), 0) AS BIGINT) FROM order_lines WHERE order_id IN (SELECT order_id FROM q))
+    AS units,
   (SELECT count(*) FROM t WHERE tx.kind IN ('sale', 'capture') AND tx.status = 'success'
      AND NOT COALESCE(tx.test, false)) AS transactions
 """
@@ -168,7 +169,7 @@ mem AS (SELECT DISTINCT customer_id FROM segment_members
 SELECT CAST(3 AS BIGINT) AS seg_id, 'r-20250701' AS run_id, m.customer_id AS cust_id,
   CAST(m.customer_id AS VARCHAR) AS external_id, w.email,
   json_object('customer_id', m.customer_id, 'email', w.email, 'loyalty_tier', w.loyalty_tier,
-              'revenue_last_52_weeks', CAST(w.revenue_last_52_weeks AS DOUBLE)) AS payload,
+              'revenue_last_52_weeks', CAST(w.revenue_last_52_weeks AS DOUBLE))::VARCHAR AS payload,
   TIMESTAMPTZ '2025-07-01 00:00:00+00' AS updated_at
 FROM mem m LEFT JOIN wide w USING (customer_id)
 """
