@@ -57,3 +57,20 @@ def test_frequencies_do_not_number_rows_in_one_task(spark, sf001):
     assert _global_windows(_plan(audiences.audience_top_n(spark, sf001))) == 1
     assert _global_windows(_plan(commerce.value_frequencies(spark, sf001))) == 0
     assert _global_windows(_plan(web.event_timeline(spark, sf001))) == 0
+
+
+def test_campaign_window_reaches_the_scan(spark, sf001):
+    plan = _plan(commerce.qualifying_orders(spark, sf001))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(processed_at", plan)
+    assert re.search(r"PushedFilters: \[[^\]]*LessThan\(proces", plan)
+
+
+def test_traffic_window_reaches_the_scan(spark, sf001):
+    plan = _plan(web.daily_traffic(spark, sf001))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(occurred_at", plan)
+
+
+def test_audience_reads_only_its_satellites(spark, sf001):
+    # A loyalty-tier filter needs no orders, lines or consents.
+    plan = _plan(audiences.view_filter_values(spark, sf001))
+    assert "order_lines" not in plan and "consent_changes" not in plan and "shop_orders" not in plan
