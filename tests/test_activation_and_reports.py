@@ -137,3 +137,29 @@ def test_failed_sync_leaves_checkpoint(spark, sf001):
     assert ok.status == "completed" and read_text(spark, f"{store}/_CHECKPOINT") == ok.new_checkpoint_value
     run_sync(records, store, X.AcceptAllSender(), run_id="r3")
     assert spark.read.parquet(f"{store}/runs/r3/run").collect()[0].rows_read == 0
+
+
+def test_lead_search_counts_every_match(spark, sf001):
+    from compare import duck
+    rows = web.lead_search(spark, sf001).collect()
+    want = duck(sf001).sql("""
+        WITH l AS (SELECT * FROM web_events WHERE lower(trim(event_type)) = 'lead_submit'
+                   QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1),
+        f AS (SELECT event_id, source,
+                CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT' THEN props END AS p FROM l)
+        SELECT count(*) FROM f WHERE contains(lower(event_id), 'health')
+          OR contains(lower(COALESCE(json_extract_string(p, '$.email'), '')), 'health')
+          OR contains(lower(COALESCE(json_extract_string(p, '$.full_name'), '')), 'health')
+          OR contains(lower(COALESCE(json_extract_string(p, '$.company'), '')), 'health')
+          OR contains(lower(COALESCE(source, '')), 'health')""").fetchall()[0][0]
+    assert rows and all(r.total == want for r in rows) and len(rows) == min(50, want)
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_attribute_export_adds_sorted_attribute_columns(spark, sf001):
+    from reachline.plans import segments
+    out = segments.audience_attribute_export(spark, sf001)
+    core = ["external_id", "email", "phone", "first_name", "last_name"]
+    extra = out.columns[len(core):]
+    assert out.columns[:len(core)] == core and extra == sorted(extra) and "city" in extra
+    assert out.count() == segments.audience_csv_export(spark, sf001).count()
