@@ -273,3 +273,57 @@ def attribute_match(attributes: DataFrame, rules: list[dict], key: str = "custom
     per_key = attributes.where(F.col(name_col).isin(*names)).groupBy(key).agg(*flags)
     cond = fold_filters([F.col(f"r{i}") for i in range(len(rules))], [combine] * (len(rules) - 1))
     return per_key.where(strictly_true(cond)).select(key)
+
+
+# Profile fields read directly from the profile row; any other rule field is
+# looked up in the attribute rows.
+CORE_FIELDS = ("external_id", "email", "phone", "first_name", "last_name", "created_at", "last_seen_at")
+
+
+def audience_rules(profiles: DataFrame, attributes: DataFrame | None, rules: list[dict], logic: str = "AND",
+                   key: str = "external_id", core_fields=CORE_FIELDS, numeric_names=(), as_of=None) -> DataFrame:
+    """Profiles matching a flat rule list combined with one AND or OR.
+
+    Rules on core fields test the profile row; other rules test attribute
+    rows, where a customer passes when one row of that exact name passes (a
+    customer without such a row fails, whatever the operator). Attribute
+    rules are evaluated for all customers in one aggregation and joined once.
+    No rules select every profile."""
+    if not rules:
+        return profiles
+    logic = logic.upper()
+    preds, attr_rules = [], []
+    for r in rules:
+        if r["field"] in core_fields and r["field"] in profiles.columns:
+            preds.append(rule_predicate(F.col(r["field"]), r["operator"], r.get("value"), r.get("value2"),
+                                        numeric=r.get("numeric", False), as_of=as_of))
+        else:
+            attr_rules.append(r)
+    out = profiles
+    if attr_rules:
+        if attributes is None:
+            raise ValueError("attribute rules need attribute rows")
+        flags = []
+        for i, r in enumerate(attr_rules):
+            numeric = r.get("numeric", r["field"] in numeric_names)
+            p = rule_predicate(F.col("attribute_value"), r["operator"], r.get("value"), r.get("value2"),
+                               numeric=numeric, as_of=as_of)
+            flags.append(F.max(strictly_true((F.col("attribute_name") == r["field"]) & p)).alias(f"_a{i}"))
+        names = [r["field"] for r in attr_rules]
+        per_key = attributes.where(F.col("attribute_name").isin(*names)).groupBy(key).agg(*flags)
+        out = out.join(per_key, key, "left")
+        preds += [F.coalesce(F.col(f"_a{i}"), F.lit(False)) for i in range(len(attr_rules))]
+    cond = fold_filters(preds, [logic] * (len(preds) - 1))
+    return out.where(strictly_true(cond)).select(*profiles.columns)
+
+
+def evaluate_audiences(view: DataFrame, audiences: dict[int, Column], key: str, as_of,
+                       segment_col: str = "segment_id") -> DataFrame:
+    """Membership rows (segment, key, computed_at) of many audiences from one
+    scan of the view: each row carries the ids of the audiences it matches,
+    exploded into rows."""
+    hits = [F.when(strictly_true(p), F.lit(int(seg))) for seg, p in audiences.items()]
+    if not hits:
+        return view.sparkSession.createDataFrame([], f"{segment_col} int, {key} string, computed_at timestamp")
+    out = view.select(key, F.explode(F.array_compact(F.array(*hits))).alias(segment_col))
+    return out.select(F.col(segment_col).cast("int"), key, ts(as_of).alias("computed_at"))

@@ -211,14 +211,12 @@ def rule_empty(spark: SparkSession, root: str) -> DataFrame:
 
 def audience_rules(spark: SparkSession, root: str) -> DataFrame:
     """Profile rule on email AND attribute rules on lifetime value and country."""
-    p = profiles(spark, root)
-    attr_rules = [
+    rules = [
+        {"field": "email", "operator": "ends_with", "value": "@example.org"},
         {"field": "lifetime_value", "operator": "greater_than", "value": 100, "numeric": True},
         {"field": "country", "operator": "not_equals", "value": "US"},
     ]
-    passing = A.attribute_match(attributes(spark, root), attr_rules, key="external_id")
-    email_rule = A.rule_predicate(F.col("email"), "ends_with", "@example.org")
-    return p.where(A.strictly_true(email_rule)).join(passing, "external_id", "left_semi").select("external_id")
+    return A.audience_rules(profiles(spark, root), attributes(spark, root), rules, "AND").select("external_id")
 
 
 def audience_attribute_match(spark: SparkSession, root: str) -> DataFrame:
@@ -254,18 +252,13 @@ def audience_memberships(spark: SparkSession, root: str) -> DataFrame:
         .select("external_id", to_double_loose(F.col("attribute_value")).alias("ltv_value"))
     ltv = ltv.withColumn("ltv_value", F.when(~F.isnan("ltv_value"), F.col("ltv_value")))
     view = p.join(ltv, "external_id", "left")
-    hits = []
+    audiences = {}
     for row in defs:
         cfg = json.loads(row["filter_config"])
         logic = (cfg.get("logic") or "AND").upper()
         preds = [_legacy_rule(f) for f in cfg.get("filters", [])]
-        pred = A.fold_filters(preds, [logic] * max(len(preds) - 1, 0))
-        hits.append(F.when(A.strictly_true(pred), F.lit(int(row["segment_id"]))))
-    if not hits:
-        return spark.createDataFrame([], "segment_id int, external_id string, computed_at timestamp")
-    out = view.select("external_id", F.explode(F.array_compact(F.array(*hits))).alias("segment_id"))
-    members = out.select(F.col("segment_id").cast("int"), "external_id",
-                         F.to_timestamp(F.lit(AS_OF)).alias("computed_at"))
+        audiences[int(row["segment_id"])] = A.fold_filters(preds, [logic] * max(len(preds) - 1, 0))
+    members = A.evaluate_audiences(view, audiences, "external_id", AS_OF)
     # Store the memberships, then refresh each evaluated audience's member count.
     work = new_work_dir(spark, "memberships")
     members.write.parquet(f"{work}/members")

@@ -317,3 +317,28 @@ def test_row_count_modes_and_rejected_values(spark):
     assert [r.value for r in Q.check_values(a, "g", rejected=["y"]).collect()] == ["y"]
     assert Q.check_recency(spark.createDataFrame([(dt.datetime(2025, 1, 1),)], "t timestamp"), "t",
                            "2025-07-01 00:00:00", 30).count() == 1
+
+
+def test_rule_audience_with_or_and_missing_attributes(spark):
+    # Made-up profiles and attribute rows.
+    prof = spark.createDataFrame([("1", "a@x.org"), ("2", "b@y.com"), ("3", "c@x.org")],
+                                 "external_id string, email string")
+    attrs = spark.createDataFrame([("2", "tier", "gold"), ("3", "tier", "silver")],
+                                  "external_id string, attribute_name string, attribute_value string")
+    rules = [{"field": "email", "operator": "ends_with", "value": "@x.org"},
+             {"field": "tier", "operator": "equals", "value": "gold"}]
+    ids = lambda logic: sorted(r.external_id for r in A.audience_rules(prof, attrs, rules, logic).collect())
+    assert ids("AND") == [] and ids("OR") == ["1", "2", "3"]
+    not_gold = [{"field": "tier", "operator": "not_equals", "value": "gold"}]
+    assert sorted(r.external_id for r in A.audience_rules(prof, attrs, not_gold).collect()) == ["3"]
+    assert A.audience_rules(prof, attrs, []).count() == 3
+
+
+def test_url_parameters(spark):
+    from reachline.operators.web import url_parts
+    df = spark.createDataFrame([("https://www.shop.example/a/b?utm_source=mail&utm_medium=",),
+                                ("shop.example?utm_medium=cpc",), ("http://m.shop.example/",)], "u string")
+    host, path, params = url_parts(F.col("u"), ["utm_source", "utm_medium"])
+    rows = [tuple(r) for r in df.select(host, path, params["utm_source"], params["utm_medium"]).collect()]
+    assert rows == [("www.shop.example", "a/b", "mail", None), ("shop.example", "", None, "cpc"),
+                    ("m.shop.example", "", None, None)]
