@@ -151,6 +151,14 @@ def calendar_spine(spark, start, end, datepart: str = "day", name: str = "day")
     raise ValueError(f"unsupported datepart {datepart!r}")
 
 
+def calendar_per_key(keys: DataFrame, start, end, name: str = "day") -> DataFrame:
+    """One row per key and day in [start, end): each key row generates its own
+    days (no join), so a fact table's gaps can be filled per key."""
+    s, e = day(start), day(end)
+    return keys.select(*keys.columns, F.explode(F.sequence(s, F.date_sub(e, 1))).alias(name)) \
+        .where(F.col(name) < e)
+
+
 def fill_calendar(spine: DataFrame, facts: DataFrame, on: str, fill: dict) -> DataFrame:
     """Left-join daily facts onto a calendar and fill missing measures."""
     out = spine.join(facts, on, "left")

@@ -12,13 +12,13 @@ def members(memberships: DataFrame) -> DataFrame:
     return memberships.select("segment_id", "customer_id").distinct()
 
 
-def audience_overlap(memberships: DataFrame) -> DataFrame:
+def audience_overlap(memberships: DataFrame, seg_ids: list[int] | None = None) -> DataFrame:
     """Pairwise intersection, shares and Jaccard index of audiences.
 
     Customers are first collapsed to their (sorted) set of audiences and
     counted per distinct set; pairs are then formed within each distinct set
     and weighted by its count, so no pair is ever emitted per customer."""
-    m = members(memberships)
+    m = members(memberships if seg_ids is None else memberships.where(F.col("segment_id").isin(*seg_ids)))
     sizes = m.groupBy("segment_id").agg(F.count(F.lit(1)).alias("size"))
     sets = m.groupBy("customer_id").agg(F.sort_array(F.collect_set("segment_id")).alias("segs")) \
         .where(F.size("segs") >= 2).groupBy("segs").agg(F.count(F.lit(1)).alias("n"))

@@ -342,3 +342,16 @@ def test_url_parameters(spark):
     rows = [tuple(r) for r in df.select(host, path, params["utm_source"], params["utm_medium"]).collect()]
     assert rows == [("www.shop.example", "a/b", "mail", None), ("shop.example", "", None, "cpc"),
                     ("m.shop.example", "", None, None)]
+
+
+def test_calendar_per_key_and_overlap_subset(spark):
+    keys = spark.createDataFrame([("s1",), ("s2",)], "store string")
+    days = R.calendar_per_key(keys, "2025-06-01", "2025-06-04").collect()
+    assert sorted((r.store, r.day.day) for r in days) == [("s1", 1), ("s1", 2), ("s1", 3), ("s2", 1), ("s2", 2),
+                                                          ("s2", 3)]
+    from reachline.operators.segments import audience_overlap
+    m = spark.createDataFrame([(1, 10), (2, 10), (3, 10), (1, 11), (2, 11)], "segment_id int, customer_id bigint")
+    pairs = {(r.seg_a, r.seg_b): r.intersection for r in audience_overlap(m, [1, 2]).collect()}
+    assert pairs == {(1, 2): 2}
+    full = {(r.seg_a, r.seg_b): (r.intersection, round(r.jaccard, 3)) for r in audience_overlap(m).collect()}
+    assert full == {(1, 2): (2, 1.0), (1, 3): (1, 0.5), (2, 3): (1, 0.5)}
