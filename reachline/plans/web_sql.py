@@ -337,3 +337,21 @@ DATA_QUALITY_CHECKS_SQL = f"""
 SELECT check_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM ({_declared_check_counts()})
 """
+
+LEAD_SEARCH_SQL = """
+WITH l AS (SELECT * FROM web_events WHERE lower(trim(event_type)) = 'lead_submit'
+           QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1),
+f AS (SELECT event_id AS id,
+        CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT' THEN json_extract_string(props, '$.email') END AS email,
+        CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT' THEN json_extract_string(props, '$.full_name') END
+          AS full_name,
+        CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT' THEN json_extract_string(props, '$.company') END
+          AS company,
+        source, occurred_at AS created_at FROM l),
+m AS (SELECT * FROM f WHERE COALESCE(contains(lower(id), 'health'), false)
+        OR COALESCE(contains(lower(email), 'health'), false) OR COALESCE(contains(lower(full_name), 'health'), false)
+        OR COALESCE(contains(lower(company), 'health'), false) OR COALESCE(contains(lower(source), 'health'), false)),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY created_at DESC, id) AS INTEGER) AS position,
+             count(*) OVER () AS total FROM m)
+SELECT id, email, full_name, company, source, created_at, position, total FROM r WHERE position <= 50
+"""

@@ -71,6 +71,7 @@ CASES = {
     "customer_file_import": (profiles.customer_file_import, profiles_sql.CUSTOMER_FILE_IMPORT_SQL),
     "unify_events": (profiles.unify_events, profiles_sql.UNIFY_EVENTS_SQL),
     "audience_memberships": (profiles.audience_memberships, profiles_sql.AUDIENCE_MEMBERSHIPS_SQL),
+    "lead_search": (web.lead_search, web_sql.LEAD_SEARCH_SQL),
 }
 
 
