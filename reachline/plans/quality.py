@@ -231,7 +231,9 @@ def model_health_report(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 BOOL_WORDS = ("true", "false", "1", "0", "yes", "no")
-NUMBER_SHAPE = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+# Plain decimal numbers (no exponent), as a column's apparent type and as
+# the text a double column accepts.
+NUMBER_SHAPE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
 
 

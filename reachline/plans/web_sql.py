@@ -306,7 +306,7 @@ SELECT * FROM (VALUES
 UNION ALL
 SELECT 'lifetime_value', 'type_changed', 'double', 'string',
   count(*) FILTER (WHERE lifetime_value IS NOT NULL AND NOT (
-    regexp_matches(trim(lifetime_value), '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?$')
+    regexp_matches(trim(lifetime_value), '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)$')
     OR lower(trim(lifetime_value)) = 'nan'))
 FROM customer_records
 UNION ALL
