@@ -4,8 +4,8 @@ import pytest
 
 from compare import assert_same
 from reachline.plans import (
-    activation, activation_sql, commerce, jobs, marts, marts_sql, profiles, profiles_sql, quality, segments, web,
-    web_sql,
+    activation, activation_sql, commerce, jobs, marts, marts_sql, profiles, profiles_sql, quality, segments,
+    segments_sql, web, web_sql,
 )
 
 CASES = {
@@ -72,6 +72,7 @@ CASES = {
     "unify_events": (profiles.unify_events, profiles_sql.UNIFY_EVENTS_SQL),
     "audience_memberships": (profiles.audience_memberships, profiles_sql.AUDIENCE_MEMBERSHIPS_SQL),
     "lead_search": (web.lead_search, web_sql.LEAD_SEARCH_SQL),
+    "audience_attribute_export": (segments.audience_attribute_export, segments_sql.AUDIENCE_ATTRIBUTE_EXPORT_SQL),
 }
 
 
