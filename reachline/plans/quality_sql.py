@@ -154,3 +154,39 @@ SELECT seg_a, seg_b, sa.size AS size_a, sb.size AS size_b, intersection,
   intersection / (sa.size + sb.size - intersection) AS jaccard
 FROM p JOIN s sa ON sa.segment_id = seg_a JOIN s sb ON sb.segment_id = seg_b
 """
+
+# Columns of the two profiled tables, with how each is turned into text
+# (timestamps as 'yyyy-MM-dd HH:mm:ss[.ffffff]' in UTC, doubles as shortest text).
+_PROFILED = {
+    "customer_records": ["record_id", "customer_id", "first_name", "last_name", "email", "phone", "gender", "dob",
+                         "signup_date", "address", "city", "state", "country", "latitude", "longitude",
+                         "is_subscribed", "lifetime_value", "source", "updated_at"],
+    "support_tickets": ["ticket_id", "customer_id", "issue_type", "sentiment", "ticket_created",
+                        "resolution_time_hours", "support_agent", "notes"],
+}
+
+
+def _text(col: str) -> str:
+    if col == "updated_at":
+        return (f"regexp_replace(strftime({col} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f'), '\\\\.?0+$', '')")
+    return f"trim(CAST({col} AS VARCHAR))"
+
+
+def _profile_table_sql(table: str, columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        t = _text(c)
+        ne = f"({t} IS NOT NULL AND {t} <> '')"
+        parts.append(f"""SELECT '{table}' AS table_name, '{c}' AS "column", count(*) AS rows,
+  count(*) FILTER (WHERE {ne}) AS non_empty,
+  CASE WHEN count(*) FILTER (WHERE {ne}) = 0 THEN 'string'
+       WHEN bool_and(lower({t}) IN ('true', 'false', '1', '0', 'yes', 'no')) FILTER (WHERE {ne}) THEN 'boolean'
+       WHEN bool_and(regexp_matches({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}([ T]\\d{{1,2}}:\\d{{2}}(:\\d{{2}}(\\.\\d+)?)?)?$')
+                     AND TRY_CAST(left({t}, 10) AS DATE) IS NOT NULL) FILTER (WHERE {ne}) THEN 'date'
+       WHEN bool_and(regexp_matches({t}, '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)$')) FILTER (WHERE {ne}) THEN 'number'
+       ELSE 'string' END AS apparent_type
+FROM {table}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_TABLES_SQL = "\nUNION ALL\n".join(_profile_table_sql(t, cols) for t, cols in _PROFILED.items())

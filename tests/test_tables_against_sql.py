@@ -39,6 +39,7 @@ CASES = {
     "activation_performance": (marts.activation_performance, quality_sql.ACTIVATION_PERFORMANCE_SQL),
     "audience_membership_delta": (segments.audience_membership_delta, quality_sql.AUDIENCE_MEMBERSHIP_DELTA_SQL),
     "audience_overlap": (segments.audience_overlap, quality_sql.AUDIENCE_OVERLAP_SQL),
+    "profile_tables": (quality.profile_tables, quality_sql.PROFILE_TABLES_SQL),
 }
 
 
