@@ -53,10 +53,6 @@ def earliest(value: Column, *order: Column) -> Column:
     return F.min_by(value, key)
 
 
-def select_cols(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*columns)
-
-
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """1-based place of every row in a total order, computed without moving
     all rows to one task.

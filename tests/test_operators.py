@@ -355,3 +355,42 @@ def test_calendar_per_key_and_overlap_subset(spark):
     assert pairs == {(1, 2): 2}
     full = {(r.seg_a, r.seg_b): (r.intersection, round(r.jaccard, 3)) for r in audience_overlap(m).collect()}
     assert full == {(1, 2): (2, 1.0), (1, 3): (1, 0.5), (2, 3): (1, 0.5)}
+
+
+def test_published_runs_staging_and_sync_key(spark, tmp_path):
+    from reachline.operators.marts import stage_tables
+    from reachline.operators.segments import read_published_run
+    from reachline.sources.files import export_leads_csv
+    t = dt.datetime
+    members = spark.createDataFrame([(3, "r1", 1), (3, "r1", 2), (3, "r2", 2), (4, "r9", 5)],
+                                    "seg_id int, run_id string, cust_id bigint")
+    pointers = spark.createDataFrame([(3, "r1", t(2025, 6, 1)), (3, "r2", t(2025, 6, 20)), (4, "r9", t(2025, 6, 2))],
+                                     "seg_id int, run_id string, refreshed_at timestamp")
+    ids = lambda df: sorted((r.seg_id, r.cust_id) for r in df.collect())
+    assert ids(read_published_run(members, pointers, [3], as_of="2025-06-10 00:00:00")) == [(3, 1), (3, 2)]
+    assert ids(read_published_run(members, pointers, [3], run_id="r2")) == [(3, 2)]
+    assert ids(read_published_run(members, pointers.where("run_id <> 'r1'"), [3, 4])) == [(3, 2), (4, 5)]
+    staged = stage_tables({
+        "customer_attributes": spark.createDataFrame(
+            [(1, 7, " Loyalty_Tier ", " gold ", None, None, None, None)],
+            "id bigint, customer_id bigint, attribute_name string, attribute_value string, attribute_type string, "
+            "source_connection_id int, source_field string, updated_at timestamp"),
+        "customer_events": spark.createDataFrame([("PAGE_View", None)], "event_type string, event_category string"),
+        "segments": spark.createDataFrame([(1, "a")], "id int, name string"),
+    }, renames={"segments": {"id": "segment_id"}})
+    a = staged["customer_attributes"].collect()[0]
+    assert (a.attribute_name, a.attribute_value, a.attribute_type) == ("loyalty_tier", "gold", "string")
+    assert tuple(staged["customer_events"].collect()[0]) == ("page_view", "system")
+    assert staged["segments"].columns == ["segment_id", "name"]
+    assert X.sync_key([X.FieldMapping("id", "external_id"), X.FieldMapping("mail", "email", is_key=True)]) == "email"
+    assert X.sync_key([X.FieldMapping("id", "external_id")]) == "external_id"
+    # Made-up lead rows, one with a quote in the company name.
+    leads = spark.createDataFrame([("e1", "a@x.test", "Ann", 'Acme "Co"', None, "web", t(2025, 6, 1)),
+                                   ("e2", None, None, None, None, None, t(2025, 6, 2))],
+                                  "id string, email string, full_name string, company string, use_case string, "
+                                  "source string, created_at timestamp")
+    out = export_leads_csv(leads, str(tmp_path / "leads"))
+    text = "".join(p.read_text() for p in (tmp_path / "leads").glob("*.csv"))
+    lines = text.strip().splitlines()
+    assert lines[0] == '"id","email","full_name","company","use_case","source","created_at"'
+    assert lines[1].startswith('"e2",') and '"Acme ""Co"""' in lines[2] and out.endswith("leads")
