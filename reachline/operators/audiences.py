@@ -202,14 +202,22 @@ def _number(c: Column) -> Column:
 
 
 def rule_predicate(col: Column, op: str, value=None, value2=None, *, numeric: bool = False,
-                   as_of=None, bounded: bool = False) -> Column:
+                   as_of=None, bounded: bool = False, date: bool = False) -> Column:
     """Predicate for one flat rule on a column.
 
     Text operators ignore case and keep ``%``/``_`` as LIKE wildcards;
-    equality is case-sensitive text unless ``numeric``. NULL matches nothing
-    except ``is_empty``/``not_*`` as documented per operator."""
+    equality is case-sensitive text unless ``numeric``. With ``date``,
+    equality means "on that day" and ``between`` is an inclusive range of
+    days. NULL matches nothing except ``is_empty``/``not_*`` as documented
+    per operator."""
     if op not in RULE_OPERATORS:
         raise ValueError(f"unknown rule operator {op!r}")
+    if date and op in ("equals", "not_equals", "between"):
+        d = col.cast("date")
+        if op == "between":
+            return d.between(F.to_date(F.lit(str(value)[:10])), F.to_date(F.lit(str(value2)[:10])))
+        hit = d == F.to_date(F.lit(str(value)[:10]))
+        return hit if op == "equals" else ~hit
     text = col.cast("string")
     if op in ("equals", "not_equals"):
         if numeric:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import Row, functions as F
 
 from reachline.functions import parse_date_any, phone_delivery, title_case
@@ -394,3 +396,16 @@ def test_published_runs_staging_and_sync_key(spark, tmp_path):
     lines = text.strip().splitlines()
     assert lines[0] == '"id","email","full_name","company","use_case","source","created_at"'
     assert lines[1].startswith('"e2",') and '"Acme ""Co"""' in lines[2] and out.endswith("leads")
+
+
+def test_date_rules_compare_days(spark):
+    t = dt.datetime
+    df = spark.createDataFrame([(1, t(2024, 3, 1, 23, 59)), (2, t(2024, 3, 2, 0, 0)), (3, None)], "k int, ts timestamp")
+    ids = lambda p: sorted(r.k for r in df.where(A.strictly_true(p)).collect())
+    assert ids(A.rule_predicate(F.col("ts"), "equals", "2024-03-01", date=True)) == [1]
+    assert ids(A.rule_predicate(F.col("ts"), "between", "2024-03-01", "2024-03-02", date=True)) == [1, 2]
+    assert ids(A.rule_predicate(F.col("ts"), "last_n_days", 1, as_of="2024-03-02 12:00:00", bounded=True)) == [1, 2]
+    assert ids(A.rule_predicate(F.col("ts"), "next_n_days", 1, as_of="2024-03-01 12:00:00", bounded=True)) == [1, 2]
+    assert ids(A.rule_predicate(F.col("ts"), "before", "2024-03-02 00:00:00")) == [1]
+    with pytest.raises(ValueError):
+        A.rule_predicate(F.col("ts"), "is_on_fire")
