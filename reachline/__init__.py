@@ -10,7 +10,8 @@ Layout:
 * ``sources``    reading and writing tables (Parquet, CSV, JDBC), incremental scans
 * ``functions``  Column expressions for cleaning, parsing and shaping values
 * ``operators``  DataFrame -> DataFrame building blocks (gold layer, audiences,
-                 metrics, profiles, activation, quality checks, reshaping)
+                 metrics, profiles, activation, quality checks, reshaping, and
+                 balanced per-key ordering for skewed keys)
 * ``plans``      named end-to-end jobs that read a folder of tables
 * ``streaming``  Structured Streaming versions of the recurring jobs
 """

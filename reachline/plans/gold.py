@@ -73,8 +73,13 @@ def write_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int)
         # metastore the table is written as plain Parquet instead.
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
-    df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
-    return spark.table(table)
+    try:
+        df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+        return spark.table(table)
+    except Exception:
+        # A catalog that refuses the table still gets the data, unbucketed.
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
 
 
 def build_customer_gold(layer: GoldLayer, out_dir: str) -> dict[str, str]:
