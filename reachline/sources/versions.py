@@ -20,16 +20,20 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file by creating a temporary sibling and renaming it."""
+    """Write a small text file: write a temporary sibling, then rename it over
+    the target in one step (readers see the old or the new text, never none)."""
     jvm = spark.sparkContext._jvm
+    gateway = spark.sparkContext._gateway
     target, fs = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    options = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(target), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

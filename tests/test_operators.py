@@ -216,6 +216,7 @@ def test_campaign_kpis_on_small_snapshot(spark):
 
 def test_export_pivots_attribute_names(spark):
     from reachline.operators.segments import export_audience_rows
+    # Made-up profiles and attribute rows.
     p = spark.createDataFrame([("1", "a@x.test", None, "A", "B"), ("2", "b@x.test", None, "C", "D")],
                               "external_id string, email string, phone string, first_name string, last_name string")
     a = spark.createDataFrame([("1", "tier", "gold", None), ("1", "city", "Oslo", None)],
@@ -338,6 +339,7 @@ def test_rule_audience_with_or_and_missing_attributes(spark):
 
 def test_url_parameters(spark):
     from reachline.operators.web import url_parts
+    # Made-up page addresses with and without a scheme.
     df = spark.createDataFrame([("https://www.shop.example/a/b?utm_source=mail&utm_medium=",),
                                 ("shop.example?utm_medium=cpc",), ("http://m.shop.example/",)], "u string")
     host, path, params = url_parts(F.col("u"), ["utm_source", "utm_medium"])
