@@ -71,11 +71,35 @@ def rows_of_sql(root: str, sql: str, columns: list[str]):
     return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=_key)
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.5g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _tolerant_equal(got, want) -> bool:
+    """Equal up to float rounding: rows paired after sorting on coarsened values."""
+    if len(got) != len(want):
+        return False
+    key = lambda r: _key(tuple(_coarse(v) for v in r))
+    return all(_close(a, b) for a, b in zip(sorted(got, key=key), sorted(want, key=key)))
+
+
 def assert_same(df, root: str, sql: str, max_show: int = 5):
     cols = df.columns
     got = rows_of_df(df)
     want = rows_of_sql(root, sql, cols)
-    if got != want:
+    if got != want and not _tolerant_equal(got, want):
         gs, ws = set(got), set(want)
         extra = [r for r in got if r not in ws][:max_show]
         missing = [r for r in want if r not in gs][:max_show]
