@@ -3,7 +3,7 @@
 Raw customer records, orders, events and consents go in as DataFrames; unified
 profiles, marts, audiences, metrics, destination payloads and data-quality
 reports come out. Every job is a DataFrame plan that Catalyst optimises and
-executors run; nothing is collected to the driver.
+executors run; only one-row summaries and small metadata reach the driver.
 
 Layout:
 
