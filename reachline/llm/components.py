@@ -1,0 +1,39 @@
+"""Connected components of a distributed graph."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reachline.llm.common import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Smallest node reachable from each linked node.
+
+    ``edges`` has two bigint columns ``a`` and ``b``; the result has ``node``
+    and ``component`` for every node of an edge between different nodes.
+
+    Large-star and small-star steps alternate: first every node ties its larger
+    neighbours to the smallest node it sees, then its smaller ones. A group thus
+    becomes a star around its smallest node in about log(diameter) rounds. Each
+    step is an aggregate and a join, never a list of a node's neighbours, so a
+    hub of any degree is spread over tasks. Each round is written to the shared
+    folder.
+    """
+    links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                   .distinct(), "links")
+    state = None
+    while True:
+        either = links.unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = either.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = either.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = stored(small.unionAll(low.select("u", F.col("m").alias("v"))).distinct(), "links")
+        new = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if new == state:
+            break
+        state = new
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(
+        links.select(F.col("v"), F.col("v")).distinct())
