@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reachline.llm.common import words
 
-SAMPLES = 32
+SAMPLES = 48
 #: Hex digits kept of each sample; different samples agree by chance once in 65,536.
 DIGITS = 4
 #: Gamma(2, 1) quantile at u is s P(s) / Q(s) with s = sqrt(2 u), within 2 %.
