@@ -32,7 +32,7 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 #: Texts of each language that the models are fitted on, about, at most.
-SAMPLE = 700
+SAMPLE = 400
 BITS = 11
 LETTER = re.compile(r"[^\W\d_]")
 TO_BLANK = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))

@@ -20,13 +20,13 @@ def fit_linear(x: np.ndarray, y: np.ndarray, loss: str = "logistic", l2: float =
     Minimised by accelerated gradient descent.
     """
     n, d = x.shape
-    x = np.hstack([x, np.ones((n, 1), x.dtype)])
+    x = np.hstack([x, np.ones((n, 1))])
     sign = np.where(y > 0, 1.0, -1.0)
     c = np.full(n, 1.0 / n) if weights is None else weights / weights.sum()
     penalty = np.full(d + 1, l2)
     penalty[-1] = l2 * 1e-2
     if pairs is not None and len(pairs):
-        pairs = np.hstack([pairs, np.zeros((len(pairs), 1), x.dtype)])
+        pairs = np.hstack([pairs, np.zeros((len(pairs), 1))])
     else:
         pairs = None
 

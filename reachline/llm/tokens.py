@@ -19,7 +19,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+#: Bytes of text encoded before the pieces are handed on.
+PORTION = 2 << 20
 MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁".encode()
 
@@ -82,24 +85,34 @@ def read_model(path: str | None) -> bytes:
         return f.read()
 
 
-def encode(text: Column, path: str | None = None) -> Column:
-    """``struct<ids, starts, ends>`` of a text: piece ids without begin and end
-    marks, and the source bytes each piece stands for. Null counts as empty;
-    an empty text has no pieces."""
+def encode(docs: DataFrame, path: str | None = None, keep: list[str] | None = None,
+           text_col: str = "text") -> DataFrame:
+    """The columns in ``keep`` (``doc_id`` unless given) with ``ids``, the piece ids of
+    a text without begin and end marks, and ``starts`` and ``ends``, the source bytes
+    each piece stands for. Null counts as empty; an empty text has no pieces."""
     model = read_model(path)
+    kept = docs.select(*(keep or ["doc_id"]), F.col(text_col).cast("binary").alias("_source"))
+    schema = T.StructType([*kept.schema.fields[:-1], *[T.StructField(n, T.ArrayType(T.IntegerType()))
+                                                       for n in ("ids", "starts", "ends")]])
 
-    @F.pandas_udf("ids array<int>, starts array<int>, ends array<int>")
-    def pieces(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         c = codec(model)
-        for batch in texts:
-            rows = []
-            for t in batch:
-                t = bytes(t or b"")
-                ids = c.encode(t)
-                rows.append((ids, *c.spans(t, ids)))
-            yield pd.DataFrame(rows, columns=["ids", "starts", "ends"])
-
-    return pieces(text.cast("binary"))
+        for batch in batches:
+            texts = batch.pop("_source")
+            # A portion of the text at a time, as pieces take many times its memory.
+            portion = texts.map(lambda t: len(t or b"")).cumsum() // PORTION
+            for _, part in texts.groupby(portion):
+                rows = []
+                for t in part:
+                    t = bytes(t or b"")
+                    ids = c.encode(t)
+                    rows.append([np.asarray(x, np.int32) for x in (ids, *c.spans(t, ids))])
+                out = batch.loc[part.index].copy()
+                for i, name in enumerate(("ids", "starts", "ends")):
+                    out[name] = pd.Series([r[i] for r in rows], index=part.index, dtype=object)
+                yield out
+
+    return kept.mapInPandas(pieces, schema)
 
 
 def decode(ids: Column, path: str | None = None) -> Column:

@@ -52,8 +52,8 @@ def test_round_trip_equals_the_library(spark, odd, sf0001):
 
 def test_spans_are_the_source_bytes_of_the_pieces(odd):
     model = tokens.codec(tokens.read_model(None))
-    rows = odd.select("text", tokens.encode(F.col("text")).alias("p")).select(
-        "text", "p.*", tokens.decode(F.col("p.ids")).alias("back")).collect()
+    rows = tokens.encode(odd.withColumn("original", F.col("text")), keep=["original"]).select(
+        F.col("original").alias("text"), "ids", "starts", "ends", tokens.decode(F.col("ids")).alias("back")).collect()
     for r in rows:
         text = (r.text or "").encode()
         assert r.back == (r.text or "")
