@@ -45,8 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of every text with the source bytes of each piece."""
-    return docs.select("doc_id", "lang", "source", tokens.encode(F.col("text")).alias("pieces")).select(
-        "doc_id", "lang", "source", "pieces.*")
+    return tokens.encode(docs, keep=["doc_id", "lang", "source"])
 
 
 STAGES = [
