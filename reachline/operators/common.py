@@ -57,14 +57,15 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     """1-based place of every row in a total order, computed without moving
     all rows to one task.
 
-    The rows are range-partitioned and sorted; the row count of each sorted
-    partition (one number per partition, the only thing the driver sees)
-    gives the partition's starting offset, which is broadcast back. ``order``
-    must be a total order (unique keys) so that both passes over the sort
-    place every row identically."""
+    The rows are range-partitioned and sorted once, into the shared checkpoint
+    folder: a second sort would cut the ranges elsewhere. The row count of each
+    sorted partition (one number per partition, the only thing the driver sees)
+    gives the partition's starting offset, which is broadcast back."""
+    from reachline.session import shared_dir
     spark = df.sparkSession
+    shared_dir(spark)
     ranked = df.orderBy(*order).withColumn("_part", F.spark_partition_id()) \
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     sizes = sorted((r["_part"], r["_n"], r["_first"]) for r in ranked.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")).collect())
     offsets, total = [], 0

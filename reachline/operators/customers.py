@@ -76,10 +76,12 @@ def unify_events(known: DataFrame, orders: DataFrame, tickets: DataFrame, clicks
 
     The per-customer caps are row_number windows with a limit, which Spark
     plans as a partial top-k before the shuffle, so a customer with many
-    orders or clicks sends at most the cap per task."""
-    o = orders.join(known, "customer_id", "left_semi")
+    orders or clicks sends at most the cap per task. The caps come before the
+    join with known customers for that reason."""
+    o = orders
     wo = Window.partitionBy("customer_id").orderBy("created_at", "order_id")
-    o = o.withColumn("_n", F.row_number().over(wo)).where(F.col("_n") <= order_cap).select(
+    o = o.withColumn("_n", F.row_number().over(wo)).where(F.col("_n") <= order_cap).join(
+        known, "customer_id", "left_semi").select(
         "customer_id", F.lit("order_placed").alias("event_type"), F.lit("commerce").alias("event_category"),
         F.col("order_id").cast("string").alias("source_id"), F.col("created_at").alias("occurred_at"))
     known_text = known.select(F.col("customer_id"), F.col("customer_id").cast("string").alias("_k"))
@@ -88,10 +90,11 @@ def unify_events(known: DataFrame, orders: DataFrame, tickets: DataFrame, clicks
         "customer_id", F.lit("support_ticket").alias("event_type"), F.lit("support").alias("event_category"),
         F.col("ticket_id").alias("source_id"),
         F.to_timestamp(parse_date_any("ticket_created")).alias("occurred_at"))
-    c = clicks.where(F.lower(F.col("event_type")) == "click").join(known, "customer_id", "left_semi") \
+    c = clicks.where(F.lower(F.col("event_type")) == "click") \
         .groupBy("customer_id", "event_id").agg(F.min("occurred_at").alias("occurred_at"))
     wc = Window.partitionBy("customer_id").orderBy("occurred_at", "event_id")
-    c = c.withColumn("_n", F.row_number().over(wc)).where(F.col("_n") <= click_cap).select(
+    c = c.withColumn("_n", F.row_number().over(wc)).where(F.col("_n") <= click_cap).join(
+        known, "customer_id", "left_semi").select(
         "customer_id", F.lit("web_click").alias("event_type"), F.lit("engagement").alias("event_category"),
         F.col("event_id").alias("source_id"), "occurred_at")
     return o.unionByName(t).unionByName(c)
@@ -131,12 +134,10 @@ EMAIL_TOKEN = "<EMAIL_ADDRESS>"
 PERSON_TOKEN = "<PERSON>"
 
 
-def known_name_tokens(records: DataFrame, min_length: int = 2) -> DataFrame:
+def known_name_tokens(records: DataFrame) -> DataFrame:
     """Distinct first and last name words of known customers."""
     names = records.select(F.explode(F.array(strip("first_name"), strip("last_name"))).alias("n"))
-    words = names.select(F.explode(F.split(F.col("n"), r"\s+")).alias("name")).where(
-        F.length("name") >= min_length)
-    return words.distinct()
+    return names.select(F.explode(F.split(F.col("n"), r"\s+")).alias("name")).where("name <> ''").distinct()
 
 
 def redact_text(df: DataFrame, key: str, text_col: str, names: DataFrame) -> DataFrame:
@@ -145,16 +146,20 @@ def redact_text(df: DataFrame, key: str, text_col: str, names: DataFrame) -> Dat
 
     Words of each text are joined against the name list (a shuffle join, or
     a broadcast when the list's size estimate is small); the matched names of
-    one text become one pattern applied to that text only."""
+    one text become one pattern applied to that text only. Case is ignored,
+    except for names of one letter, which would match ordinary words."""
+    folded = F.when(F.length("name") > 1, F.lower("name")).otherwise(F.col("name"))
+    names = names.select(folded.alias("name")).distinct()
     texts = df.select(key, text_col).dropDuplicates([key])
     no_email = F.regexp_replace(F.col(text_col), EMAIL_PATTERN, EMAIL_TOKEN)
     staged = texts.select(key, text_col, no_email.alias("_t"),
                           F.coalesce(F.regexp_count(F.col(text_col), F.lit(EMAIL_PATTERN)), F.lit(0))
                           .alias("emails_found"))
-    tokens = staged.select(key, F.explode(F.array_distinct(F.split("_t", r"[^\p{L}\p{M}'-]+"))).alias("name"))
+    tokens = staged.select(key, F.explode(F.array_distinct(F.split("_t", r"[^\p{L}\p{M}'-]+"))).alias("name")).select(key, folded.alias("name")).distinct()
     hits = tokens.join(broadcast_if_small(names), "name").groupBy(key).agg(
         F.array_sort(F.collect_set("name")).alias("_names"))
-    quoted = F.transform("_names", lambda n: F.concat(F.lit(r"\Q"), n, F.lit(r"\E")))
+    quoted = F.transform("_names", lambda n: F.concat(
+        F.when(F.length(n) > 1, r"(?iu:\Q").otherwise(r"(?:\Q"), n, F.lit(r"\E)")))
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}'-])(?:"), F.array_join(quoted, "|"), F.lit(r")(?![\p{L}\p{M}'-])"))
     j = staged.join(hits, key, "left")
     has = F.col("_names").isNotNull()

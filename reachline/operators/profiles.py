@@ -152,6 +152,20 @@ def upsert_attributes(records: DataFrame, source_id: int = 1, fields=ATTRIBUTE_F
              F.lit(source_id).cast("int").alias("source_connection_id"), "updated_at")
 
 
+def merge_attributes(current: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """Stored attributes with newly read ones merged in: the latest value wins,
+    and the source that first gave an attribute is kept."""
+    if current is None:
+        return fresh
+    both = current.withColumn("_new", F.lit(0)).unionByName(fresh.withColumn("_new", F.lit(1)))
+    last = F.struct("updated_at", "_new")
+    return both.groupBy("external_id", "attribute_name").agg(
+        F.max_by("attribute_value", last).alias("attribute_value"),
+        F.max_by("attribute_type", last).alias("attribute_type"),
+        F.min_by("source_connection_id", "_new").alias("source_connection_id"),
+        F.max("updated_at").alias("updated_at")).select(fresh.columns)
+
+
 def link_identities(records: DataFrame) -> DataFrame:
     """One identity per (customer, source system); the source of the
     customer's first record is primary; source_count is repeated per row."""

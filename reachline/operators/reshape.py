@@ -68,9 +68,17 @@ def double_text(c: str) -> Column:
     """Double as the shortest decimal text that reads back to it, always with
     a fraction and never an exponent (4.0, 384.42)."""
     col = F.col(c)
-    plain = F.regexp_replace(col.cast("decimal(38,18)").cast("string"), r"0+$", "")
-    plain = F.regexp_replace(plain, r"\.$", ".0")
     java = col.cast("string")
+    part = lambda i: F.regexp_extract(java, r"^-?(\d)\.(\d+)E(-?\d+)$", i)
+    rest = F.regexp_replace(part(2), "^0$", "")
+    digits, places = F.concat(part(1), rest), part(3).try_cast("int")
+    size = F.length(rest)
+    plain = F.concat(
+        F.when(java.startswith("-"), "-").otherwise(""),
+        F.when(places < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -places - 1), digits))
+        .when(size <= places, F.concat(digits, F.repeat(F.lit("0"), places - size), F.lit(".0")))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), places + 1), F.lit("."),
+                            F.substring(digits, places + 2, size))))
     return F.when(col.isNull(), None).when(F.isnan(col), "NaN") \
         .when(java.contains("E"), plain).otherwise(java)
 

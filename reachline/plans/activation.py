@@ -13,7 +13,7 @@ from reachline.plans.gold import AS_OF
 from reachline.plans.profiles import merge_into_store
 from reachline.session import local_path, new_work_dir
 from reachline.sources.tables import tables
-from reachline.sources.versions import read_text, write_text_atomic
+from reachline.sources.versions import read_current, read_text, write_text_atomic, write_version
 
 SOURCE_MAPPINGS = [
     X.FieldMapping("customer_id", "external_id", "trim", is_key=True),
@@ -101,18 +101,24 @@ def run_sync(records: DataFrame, store: str, sender, checkpoint_default=None, ba
              run_id: str = "run-1", as_of=AS_OF, delivery_options: dict | None = None) -> DataFrame:
     """One sync run: read past the stored checkpoint, build payloads, deliver
     in batches no larger than the destination limit, write the run row,
-    upsert profiles and attributes from the synced records, then move the
-    checkpoint to the largest cursor read. A failed run leaves the
-    checkpoint where it was. Returns the per-record rows with batch ids."""
+    upsert profiles and attributes from the delivered records, then move the
+    checkpoint to the largest cursor read. Records whose batch failed, or that
+    the destination refused in part, are marked ``failed`` and kept; the next run
+    reads them again besides the changed ones. A run in which nothing was
+    delivered leaves the checkpoint where it was. Returns the per-record rows
+    with batch ids."""
     spark = records.sparkSession
     cp = read_text(spark, f"{store}/_CHECKPOINT") or checkpoint_default
     read = records if cp is None else records.where(F.col("updated_at") > ts(cp))
+    retries = read_current(spark, f"{store}/retry")
+    if retries is not None:
+        read = read.unionByName(retries.join(read.select("record_id").distinct(), "record_id", "left_anti"))
     rows = sync_rows(read)
     synced = X.assign_batches(rows.where(F.col("outcome") == "synced"), "record_id", batch_size)
     skipped = rows.where(F.col("outcome") == "skipped").withColumn("batch_id", F.lit(None).cast("bigint"))
     run_dir = f"{store}/runs/{run_id}"
-    synced.unionByName(skipped).write.mode("overwrite").parquet(f"{run_dir}/rows")
-    stored = spark.read.parquet(f"{run_dir}/rows")
+    synced.unionByName(skipped).write.mode("overwrite").parquet(f"{run_dir}/read")
+    stored = spark.read.parquet(f"{run_dir}/read")
     bodies = stored.where(F.col("outcome") == "synced").groupBy("batch_id").agg(
         F.array_sort(F.collect_list(F.struct("record_id", "payload"))).alias("items")).select(
         "batch_id", F.size("items").cast("int").alias("records"),
@@ -126,10 +132,17 @@ def run_sync(records: DataFrame, store: str, sender, checkpoint_default=None, ba
                         F.max("updated_at").alias("max_cursor")) \
         .crossJoin(outcomes.agg(F.coalesce(F.sum("synced"), F.lit(0)).alias("rows_synced"),
                                 F.coalesce(F.sum("failed"), F.lit(0)).alias("rows_failed")))
+    refused = outcomes.where("failed > 0").select("batch_id", F.lit(True).alias("_refused"))
+    stored.join(refused, "batch_id", "left").withColumn(
+        "outcome", F.when(F.col("_refused"), "failed").otherwise(F.col("outcome"))).select(stored.columns) \
+        .write.mode("overwrite").parquet(f"{run_dir}/rows")
+    stored = spark.read.parquet(f"{run_dir}/rows")
     c = counts.collect()[0]
+    # Records read again may be older than the checkpoint; it never moves back.
+    reached = max(filter(None, [str(c["max_cursor"]) if c["max_cursor"] else None, cp]), default=None)
     status = X.run_status(c["rows_read"], c["rows_synced"], c["rows_failed"])
     spark.createDataFrame([(run_id, status, c["rows_read"], c["rows_synced"], c["rows_failed"], c["rows_skipped"],
-                            str(c["max_cursor"]) if c["max_cursor"] else cp)],
+                            reached)],
                           "run_id string, status string, rows_read bigint, rows_synced bigint, rows_failed bigint, "
                           "rows_skipped bigint, new_checkpoint_value string") \
         .write.mode("overwrite").parquet(f"{run_dir}/run")
@@ -137,9 +150,12 @@ def run_sync(records: DataFrame, store: str, sender, checkpoint_default=None, ba
         synced_records = read.join(stored.where(F.col("outcome") == "synced").select("record_id"), "record_id",
                                    "left_semi")
         merge_into_store(spark, synced_records, f"{store}/profiles", as_of)
-        P.upsert_attributes(synced_records).write.mode("append").parquet(f"{store}/attributes/{run_id}")
-        if c["max_cursor"] is not None:
-            write_text_atomic(spark, f"{store}/_CHECKPOINT", str(c["max_cursor"]))
+        write_version(P.merge_attributes(read_current(spark, f"{store}/attributes"),
+                                         P.upsert_attributes(synced_records)), f"{store}/attributes")
+        write_version(read.join(stored.where(F.col("outcome") == "failed").select("record_id"), "record_id",
+                                "left_semi").select(records.columns), f"{store}/retry")
+        if reached is not None:
+            write_text_atomic(spark, f"{store}/_CHECKPOINT", reached)
     return stored
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reachline.operators import insights as I
@@ -12,7 +14,7 @@ from reachline.plans.gold import AS_OF, gold
 from reachline.plans.profiles import profiles
 from reachline.session import new_work_dir
 from reachline.sources.tables import tables
-from reachline.sources.versions import write_text_atomic, write_version
+from reachline.sources.versions import POINTER, current_version, write_text_atomic, write_version
 
 
 def _pivot(spark, root):
@@ -134,13 +136,24 @@ def unpivot_attributes(spark: SparkSession, root: str) -> DataFrame:
     return R.unpivot_columns(pivot, keep=["customer_id"], value_expr=conv)
 
 
+def read_mart(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A mart as the last successful build left it."""
+    return spark.read.parquet(f"{current_version(spark, store)}/build/{name}")
+
+
 def activation_marts_build(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly mart build: stage, build marts, test them, publish them.
+    """Hourly mart build: stage, build marts, test them, publish them."""
+    return build_marts(spark, tables(spark, root), profiles(spark, root), new_work_dir(spark, "activation_marts"))
 
-    Marts are written as new versions; pointers move only when every data
-    test passes, so a failing build leaves the previous marts in place."""
-    t = tables(spark, root)
-    work = new_work_dir(spark, "activation_marts")
+
+def build_marts(spark: SparkSession, t, known: DataFrame, store: str) -> DataFrame:
+    """Build all marts from the tables ``t(name)`` into a lasting store.
+
+    Each build has its own folder. One pointer names the current one for all
+    marts and moves only when every data test passes; a failing build raises and
+    leaves the previous marts in place."""
+    build_id = f"build-{uuid.uuid4().hex[:12]}"
+    work = f"{store}/{build_id}"
     staged_attrs = M.stage_attributes(t("customer_attributes"))
     staged_events = t("web_events").withColumn("event_type", F.lower(F.col("event_type")))
     staged_attrs.write.parquet(f"{work}/staging/customer_attributes")
@@ -150,7 +163,7 @@ def activation_marts_build(spark: SparkSession, root: str) -> DataFrame:
     pivot = M.attribute_pivot(sa)
     pivot.write.parquet(f"{work}/build/attribute_pivot")
     pivot = spark.read.parquet(f"{work}/build/attribute_pivot")
-    p360 = M.profile_360(profiles(spark, root), pivot, se)
+    p360 = M.profile_360(known, pivot, se)
     p360.write.parquet(f"{work}/build/profile_360")
     p360 = spark.read.parquet(f"{work}/build/profile_360")
     marts = {
@@ -175,10 +188,11 @@ def activation_marts_build(spark: SparkSession, root: str) -> DataFrame:
     tests["profile_360_event_count_range"] = Q.check_range(built["profile_360"], "event_count", 0, None)
     tests["segment_health_members_range"] = Q.check_range(built["segment_health"], "members", 0, None)
     tests["activation_runs_range"] = Q.check_range(built["activation_performance"], "total_runs", 0, None)
-    failures = sum(df.limit(1).count() for df in tests.values())
-    if failures == 0:
-        for name in built:
-            write_text_atomic(spark, f"{work}/marts/{name}._CURRENT", f"{work}/build/{name}")
-    else:
-        write_text_atomic(spark, f"{work}/_FAILED", "mart tests failed; previous marts kept\n")
+    tests["latest_insight_churn_range"] = Q.check_range(built["latest_insight"], "churn_score", 0, 1)
+    tests["latest_insight_priority_values"] = Q.check_values(
+        built["latest_insight"], "priority", ["priority_followup", "monitor", "healthy"])
+    failed = [name for name, df in tests.items() if df.limit(1).count()]
+    if failed:
+        raise RuntimeError(f"mart tests failed, previous marts kept: {', '.join(failed)}")
+    write_text_atomic(spark, f"{store}/{POINTER}", build_id)
     return built["profile_360"]

@@ -130,8 +130,8 @@ def run_checks(spark: SparkSession, checks: dict[str, DataFrame], out_dir: str,
     All tests run as one job: each failing row is kept as JSON text tagged
     with its test and written to a table partitioned by test name, so each
     test's rows can be inspected on their own. The report counts the written
-    rows per test (tests with none are passes). A ``_FAILED`` marker is
-    written when any test fails; with ``fail_on_error`` the run also raises."""
+    rows per test (tests with none are passes). The run's own row has the
+    status ``failed`` and a ``_FAILED`` marker is written when any test fails; with ``fail_on_error`` the run also raises."""
     from reachline.sources.versions import write_text_atomic
     tagged = None
     for name, rows in checks.items():
@@ -140,7 +140,8 @@ def run_checks(spark: SparkSession, checks: dict[str, DataFrame], out_dir: str,
                                      {"ignoreNullFields": "false"}).alias("row"))
         tagged = part if tagged is None else tagged.unionByName(part)
     tagged.write.mode("overwrite").partitionBy("check_name").parquet(f"{out_dir}/failures")
-    counts = spark.read.parquet(f"{out_dir}/failures").groupBy("check_name").agg(
+    # A declared schema, as nothing is written when every test passes.
+    counts = spark.read.schema("row string, check_name string").parquet(f"{out_dir}/failures").groupBy("check_name").agg(
         F.count(F.lit(1)).alias("failures"))
     names = spark.createDataFrame([(n,) for n in checks], "check_name string")
     report = names.join(counts, "check_name", "left").select(
@@ -148,7 +149,10 @@ def run_checks(spark: SparkSession, checks: dict[str, DataFrame], out_dir: str,
     report = report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
     report.write.mode("overwrite").parquet(f"{out_dir}/report")
     stored = spark.read.parquet(f"{out_dir}/report")
-    failed = stored.where(F.col("status") == "fail").limit(1).count()
+    failed = stored.where(F.col("status") == "fail").count()
+    spark.createDataFrame([("failed" if failed else "passed", len(checks), failed)],
+                          "status string, tests int, tests_failed bigint").write.mode("overwrite").parquet(
+        f"{out_dir}/run")
     if failed:
         write_text_atomic(spark, f"{out_dir}/_FAILED", "data tests failed\n")
         if fail_on_error:
@@ -350,7 +354,7 @@ def discover_relationships_of(frames: dict[str, DataFrame]) -> DataFrame:
                     continue
                 target = frames[cand]
                 keys = df.select(F.col(c).alias("k")).where(F.col("k").isNotNull()).distinct()
-                parent = target.select(F.col(target.columns[0]).cast(df.schema[c].dataType).alias("k")).distinct() \
+                parent = target.select(F.col(target.columns[0]).try_cast(df.schema[c].dataType).alias("k")).distinct() \
                     .withColumn("_hit", F.lit(True))
                 scored = keys.join(parent, "k", "left").agg(
                     (F.count("_hit") / F.count(F.lit(1))).alias("matched_share"), F.count(F.lit(1)).alias("_n"))

@@ -36,12 +36,11 @@ def build_session(master: str | None = None, app_name: str = "reachline",
     return spark
 
 
-def size_partitions(spark: SparkSession, input_bytes: int, target_bytes: int = 128 * 1024 * 1024,
-                    max_partitions: int = 100_000) -> int:
+def size_partitions(spark: SparkSession, input_bytes: int, target_bytes: int = 128 * 1024 * 1024) -> int:
     """Size shuffles for an input of ``input_bytes``: about ``target_bytes``
     per shuffle partition (AQE coalesces small ones at runtime and splits
     skewed ones), and the same target for file splits. Returns the count set."""
-    n = max(1, min(max_partitions, -(-int(input_bytes) // target_bytes)))
+    n = max(1, -(-int(input_bytes) // target_bytes))
     spark.conf.set("spark.sql.shuffle.partitions", str(n))
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_bytes))

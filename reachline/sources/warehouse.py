@@ -50,10 +50,10 @@ def warehouse_types(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def snapshot_tables(frames: dict[str, Callable[[], DataFrame]], target: str, max_rows: int = 5000,
+def snapshot_tables(frames: dict[str, Callable[[], DataFrame]], target: str, max_rows: int = 0,
                     resume: bool = False) -> DataFrame:
     """Copy each table to ``target/<name>`` with the type mapping; ``max_rows``
-    0 means no cap. With ``resume``, targets that already hold rows are kept.
+    caps the rows of each copy when it is not 0. With ``resume``, targets that already hold rows are kept.
     A failing table is recorded as 'failed' and the others still run."""
     spark: SparkSession | None = None
     rows = []

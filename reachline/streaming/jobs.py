@@ -45,7 +45,8 @@ def stream_incremental_sync(stream: DataFrame, out_dir: str, checkpoint: str, se
 
     Each micro-batch is mapped and written under its batch id (overwrite),
     then delivered; a batch replayed after a restart rewrites the same rows
-    and re-sends the same batch ids, so delivery is idempotent by batch id.
+    and re-sends the same batch ids (hashes of the micro-batch and the batch in
+    it), so delivery is idempotent by batch id.
     Source offsets replace the cursor, so rows with old timestamps that
     arrive late are still delivered."""
     from reachline.plans.activation import sync_rows
@@ -53,7 +54,8 @@ def stream_incremental_sync(stream: DataFrame, out_dir: str, checkpoint: str, se
     def handle(batch: DataFrame, batch_id: int):
         rows = sync_rows(batch)
         synced = X.assign_batches(rows.where(F.col("outcome") == "synced"), "record_id", batch_size) \
-            .withColumn("batch_id", F.col("batch_id") + F.lit(batch_id) * F.lit(1 << 48))
+            .withColumn("batch_id", F.shiftrightunsigned(
+                F.xxhash64(F.lit(batch_id), F.col("batch_id")), 1))
         skipped = rows.where(F.col("outcome") == "skipped").withColumn("batch_id", F.lit(None).cast("bigint"))
         path = f"{out_dir}/rows/micro_batch={batch_id}"
         synced.unionByName(skipped).write.mode("overwrite").parquet(path)
