@@ -23,17 +23,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                    .distinct(), "links")
-    state = None
-    while True:
+    while not only_stars(links):
         either = links.unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = either.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = either.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = stored(small.unionAll(low.select("u", F.col("m").alias("v"))).distinct(), "links")
-        new = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if new == state:
-            break
-        state = new
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(
         links.select(F.col("v"), F.col("v")).distinct())
+
+
+def only_stars(links: DataFrame) -> bool:
+    """Whether every node ``u`` has one smaller neighbour ``v``, which has none."""
+    ends = links.select("u", F.lit(1).alias("up"), F.lit(0).alias("centre")).unionAll(
+        links.select(F.col("v"), F.lit(0), F.lit(1)))
+    found = ends.groupBy("u").agg(F.sum("up").alias("up"), F.max("centre").alias("centre"))
+    return found.where("up > 1 or (up = 1 and centre = 1)").isEmpty()
