@@ -9,9 +9,11 @@ need several counts compute them in one aggregation pass over the view.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import NumericType
 
 from reachline.functions import strip
 from reachline.operators.common import ts
@@ -28,6 +30,8 @@ def _literal_for(df: DataFrame | None, member: str, value):
     dtype = df.schema[member].dataType.simpleString()
     if dtype == "boolean" and isinstance(value, str):
         return F.lit(value.strip().lower() == "true")
+    if isinstance(df.schema[member].dataType, NumericType) and isinstance(value, str):
+        return F.lit(Decimal(value))  # As written: "2.5" is no whole number, and text without a number fails here.
     return F.lit(value).cast(dtype)
 
 

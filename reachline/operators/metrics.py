@@ -144,12 +144,16 @@ def monthly_trends(olf: DataFrame, as_of, months: int = 12) -> DataFrame:
 PAID_STATUSES = ("paid", "partially_paid", "partially_refunded", "authorized")
 
 
-def qualifying_orders(orders: DataFrame, start, end, paid_statuses=PAID_STATUSES) -> DataFrame:
-    """Orders processed in [start, end), not cancelled, not a test (NULL is
-    false) and with a paid status. Test and status checks apply only when the
-    snapshot has those columns."""
+def qualifying_orders(orders: DataFrame, start=None, end=None, paid_statuses=PAID_STATUSES) -> DataFrame:
+    """Orders processed in [start, end) (at any time, where a bound is not given),
+    not cancelled, not a test (NULL is false) and with a paid status. Test and
+    status checks apply only when the snapshot has those columns."""
     p = F.col("processed_at")
-    cond = (p >= ts(start)) & (p < ts(end)) & F.col("cancelled_at").isNull()
+    cond = p.isNotNull() & F.col("cancelled_at").isNull()
+    if start is not None:
+        cond = cond & (p >= ts(start))
+    if end is not None:
+        cond = cond & (p < ts(end))
     if "test" in orders.columns:
         cond = cond & ~F.coalesce(F.col("test"), F.lit(False))
     if "financial_status" in orders.columns:

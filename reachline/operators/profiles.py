@@ -292,27 +292,44 @@ def scd2_merge(history: DataFrame, snapshot: DataFrame, as_of, key: str = "custo
     """Merge one snapshot (one row per key) into a stored history.
 
     A key whose tracked values changed gets its open version closed at
-    ``as_of`` and a new open version; unchanged keys and keys absent from the
-    snapshot keep their open version; new keys start at version 1."""
-    t = ts(as_of)
+    ``as_of`` (a time, or a column of the snapshot) and a new open version;
+    unchanged keys and keys absent from the snapshot keep their open version;
+    new keys start at version 1. Only open versions are joined, once."""
     end = ts(OPEN_END)
     is_open = F.col("effective_to") == end
     cols = [key, "version", *tracked, "effective_from", "effective_to", "is_current"]
-    closed = history.where(~is_open).select(*cols)
-    snap = snapshot.select(key, F.lit(True).alias("_in_snap"), *[F.col(c).alias(f"_n_{c}") for c in tracked])
-    j = history.where(is_open).join(snap, key, "full_outer")
-    same = None
+    snap = snapshot.select(key, ts(as_of).alias("_at"), F.lit(True).alias("_in_snap"),
+                           *[F.col(c).alias(f"_n_{c}") for c in tracked])
+    same = F.lit(True)
     for c in tracked:
-        eq = F.col(c).eqNullSafe(F.col(f"_n_{c}"))
-        same = eq if same is None else (same & eq)
+        same = same & F.col(c).eqNullSafe(F.col(f"_n_{c}"))
     has_old = F.col("version").isNotNull()
     in_snap = F.coalesce(F.col("_in_snap"), F.lit(False))
     changed = has_old & in_snap & ~same
-    keep_open = j.where(has_old & ~changed).select(*cols)
-    closing = j.where(changed).select(
-        key, "version", *tracked, "effective_from", t.alias("effective_to"), F.lit(False).alias("is_current"))
-    opening = j.where(in_snap & (~has_old | changed)).select(
-        key, (F.coalesce(F.col("version"), F.lit(0)) + 1).cast("int").alias("version"),
-        *[F.col(f"_n_{c}").alias(c) for c in tracked], t.alias("effective_from"), end.alias("effective_to"),
-        F.lit(True).alias("is_current"))
-    return closed.unionByName(keep_open).unionByName(closing).unionByName(opening)
+    old = F.struct("version", *tracked, "effective_from", F.when(changed, F.col("_at")).otherwise(end).alias("effective_to"),
+                   (~changed).alias("is_current"))
+    new = F.struct((F.coalesce("version", F.lit(0)) + 1).cast("int").alias("version"),
+                   *[F.col(f"_n_{c}").alias(c) for c in tracked], F.col("_at").alias("effective_from"),
+                   end.alias("effective_to"), F.lit(True).alias("is_current"))
+    versions = history.where(is_open).join(snap, key, "full_outer").select(key, F.explode(F.array_compact(F.array(
+        F.when(has_old, old), F.when(in_snap & (~has_old | changed), new)))).alias("v")).select(key, "v.*")
+    return history.where(~is_open).select(*cols).unionByName(versions)
+
+
+def latest_addresses(records: DataFrame, key: str = "customer_id", tracked=ADDRESS_COLUMNS) -> DataFrame:
+    """A snapshot for ``scd2_merge``: each customer's latest tracked values and when they were set."""
+    latest = F.max_by(F.struct("updated_at", *tracked), F.struct(*_order()))
+    return accepted_records(records, key).groupBy(F.col("external_id").alias(key)).agg(latest.alias("r")).select(key, "r.*")
+
+
+def merge_identities(current: DataFrame | None, records: DataFrame, source_id: int) -> DataFrame:
+    """Stored identities (one per customer and source connection) with those that
+    ``records`` bring; the connection that created a customer stays the primary one."""
+    fresh = accepted_records(records).select("external_id").distinct()
+    known = F.lit(None).cast("boolean")
+    if current is not None:
+        per_customer = current.groupBy("external_id").agg(F.max(F.col("source_connection_id") == source_id).alias("_known"))
+        fresh, known = fresh.join(per_customer, "external_id", "left"), F.col("_known")
+    new = fresh.where(~F.coalesce(known, F.lit(False))).select(
+        "external_id", F.lit(source_id).cast("int").alias("source_connection_id"), known.isNull().alias("is_primary"))
+    return new if current is None else current.unionByName(new)

@@ -3,6 +3,8 @@ published runs."""
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from reachline.operators.common import ts
@@ -35,6 +37,31 @@ def audience_overlap(memberships: DataFrame, seg_ids: list[int] | None = None) -
                     (i / (F.col("size_a") + F.col("size_b") - i)).alias("jaccard"))
 
 
+def audience_multi_overlap(memberships: DataFrame, segment_ids: list[int]) -> DataFrame:
+    """How many members every combination of two or more chosen audiences shares,
+    with one row for each audience in it.
+
+    Each customer is reduced to a bit mask of audiences and the masks are counted;
+    all combinations are then read off those few counts."""
+    ids = sorted(set(segment_ids))
+    bits = {s: 1 << i for i, s in enumerate(ids)}
+    mask = F.bit_or(F.create_map(*[F.lit(x) for s, b in bits.items() for x in (s, b)])[F.col("segment_id").cast("int")])
+    masks = memberships.where(F.col("segment_id").isin(*ids)).groupBy("customer_id").agg(mask.alias("mask")) \
+        .groupBy("mask").agg(F.count("*").alias("n"))
+
+    def held(chosen: tuple[int, ...]):
+        wanted = F.lit(sum(bits[s] for s in chosen))
+        return F.coalesce(F.sum(F.when(F.col("mask").bitwiseAND(wanted) == wanted, F.col("n"))), F.lit(0))
+
+    chosen = [c for n in range(1, len(ids) + 1) for c in combinations(ids, n)]
+    place = {c: f"c{i}" for i, c in enumerate(chosen)}
+    rows = F.array(*[F.struct(
+        F.lit("+".join(map(str, c))).alias("combination"), F.lit(s).alias("segment_id"),
+        F.col(place[c]).alias("intersection"), F.col(place[s,]).alias("size")) for c in chosen if len(c) > 1 for s in c])
+    return masks.agg(*[held(c).alias(name) for c, name in place.items()]).select(F.explode(rows).alias("r")).select(
+        "r.*", F.try_divide("r.intersection", "r.size").alias("share"))
+
+
 def compute_ranks(memberships: DataFrame) -> DataFrame:
     """Each (segment, compute time) with its recency rank (1 = latest). The
     window runs over distinct compute times, a few rows per segment."""

@@ -3,7 +3,7 @@ deliver, log the run and advance the checkpoint."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from reachline.functions import accepted_key, email_norm, strip, to_double_loose
 from reachline.operators import activation as X
@@ -112,7 +112,8 @@ def run_sync(records: DataFrame, store: str, sender, checkpoint_default=None, ba
     read = records if cp is None else records.where(F.col("updated_at") > ts(cp))
     retries = read_current(spark, f"{store}/retry")
     if retries is not None:
-        read = read.unionByName(retries.join(read.select("record_id").distinct(), "record_id", "left_anti"))
+        read = read.unionByName(retries.join(read.select("record_id").distinct(), "record_id", "left_anti")
+                                .select(records.columns))
     rows = sync_rows(read)
     synced = X.assign_batches(rows.where(F.col("outcome") == "synced"), "record_id", batch_size)
     skipped = rows.where(F.col("outcome") == "skipped").withColumn("batch_id", F.lit(None).cast("bigint"))
@@ -132,9 +133,14 @@ def run_sync(records: DataFrame, store: str, sender, checkpoint_default=None, ba
                         F.max("updated_at").alias("max_cursor")) \
         .crossJoin(outcomes.agg(F.coalesce(F.sum("synced"), F.lit(0)).alias("rows_synced"),
                                 F.coalesce(F.sum("failed"), F.lit(0)).alias("rows_failed")))
-    refused = outcomes.where("failed > 0").select("batch_id", F.lit(True).alias("_refused"))
-    stored.join(refused, "batch_id", "left").withColumn(
-        "outcome", F.when(F.col("_refused"), "failed").otherwise(F.col("outcome"))).select(stored.columns) \
+    # Without a list of refused places, a refusal counts for the whole batch.
+    refused = outcomes.where("failed > 0").select("batch_id", F.lit(True).alias("_any"), "refused", "error")
+    place = F.row_number().over(Window.partitionBy("batch_id").orderBy("record_id")) - 1
+    sent = stored.where("batch_id is not null").withColumn("_place", place).join(refused, "batch_id", "left").withColumn(
+        "_failed", F.col("_any") & F.coalesce(F.array_contains("refused", F.col("_place")), F.lit(True)))
+    sent.withColumn("outcome", F.when(F.col("_failed"), "failed").otherwise(F.col("outcome"))) \
+        .withColumn("error", F.when(F.col("_failed"), F.col("error"))).select(*stored.columns, "error") \
+        .unionByName(stored.where("batch_id is null"), allowMissingColumns=True) \
         .write.mode("overwrite").parquet(f"{run_dir}/rows")
     stored = spark.read.parquet(f"{run_dir}/rows")
     c = counts.collect()[0]
@@ -152,13 +158,30 @@ def run_sync(records: DataFrame, store: str, sender, checkpoint_default=None, ba
         merge_into_store(spark, synced_records, f"{store}/profiles", as_of)
         write_version(P.merge_attributes(read_current(spark, f"{store}/attributes"),
                                          P.upsert_attributes(synced_records)), f"{store}/attributes")
-        write_version(read.join(stored.where(F.col("outcome") == "failed").select("record_id"), "record_id",
-                                "left_semi").select(records.columns), f"{store}/retry")
+        failed = stored.where(F.col("outcome") == "failed").select("record_id", "payload", "error")
+        write_version(read.join(failed, "record_id").select(*records.columns, "payload", "error"), f"{store}/retry")
         if reached is not None:
             write_text_atomic(spark, f"{store}/_CHECKPOINT", reached)
     return stored
 
 
+def failed_delivery_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Two syncs in a row: the destination refuses one email domain in the first, and
+    gets those records again in the second, together with newer changes. One row per
+    record with its first outcome, the run that delivered it and how often it was sent."""
+    store = new_work_dir(spark, "delivery_replay")
+    records = tables(spark, root)("customer_records")
+    first = run_sync(records.where(F.col("updated_at") <= ts("2025-01-01 00:00:00")), store,
+                     X.SuppressingSender("@example.com"), SYNC_CHECKPOINT, run_id="run-1")
+    second = run_sync(records, store, X.AcceptAllSender(), run_id="run-2")
+    runs = first.withColumn("run", F.lit(1)).unionByName(second.withColumn("run", F.lit(2)))
+    return runs.groupBy("record_id").agg(
+        F.min_by("external_id", "run").alias("external_id"), F.min_by("email", "run").alias("email"),
+        F.min_by("outcome", "run").alias("first_outcome"),
+        F.min(F.when(F.col("outcome") == "synced", F.col("run"))).alias("delivered_run"),
+        F.count(F.when(F.col("outcome") != "skipped", True)).cast("int").alias("attempts"))
+
+
 def reverse_etl_sync(spark: SparkSession, root: str) -> DataFrame:
     """One sync run of records changed since 2024-01-01 to an attribute destination; returns the per-record
     outcomes.

@@ -50,7 +50,7 @@ t AS (SELECT record_id, external_id,
           CASE WHEN email IS NOT NULL THEN '"email":' || to_json(email) END,
           CASE WHEN first_name IS NOT NULL THEN '"first_name":' || to_json(first_name) END,
           CASE WHEN home_city IS NOT NULL THEN '"home_city":' || to_json(home_city) END,
-          CASE WHEN ltv IS NOT NULL THEN '"ltv":' || to_json(ltv) END,
+          CASE WHEN ltv IS NOT NULL AND CAST(ltv AS VARCHAR) NOT ILIKE '%nan%' THEN '"ltv":' || to_json(ltv) END,
           CASE WHEN email_subscribe IS NOT NULL THEN '"email_subscribe":' || to_json(email_subscribe) END,
           CASE WHEN loyalty_tier IS NOT NULL THEN '"loyalty_tier":' || to_json(loyalty_tier) END],
           lambda x: x IS NOT NULL), ',') || '}}' AS traits

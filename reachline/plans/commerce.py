@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from reachline.functions import utc_date
 from reachline.operators import metrics as M
 from reachline.operators import reshape as R
+from reachline.operators.journeys import journey_performance as messages_to_orders
 from reachline.plans.gold import gold
 from reachline.session import new_work_dir
 from reachline.sources.files import scan_snapshot
@@ -24,6 +25,12 @@ def qualifying_orders(spark: SparkSession, root: str) -> DataFrame:
     return o.select("order_id", "customer_id", "processed_at", "total_price_usd")
 
 
+def journey_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Reception of journey messages per template, and the orders of the 14 days after them."""
+    t = tables(spark, root)
+    return messages_to_orders(t("message_deliveries"), M.qualifying_orders(t("shop_orders")))
+
+
 def campaign_kpi_report(spark: SparkSession, root: str) -> DataFrame:
     """Campaign KPIs for the window, written with the window they cover."""
     t = tables(spark, root)

@@ -11,12 +11,17 @@ from reachline.operators import audiences as A
 from reachline.operators import customers as C
 from reachline.operators import gold as G
 from reachline.operators import profiles as P
+from reachline.operators.common import ts
+from reachline.operators.graph import resolve_identities
 from reachline.plans.gold import AS_OF, gold
 from reachline.session import new_work_dir
 from reachline.sources.incremental import scan_incremental
 from reachline.sources.tables import tables
 from reachline.sources.versions import read_current, write_version
 
+#: Records from here on come as a second run, merged into what earlier ones left.
+MERGE_FROM = "2024-07-01 00:00:00"
+
 
 def profiles(spark: SparkSession, root: str) -> DataFrame:
     """Profiles merged from all source records (lazy)."""
@@ -96,6 +101,57 @@ def merge_address_snapshot(spark: SparkSession, history_base: str, snapshot: Dat
     return write_version(merged, history_base)
 
 
+def scd2_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Address history up to July 2024 with the addresses set since then merged in."""
+    records = tables(spark, root)("customer_records")
+    store = f"{new_work_dir(spark, 'address_history')}/history"
+    write_version(P.scd2_history(records.where(F.col("updated_at") < ts(MERGE_FROM))), store)
+    snapshot = P.latest_addresses(records.where(F.col("updated_at") >= ts(MERGE_FROM)))
+    return spark.read.parquet(merge_address_snapshot(spark, store, snapshot, F.col("updated_at")))
+
+
+def merge_source_run(spark: SparkSession, records: DataFrame, store: str, source_id: int, as_of=AS_OF) -> None:
+    """Merge what one sync run from a source connection brought into the stored
+    profiles, attributes and identities, and report what was new."""
+    merge_into_store(spark, records, store, as_of)
+    known = read_current(spark, f"{store}/attributes")
+    before = known.count() if known is not None else 0
+    merged = write_version(P.merge_attributes(known, P.upsert_attributes(records, source_id)), f"{store}/attributes")
+    write_version(P.merge_identities(read_current(spark, f"{store}/identities"), records, source_id), f"{store}/identities")
+    spark.createDataFrame([(source_id, spark.read.parquet(merged).count() - before)],
+                          "source_connection_id int, attributes_added bigint").write.mode("append").parquet(
+        f"{store}/attribute_counts")
+
+
+def profile_store_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Customers after a sync run from one source and a later one from another: who
+    created each profile, and which source gave each attribute first."""
+    records = tables(spark, root)("customer_records")
+    store = new_work_dir(spark, "profile_store")
+    merge_source_run(spark, records.where(F.col("updated_at") < ts(MERGE_FROM)), store, 1)
+    merge_source_run(spark, records.where(F.col("updated_at") >= ts(MERGE_FROM)), store, 2)
+    return stored_customers(spark, store)
+
+
+def stored_customers(spark: SparkSession, store: str) -> DataFrame:
+    """One row per stored profile with its sources and attributes."""
+    sources = read_current(spark, f"{store}/identities").groupBy("external_id").agg(
+        F.count("*").cast("int").alias("source_count"),
+        F.max(F.when(F.col("is_primary"), F.col("source_connection_id"))).alias("created_by"))
+    fields = F.struct("attribute_name", "attribute_value", "attribute_type", "source_connection_id")
+    held = read_current(spark, f"{store}/attributes").groupBy("external_id").agg(
+        F.sort_array(F.collect_list(fields)).alias("attributes"))
+    empty = F.array().cast(held.schema["attributes"].dataType)
+    return read_current(spark, f"{store}/profiles").join(sources, "external_id").join(held, "external_id", "left").select(
+        "external_id", "email", "phone", "first_name", "last_name", "source_count", "created_by",
+        F.coalesce("attributes", empty).alias("attributes"))
+
+
+def identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind every source record, found through shared ids, emails and phones."""
+    return resolve_identities(tables(spark, root)("customer_records"))
+
+
 def scd2_current(spark: SparkSession, root: str) -> DataFrame:
     """The open address version per customer."""
     return P.scd2_current(P.scd2_history(tables(spark, root)("customer_records")))

@@ -13,6 +13,7 @@ from reachline.operators import quality as Q
 from reachline.operators.common import ts
 from reachline.plans.gold import gold
 from reachline.session import new_work_dir
+from reachline.sources.files import stored
 from reachline.sources.tables import tables
 
 ACCEPTED_STATUSES = ["paid", "partially_paid", "partially_refunded", "refunded", "authorized", "pending", "voided"]
@@ -166,6 +167,44 @@ def data_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     return run_checks(spark, checks, new_work_dir(spark, "data_quality"))
 
 
+#: Tests declared for the marts: columns never null, keys, ranges and accepted values.
+MART_TESTS = {
+    "profile_360": {"not_null": ["customer_id", "external_id"], "unique": ["customer_id", "external_id"]},
+    "segment_health": {"not_null": ["segment_id", "name"], "unique": ["segment_id"],
+                       "accepted_range": {"members": (0, None)}},
+    "activation_performance": {"not_null": ["job_id"], "unique": ["job_id"], "accepted_range": {"total_runs": (0, None)}},
+    "latest_insight": {"not_null": ["customer_id"], "unique": ["customer_id"], "accepted_range": {"churn_score": (0, 1)},
+                       "accepted_values": {"priority": ["priority_followup", "monitor", "healthy"]}},
+    "flatten_recommendations": {"not_null": ["run_id", "goal", "recommendation_index"]},
+}
+
+
+def mart_checks(built: dict[str, DataFrame], declared: dict = MART_TESTS) -> dict[str, DataFrame]:
+    """The failing rows of every declared test, named ``mart column test``."""
+    checks = {}
+    for mart, tests in declared.items():
+        rows = built[mart]
+        for c in tests.get("not_null", []):
+            checks[f"{mart} {c} not_null"] = Q.check_not_null(rows, [c])
+        for c in tests.get("unique", []):
+            checks[f"{mart} {c} unique"] = Q.check_unique(rows, [c])
+        for c, (low, high) in tests.get("accepted_range", {}).items():
+            checks[f"{mart} {c} accepted_range"] = Q.check_range(rows, c, low, high)
+        for c, values in tests.get("accepted_values", {}).items():
+            checks[f"{mart} {c} accepted_values"] = Q.check_values(rows, c, accepted=values)
+    return checks
+
+
+def mart_tests(spark: SparkSession, root: str, fail_on_error: bool = False) -> DataFrame:
+    """Build the marts once and run every test declared for them. Failing rows are kept
+    for inspection and the run is recorded as failed; with ``fail_on_error`` it also raises."""
+    from reachline.plans import marts
+    built = {name: stored(getattr(marts, name)(spark, root), name) for name in MART_TESTS}
+    report = run_checks(spark, mart_checks(built), new_work_dir(spark, "mart_tests"), fail_on_error)
+    part = F.split("check_name", " ")
+    return report.select(part[0].alias("mart"), part[1].alias("column"), part[2].alias("test"), "failures", "status")
+
+
 # ---------------------------------------------------------------------------
 # Freshness and health
 # ---------------------------------------------------------------------------
