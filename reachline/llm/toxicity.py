@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachline.llm.common import bounded_sample
+from reachline.llm.common import bounded_sample, stored
 from reachline.llm.linear import fit_linear, sigmoid
 
 #: Words naming groups of people, by kind; those of one kind are swapped in turn.
@@ -82,7 +82,8 @@ def learn_toxicity(labelled: DataFrame, sample: int = SAMPLE, vocabulary: int =
     """Fit on rows of (``doc_id``, ``text``, ``label`` 0 or 1), on about ``sample``
     of them. Rows without a label are left out; with none left, or only one label,
     every text gets the same score."""
-    rows = bounded_sample(labelled.where("label is not null and text is not null"), id_col, sample)
+    rows = stored(bounded_sample(labelled.where("label is not null and text is not null"), id_col, sample).select(
+        id_col, "text", "label"), "toxicity-sample")
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return ToxicityModel({}, 6.0 if counts.get(1) else -6.0)
@@ -97,7 +98,7 @@ def learn_toxicity(labelled: DataFrame, sample: int = SAMPLE, vocabulary: int =
             out.append([[place[m] for m in place.keys() & marks(w)] for w in (words, {SWAPS.get(w, w) for w in words})])
         return pd.DataFrame(out, columns=["own", "swapped"])
 
-    got = rows.orderBy(id_col).select("label", places("text").alias("p")).select("label", "p.*").toPandas()
+    got = rows.select(id_col, "label", places("text").alias("p")).select(id_col, "label", "p.*").orderBy(id_col).toPandas()
     x, swapped = (np.zeros((len(got), len(known)), np.float32) for _ in range(2))
     for m, column in ((x, got["own"]), (swapped, got["swapped"])):
         for i, k in enumerate(column):
