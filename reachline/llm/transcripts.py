@@ -8,10 +8,15 @@ likely sequence (Viterbi) gives every line its role.
 A conversation is decoded in blocks of turns. What a block does to the scores of
 the roles is a small matrix, so very long conversations are decoded in parallel:
 first the matrices, then the roles at the borders, then the lines.
+
+A transcript held in one text has no turns yet. There every line either opens a
+turn or goes on with the one before, the same model decides which, and the lines
+of a turn are joined again.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +39,12 @@ MARKED = 12.0
 ASKS = {"system": -1.0, "user": 0.5, "assistant": -0.3}
 #: Turn numbers in a block.
 BLOCK = 256
+#: Tags that open a turn also in the middle of a line, and the one that ends a turn.
+TAG = re.compile(r"(?<=[^\n])(?=<\|im_start\|>|\[/?INST\])")
+END_TAG = re.compile(r"\s*<\|im_end\|>\s*$")
+SPEAKERS = [re.compile(MARKERS[r], re.ASCII) for r in ROLES]
+#: How likely a line without a marker opens a turn when no empty line precedes it.
+OPENS = 0.02
 
 
 def marker(text: Column) -> Column:
@@ -153,3 +164,104 @@ def recover_roles(turns: DataFrame) -> DataFrame:
     return alone.select("conv_id", "turn", "text", "role").unionByName(decoded).select(
         "conv_id", "turn", "text", role.alias("role"), content.alias("content")).withColumn(
         "rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "content", F.lit("\n")))
+
+
+def speaker(line: str) -> tuple[int | None, int]:
+    """The role (its place in ROLES) whose marker a line starts with, and where the
+    message begins."""
+    for role, pattern in enumerate(SPEAKERS):
+        if found := pattern.match(line):
+            return role, found.end()
+    return None, 0
+
+
+def unnamed_between(text: str) -> tuple[int, int]:
+    """How often one passage set off by an empty line stands between two named turns,
+    and how often both are of one role, so that the passage was someone else's turn."""
+    total = same = passages = 0
+    before, blank = None, False
+    for line in TAG.sub("\n", text).split("\n"):
+        if not line.strip():
+            blank = True
+            continue
+        role, _ = speaker(line)
+        if role is None:
+            passages += blank
+        else:
+            if passages == 1 and before:
+                total += 1
+                same += role == before
+            before, passages = role, 0
+        blank = False
+    return total, same
+
+
+def find_turns(text: str, opens_after_blank: float) -> list[tuple[str, str]]:
+    """(role, content) of each turn of a transcript."""
+    follow, asks = FOLLOW.T.tolist(), [ASKS[r] for r in ROLES]
+    odds = {blank: (float(np.log(p)), float(np.log(1 - p))) for blank, p in ((False, OPENS), (True, opens_after_blank))}
+    lines = TAG.sub("\n", text).split("\n")
+    score, back, blank = None, [], False
+    for i, line in enumerate(lines):
+        if not line.strip():
+            blank = True
+            continue
+        named, begin = speaker(line)
+        opens, goes_on = odds[blank] if named is None else (0.0, 0.0)
+        own = asks if line.rstrip().endswith("?") else (0.0, 0.0, 0.0)
+        came, scores = [], []
+        for role in range(3):
+            if score is None:
+                best, source = float(START[role]), None
+            else:
+                each = [a + b for a, b in zip(score, follow[role])]
+                best = max(each)
+                source = each.index(best)
+            best += opens + (MARKED if named == role else 0.0)
+            new = score is None or best > score[role] + goes_on
+            came.append((new, source if new else role))
+            scores.append((best if new else score[role] + goes_on) + own[role])
+        back.append((i, begin, came))
+        score, blank = scores, False
+    if score is None:
+        return []
+    turns, role, end = [], score.index(max(score)), len(lines)
+    for i, begin, came in reversed(back):
+        new, source = came[role]
+        if new:
+            # A marker is part of the message where the line does not open its role's turn.
+            said = [lines[i][begin:], *lines[i + 1:end]]
+            turns.append((ROLES[role], END_TAG.sub("", "\n".join(said)).strip()))
+            end = i
+        role = source
+    return turns[::-1]
+
+
+def recover_turns(transcripts: DataFrame, id_col: str = "conv_id", text_col: str = "text") -> DataFrame:
+    """The turns of transcripts that are each held in one text: one row per turn with
+    the transcript's id, ``turn`` (from 0), the recovered ``role``, ``content`` (without
+    its marker) and ``rendered``, the turn in canonical form.
+
+    A turn begins at a speaker marker. A turn of an unnamed speaker is told by the
+    roles around it, mostly after an empty line; whether empty lines separate turns or
+    only paragraphs is learned from all transcripts. Null and blank texts have no
+    turns. Other columns are left out.
+    """
+    texts = transcripts.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([unnamed_between(t) for t in batch["_text"]], columns=["total", "same"]).sum().to_frame().T
+
+    seen = texts.select("_text").mapInPandas(count, "total long, same long").agg(F.sum("total"), F.sum("same")).first()
+    opens_after_blank = ((seen[1] or 0) + 0.5) / ((seen[0] or 0) + 2.5)
+
+    @F.pandas_udf("array<struct<role string, content string>>")
+    def turns(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([[dict(role=r, content=c) for r, c in find_turns(t, opens_after_blank)] for t in batch],
+                            dtype=object)
+
+    return texts.select(id_col, F.posexplode(turns("_text")).alias("turn", "_t")).select(
+        id_col, "turn", "_t.role", "_t.content").withColumn(
+        "rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "content", F.lit("\n")))

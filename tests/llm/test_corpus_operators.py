@@ -316,6 +316,37 @@ def test_blocks_give_the_same_roles_as_one_pass(spark, monkeypatch):
     assert np.mean(right) > 0.97
 
 
+def test_turns_are_found_in_whole_transcripts(spark):
+    """Invented chats, each held in one text."""
+    chats = {
+        1: "User: hi\nAssistant: hello",
+        2: "Human: two things.\nFirst, the price.\nSecond, the size?\nAssistant: Sure.\n\nIt is 5.\n\nAnd small.\nHuman: Answer: fine",
+        3: "[INST] hi there [/INST] hello [INST] bye",
+        4: "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello\nyou<|im_end|>",
+        5: None,
+    }
+    found = {}
+    for r in transcripts.recover_turns(spark.createDataFrame(list(chats.items()), "conv_id int, text string")).orderBy(
+            "conv_id", "turn").collect():
+        found.setdefault(r.conv_id, []).append((r.role, r.content))
+    assert found == {
+        1: [("user", "hi"), ("assistant", "hello")],
+        2: [("user", "two things.\nFirst, the price.\nSecond, the size?"), ("assistant", "Sure.\n\nIt is 5.\n\nAnd small."),
+            ("user", "Answer: fine")],
+        3: [("user", "hi there"), ("assistant", "hello"), ("user", "bye")],
+        4: [("user", "hi"), ("assistant", "hello\nyou")],
+    }
+
+
+def test_unnamed_turns_are_told_from_paragraphs(spark):
+    """Invented chats in which empty lines set off the turns of a speaker without a name."""
+    chats = [(i, "User: what now?\n\nwait a bit\nor two\nUser: and then?\n\ngo on") for i in range(30)]
+    rows = transcripts.recover_turns(spark.createDataFrame(chats, "conv_id int, text string")).where("conv_id = 7").orderBy(
+        "turn").collect()
+    assert [(r.role, r.content) for r in rows] == [("user", "what now?"), ("assistant", "wait a bit\nor two"),
+                                                   ("user", "and then?"), ("assistant", "go on")]
+
+
 def test_empty_tables(spark, nothing):
     labelled = nothing.select("doc_id", "text", F.lit(1).alias("label"))
     text = F.col("text")
@@ -325,6 +356,7 @@ def test_empty_tables(spark, nothing):
                nothing.select(language.identify_language(text, language.learn_languages(nothing))),
                nothing.select(toxicity.toxicity_score(text, toxicity.learn_toxicity(labelled))),
                sampling.with_next(nothing), sampling.fingerprints(nothing),
+               transcripts.recover_turns(nothing, id_col="doc_id"),
                transcripts.recover_roles(nothing.select(F.col("doc_id").alias("conv_id"), F.lit(1).alias("turn"), "text"))):
         assert df.count() == 0
 
