@@ -1,13 +1,17 @@
 """Licence notices in texts, by likeness to templates.
 
-Lines and paragraphs are reduced to lower-case words and compared with the
-licence templates by the Dice coefficient of their word pairs. Two sets of a and b
-pairs can reach a coefficient d only if a lies between b d / (2 - d) and
-b (2 - d) / d, so templates of another size are never compared.
+Passages are reduced to lower-case words and compared with the licence templates by
+the Dice coefficient of their word pairs. Two sets of a and b pairs can reach a
+coefficient d only if a lies between b d / (2 - d) and b (2 - d) / d, and if they
+share b d / (2 - d). So only texts with that many pairs of a template are searched,
+by windows of the allowed size that start at one of its pairs: a notice is found
+wherever it stands. Whole lines and paragraphs are compared as well, as one that
+repeats itself may be longer than a window.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
@@ -43,6 +47,8 @@ TEMPLATES = [
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
 ]
 WORD = re.compile(r"[^\W_]+")
+#: Signs that close a notice.
+CLOSING = re.compile(r"[^\w\s]*")
 
 
 def pairs(text: str) -> frozenset[tuple[str, str]]:
@@ -57,7 +63,7 @@ class Matcher:
         self.least = least
         self.known = sorted(((len(p), name, p) for name, t in templates if (p := pairs(t))), key=lambda x: x[:2])
         self.sizes = [k[0] for k in self.known]
-        self.longest = self.sizes[-1] * (2 - least) / least if self.known else 0
+        self.pairs = frozenset().union(*(p for _, _, p in self.known))
 
     def best(self, text: str) -> tuple[float, str] | None:
         """The likeliest licence of a piece of text; ties go to the first name."""
@@ -68,23 +74,65 @@ class Matcher:
         score, name = min(found, default=(0.0, ""))
         return (-score, name) if -score >= self.least else None
 
+    def windows(self, text: str, likely: list[tuple[int, str, frozenset]]) -> list[tuple[float, int, str, int, int]]:
+        """(-coefficient, -length, licence, start, end) of the best window from each
+        place where a pair of a likely template stands, if it is like enough."""
+        places = [m.span() for m in WORD.finditer(text)]
+        low = [text[a:b].lower() for a, b in places]
+        own = list(zip(low, low[1:]))
+        found = []
+        for n, name, template in likely:
+            longest = math.floor(n * (2 - self.least) / self.least + 1e-9)
+            fewest = max(1, math.ceil(n * self.least / (2 - self.least) - 1e-9))
+            at = [i for i, p in enumerate(own) if p in template]
+            for i, last in zip(at, at[fewest - 1:]):
+                if last - i >= longest:
+                    continue
+                seen, shared, best, end = set(), 0, 0.0, i
+                for j, p in enumerate(own[i:i + longest], i):
+                    if p not in seen:
+                        seen.add(p)
+                        shared += p in template
+                    score = 2 * shared / (len(seen) + n)
+                    if score > best:
+                        best, end = score, j
+                if best >= self.least:
+                    a, b = places[i][0], CLOSING.match(text, places[end + 1][1]).end()
+                    found.append((-best, a - b, name, a, b))
+        return sorted(found)
+
     def scan(self, text: str) -> list[tuple[str, float, str]]:
-        """(licence, coefficient, notice) for each licence found, at its best place."""
+        """(licence, coefficient, notice) for each licence found, at its best place.
+        Where notices overlap, the likeliest counts."""
+        words = WORD.findall(text.lower())
+        shared = self.pairs.intersection(zip(words, words[1:]))
+        likely = [k for k in self.known if k[0] and len(shared & k[2]) >= k[0] * self.least / (2 - self.least) - 1e-9]
+        if not likely:
+            return []
         found: dict[str, tuple[float, str]] = {}
-        paragraphs = text.split("\n\n")
-        for piece in (*text.split("\n"), *(p for p in paragraphs if "\n" in p)):
-            # Distinct pairs may be far fewer than words, so only the shortest texts are skipped by length.
-            hit = self.best(piece) if len(piece) > 5 else None
-            if hit and hit[0] > found.get(hit[1], (0.0, ""))[0]:
-                found[hit[1]] = (hit[0], piece)
+        taken = bytearray(len(text))
+        for score, _, name, a, b in self.windows(text, likely):
+            if taken.find(1, a, b) < 0:
+                taken[a:b] = b"\1" * (b - a)
+                found.setdefault(name, (-score, text[a:b]))
+        for gap in ("\n", "\n\n"):
+            a = 0
+            for piece in text.split(gap):
+                b = a + len(piece)
+                # Distinct pairs may be far fewer than words, so only the shortest texts are skipped by length.
+                if len(piece) > 5 and (gap == "\n" or "\n" in piece) and taken.find(1, a, b) < 0:
+                    hit = self.best(piece)
+                    if hit and hit[0] > found.get(hit[1], (0.0, ""))[0]:
+                        found[hit[1]] = (hit[0], piece)
+                a = b + len(gap)
         return sorted((name, score, piece) for name, (score, piece) in found.items())
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id and ``licenses``, an array of (``license``,
-    ``dice``, ``notice``) for every licence whose template some line or paragraph
-    matches with a coefficient of ``least`` or more. Empty for null texts and texts
+    ``dice``, ``notice``) for every licence whose template some passage matches with
+    a coefficient of ``least`` or more. Empty for null texts and texts
     without a notice. Other columns are left out."""
     templates = templates or TEMPLATES
 

@@ -275,6 +275,19 @@ def test_licence_matches_equal_brute_force(spark):
         assert found <= want and bool(found) == bool(want)
 
 
+def test_licence_notices_are_found_anywhere_in_a_text():
+    matcher = licenses.Matcher(licenses.TEMPLATES, 0.8)
+    around = "Some words of the author stand here"
+    for name, t in licenses.TEMPLATES:
+        for text in (f"{around}. {t} {around}.", f"{around}\n{around} {t[:20]}{t[20:].replace(' ', chr(10), 1)} {around}"):
+            assert [(n, round(d, 6)) for n, d, _ in matcher.scan(text)] == [(name, 1.0)], text
+    assert matcher.scan("Copyright 2020 Acme. Released under the MIT License.") == [
+        ("MIT", 1.0, "Released under the MIT License.")]
+    both = "Code: licensed under the MIT License. Texts: licensed under CC BY-SA 4.0."
+    assert [n for n, _, _ in matcher.scan(both)] == ["CC-BY-SA-4.0", "MIT"]
+    assert matcher.scan(f"{around}, under the license of the work, released in public.") == []
+
+
 def jaccard(a, b):
     a, b = Counter(WORD.findall(a)), Counter(WORD.findall(b))
     return sum((a & b).values()) / max(1, sum((a | b).values()))
