@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from reachline.llm.common import words
 
 SYMBOLS = r"[#*$%&|<>]"
-#: Separators between menu items, and how many make a line a menu.
-MENU, MENU_ITEMS = r" [|>»·•] ", 3
+#: Separators between menu items, how many make a line a menu, and how many words
+#: its items have on average at most.
+MENU, MENU_ITEMS, ITEM_WORDS = r" [|>»·•] ", 3, 4
 #: Phrases of site notices; a line with one fails if it has fewer characters than this.
 BOILERPLATE = (r"(?i)(all rights reserved|cookie policy|privacy policy|terms of (use|service)|accept cookies|"
                r"enable javascript|sign up for our newsletter|click here to|share this (page|article|post))")
@@ -60,11 +61,18 @@ def text_counts(text: Column) -> Column:
         repeated_words(w).alias("n_repeat_words")))
 
 
+def is_menu(line: Column) -> Column:
+    """Whether a line is a row of short items. Long texts on one line may hold some
+    separators too, but far apart."""
+    signs, parts = F.regexp_count(line, F.lit(MENU)), F.regexp_count(line, F.lit(r"[^ \t-\r]+"))
+    return (signs >= MENU_ITEMS) & (parts - signs <= (signs + 1) * ITEM_WORDS)
+
+
 def line_fails(line: Column, max_symbols: float = 0.1) -> Column:
     """Whether a line breaks the punctuation, navigation or boilerplate rule."""
     noise = F.regexp_count(line, F.lit(r"[#*$%&|<>{}^~=]|!!"))
     return ((noise > F.length(line) * max_symbols)
-            | (F.regexp_count(line, F.lit(MENU)) >= MENU_ITEMS)
+            | is_menu(line)
             | ((F.length(line) < BOILERPLATE_CHARS) & line.rlike(BOILERPLATE)))
 
 

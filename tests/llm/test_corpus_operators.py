@@ -181,6 +181,13 @@ def test_lines_that_fail_are_removed(spark):
     assert not rows[2].kept and not rows[2].base_failed
 
 
+def test_a_long_line_with_some_separators_is_no_menu(spark):
+    text = " ".join(f"word{i}" + (" |" if i % 700 == 5 else "") for i in range(5000)) + "."
+    menu = "Home page | Latest news of today | Shop | About us"
+    row = line_rules.judge_documents(spark.createDataFrame([(1, f"{text}\n{menu}")], "doc_id int, text string")).first()
+    assert row.kept and row.clean_text == text
+
+
 def held_out(df, truth, column):
     rows = df.where("held_out").join(truth, "doc_id").select(column, "truth").collect()
     return np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
