@@ -5,7 +5,7 @@ longest prefix its character map knows, and records for every byte it writes
 which source byte it stems from. Pieces tile the normalised text, so looking up
 their borders in that alignment gives each piece its byte span in the source.
 A model whose map is empty only marks blanks, and the alignment is then known
-without a lookup.
+without a lookup, unless the text itself holds the sign that marks them.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ class Codec:
         ids = np.asarray(ids, np.int64)
         if not len(ids):
             return ids, ids
-        if self.plain and not (ids == self.unknown).any():
+        if self.plain and BLANK not in text and not (ids == self.unknown).any():
             ends = np.cumsum(self.widths[ids]) - self.prefixed
             return np.maximum(np.concatenate([[0], ends[:-1]]), 0), ends
         pieces = self.pieces.encode(text, return_type=bytes)

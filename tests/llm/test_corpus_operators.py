@@ -60,6 +60,12 @@ def test_spans_are_the_source_bytes_of_the_pieces(odd):
         assert b"".join(text[a:b] for a, b in zip(r.starts, r.ends)) == text
         found = model.pieces.encode_as_offset_mapping(text)["offsets"]
         assert list(zip(r.starts, r.ends)) == [tuple(x) for x in found]
+    # The sign that marks blanks, as part of a text.
+    for text in ("a▁b cat", "▁▂▃▅▇ load ▁", "▁", " ▁ x"):
+        text = text.encode()
+        starts, ends = model.spans(text, model.encode(text))
+        assert list(zip(starts.tolist(), ends.tolist())) == [
+            tuple(x) for x in model.pieces.encode_as_offset_mapping(text)["offsets"]]
 
 
 def test_spans_through_a_character_map():
