@@ -39,8 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as its source's weight asks, at least once."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    """Each document as often as its source's weight asks, at least once, in the
+    order of the mixture: passes follow each other, and sources are interleaved.
+
+    The files written from this hold one stretch of that order each. Encoding keeps
+    the order within a stretch, but may take the stretches in another one."""
+    return mixing.mix_sources(docs).orderBy("mix_pass", "mix_order", "doc_id").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -263,6 +263,16 @@ def test_mixture_keeps_all_documents_and_its_limit(spark):
     assert len({(r.doc_id, r.mix_pass) for r in draws}) == len(draws)
 
 
+def test_pipeline_hands_on_the_order_of_the_mixture(spark):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(i, "word " * 5, "small" if i % 10 == 0 else "large") for i in range(600)],
+                                 "doc_id long, text string, source string")
+    rows = [r.doc_id for r in corpus_pipeline.mix(spark, docs, "").collect()]
+    drawn = sorted((r.mix_pass, r.mix_order, r.doc_id) for r in mixing.mix_sources(docs).collect())
+    assert rows == [d for _, _, d in drawn] and len(rows) > 600
+    assert all(a != b for a, b in zip(rows, rows[1:]))
+
+
 def test_mixture_budget_and_entropy(spark):
     docs = spark.createDataFrame([(i, "a b", "x" if i % 10 else "y") for i in range(5000)],
                                  "doc_id long, text string, source string")
