@@ -159,8 +159,9 @@ def recover_roles(turns: DataFrame) -> DataFrame:
     decoded = chained.join(borders, ["conv_id", "block"], "left").groupBy("conv_id", "block").applyInPandas(
         decode, f"conv_id {key}, turn {number}, text string, role int")
     role = F.get(F.array(*[F.lit(r) for r in ROLES]), F.col("role"))
-    content = F.trim(F.regexp_replace(F.regexp_replace(F.regexp_replace(
-        F.col("text"), MARKERS["system"], ""), MARKERS["user"], ""), MARKERS["assistant"], ""))
+    text = F.col("text")
+    # Only the marker itself goes: what follows may look like another one.
+    content = F.trim(F.coalesce(*[F.when(text.rlike(p), F.regexp_replace(text, p, "")) for p in MARKERS.values()], text))
     return alone.select("conv_id", "turn", "text", "role").unionByName(decoded).select(
         "conv_id", "turn", "text", role.alias("role"), content.alias("content")).withColumn(
         "rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "content", F.lit("\n")))

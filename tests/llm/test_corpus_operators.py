@@ -352,6 +352,14 @@ def test_blocks_give_the_same_roles_as_one_pass(spark, monkeypatch):
     assert np.mean(right) > 0.97
 
 
+def test_only_one_marker_is_removed(spark):
+    """Invented chat turns."""
+    rows = transcripts.recover_roles(spark.createDataFrame(
+        [(1, 0, "System: Question: is the topic"), (1, 1, "User: Answer: yes or no"), (1, 2, "fine")],
+        "conv_id int, turn int, text string")).orderBy("turn").collect()
+    assert [r.content for r in rows] == ["Question: is the topic", "Answer: yes or no", "fine"]
+
+
 def test_turns_are_found_in_whole_transcripts(spark):
     """Invented chats, each held in one text."""
     chats = {
