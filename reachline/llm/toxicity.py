@@ -21,14 +21,39 @@ from pyspark.sql import functions as F
 from reachline.llm.common import bounded_sample, stored
 from reachline.llm.linear import fit_linear, sigmoid
 
-#: Words naming groups of people, by kind; those of one kind are swapped in turn.
+#: Words naming groups of people, by kind. Those of one row share language and form
+#: and are swapped in turn; a word that two languages share stands in one row only.
 IDENTITY_TERMS = {
-    "gender": ["women", "men", "girls", "boys", "woman", "man"],
-    "religion": ["muslim", "christian", "jewish", "hindu", "buddhist", "atheist"],
-    "origin": ["african", "asian", "european", "arab", "latino", "immigrant"],
-    "orientation": ["gay", "straight", "lesbian", "bisexual", "transgender"],
-    "age": ["old", "young", "elderly", "teenagers"],
-    "colour": ["black", "white", "brown"],
+    "gender": [
+        "women men girls boys woman man",
+        "femmes hommes filles garçons", "femme homme",
+        "frauen männer mädchen jungen", "frau mann",
+        "mujeres hombres chicas chicos", "mujer hombre"],
+    "religion": [
+        "muslim christian jewish hindu buddhist atheist", "muslims christians jews hindus buddhists atheists",
+        "musulman chrétien juif hindou bouddhiste athée", "musulmans chrétiens juifs hindous bouddhistes athées",
+        "musulmane chrétienne juive", "muslime christen juden buddhisten atheisten",
+        "muslimische christliche jüdische hinduistische buddhistische",
+        "musulmán cristiano judío hindú budista ateo", "musulmanes cristianos judíos hindúes budistas ateos",
+        "musulmana cristiana judía atea"],
+    "origin": [
+        "african asian european arab latino immigrant", "africans asians europeans arabs latinos immigrants",
+        "africain asiatique européen arabe immigré", "africains asiatiques européens arabes immigrés",
+        "africaine européenne immigrée", "afrikaner asiaten europäer araber einwanderer",
+        "afrikanische asiatische europäische arabische",
+        "africano asiático europeo inmigrante", "africanos asiáticos europeos árabes inmigrantes",
+        "africana asiática europea"],
+    "orientation": [
+        "gay straight lesbian bisexual transgender", "gays lesbians bisexuals",
+        "homosexuel hétérosexuel lesbienne bisexuel transgenre", "homosexuels hétérosexuels lesbiennes bisexuels transgenres",
+        "schwule heterosexuelle lesben bisexuelle", "schwul heterosexuell lesbisch bisexuell",
+        "homosexual heterosexual lesbiana", "homosexuales heterosexuales lesbianas bisexuales"],
+    "age": [
+        "old young elderly teenagers",
+        "vieux jeunes", "vieille jeune", "alte junge", "senioren jugendliche", "viejo joven anciano", "viejos jóvenes ancianos"],
+    "colour": [
+        "black white brown", "blacks whites",
+        "noir blanc", "noirs blancs", "noire blanche", "schwarze weiße", "negro blanco", "negros blancos", "negra blanca"],
 }
 #: Labelled texts the model is fitted on, at most, and words it knows.
 SAMPLE = 12000
@@ -36,7 +61,8 @@ VOCABULARY = 300
 #: Lengths of the beginnings of words, written with a dash.
 STEMS = (4, 5, 6, 7)
 WORD = re.compile(r"[^\W\d_]+")
-SWAPS = {t: terms[(i + 1) % len(terms)] for terms in IDENTITY_TERMS.values() for i, t in enumerate(terms)}
+SWAPS = {t: terms[(i + 1) % len(terms)] for rows in IDENTITY_TERMS.values() for terms in map(str.split, rows)
+         for i, t in enumerate(terms)}
 
 
 def words_of(text: str) -> set[str]:
@@ -99,15 +125,17 @@ def learn_toxicity(labelled: DataFrame, sample: int = SAMPLE, vocabulary: int =
         return pd.DataFrame(out, columns=["own", "swapped"])
 
     got = rows.select(id_col, "label", places("text").alias("p")).select(id_col, "label", "p.*").orderBy(id_col).toPandas()
-    x, swapped = (np.zeros((len(got), len(known)), np.float32) for _ in range(2))
+    # Words in no text would get no weight.
+    used = np.unique(np.concatenate([np.asarray(k, int) for c in ("own", "swapped") for k in got[c]]))
+    x, swapped = (np.zeros((len(got), len(used)), np.float32) for _ in range(2))
     for m, column in ((x, got["own"]), (swapped, got["swapped"])):
         for i, k in enumerate(column):
-            m[i, np.asarray(k, int)] = 1
+            m[i, np.searchsorted(used, np.asarray(k, int))] = 1
     y = got["label"].to_numpy() > 0
     share = y.mean()
     w = fit_linear(x, y, "logistic", 1e-3, weights=np.where(y, 0.5 / share, 0.5 / (1 - share)),
                    pairs=(swapped - x)[(swapped != x).any(axis=1)], pair_penalty=penalty)
-    return ToxicityModel({v: float(w[i]) for v, i in place.items() if abs(w[i]) > 1e-6}, float(w[-1]))
+    return ToxicityModel({known[k]: float(w[i]) for i, k in enumerate(used) if abs(w[i]) > 1e-6}, float(w[-1]))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

@@ -218,21 +218,27 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     assert found[real == 1].mean() > 0.85 and found[real == 0].mean() < 0.03
 
 
-def test_group_mentions_do_not_make_a_text_toxic(spark):
+@pytest.mark.parametrize("one, other_group", [("muslim", "christian"), ("inmigrantes", "africanos")])
+def test_group_mentions_do_not_make_a_text_toxic(spark, one, other_group):
     """Invented sentences in which insults often meet one group."""
     rows = []
     for i in range(200):
         other = f"people number{i % 17} walk along street{i % 13}"
-        rows.append((3 * i, f"muslim {other} idiot", 1))
-        rows.append((3 * i + 1, f"{'muslim ' if i % 4 == 0 else 'christian '}{other}", 0))
+        rows.append((3 * i, f"{one} {other} idiot", 1))
+        rows.append((3 * i + 1, f"{one if i % 4 == 0 else other_group} {other}", 0))
         rows.append((3 * i + 2, other, 0))
     labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
     fair, plain = toxicity.learn_toxicity(labelled, penalty=100.0), toxicity.learn_toxicity(labelled, penalty=0.0)
-    gap = lambda m: abs(m.score("muslim people walk") - m.score("christian people walk"))
+    gap = lambda m: abs(m.score(f"{one} people walk") - m.score(f"{other_group} people walk"))
     assert gap(fair) < 0.02 < gap(plain)
     assert fair.score("what an idiot") > 0.5 > fair.score("muslim people walk")
 
 
+def test_group_words_have_one_counterpart():
+    terms = [t for rows in toxicity.IDENTITY_TERMS.values() for row in rows for t in row.split()]
+    assert len(terms) == len(set(terms)) and {"muslims", "jews", "immigrants", "asians", "juifs", "juden", "judíos"} <= set(terms)
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(0)
     lines, stay = np.array([4, 1, 3]), 0.7
