@@ -15,13 +15,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_single_csv(df: DataFrame, path: str, header: bool = True) -> str:
-    """Write one CSV file (quoted text, doubled quotes, NULL as empty).
+def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
+    """Write a folder of CSV files (quoted text, doubled quotes, NULL as empty).
 
-    The sort, if any, is done by Spark across the cluster; the final
-    ``coalesce(1)`` only concatenates the sorted partitions in one writer
-    task, which is what a single-file export requires."""
-    (df.coalesce(1).write.mode("overwrite")
+    Every partition is written by its own task as a numbered part with its own
+    header; the parts of sorted rows follow each other by name."""
+    (df.write.mode("overwrite")
      .option("header", str(header).lower())
      .option("quoteAll", "true").option("escape", '"').option("nullValue", "").option("emptyValue", '""')
      .csv(path))
@@ -29,10 +28,11 @@ def write_single_csv(df: DataFrame, path: str, header: bool = True) -> str:
 
 
 def export_manifest(spark: SparkSession, path: str, rows: int, fields: list[str]) -> None:
-    """Record what an export holds: row count and field list."""
+    """Record what a CSV export holds: row count, field list and its parts in order."""
     from reachline.sources.versions import write_text_atomic
     import json
-    write_text_atomic(spark, f"{path}/_EXPORT.json", json.dumps({"rows": rows, "fields": fields}))
+    parts = sorted(f.rsplit("/", 1)[-1] for f in spark.read.text(path).inputFiles())
+    write_text_atomic(spark, f"{path}/_EXPORT.json", json.dumps({"rows": rows, "fields": fields, "parts": parts}))
 
 
 def scan_snapshot(spark: SparkSession, path: str, ts_cols=(), bool_cols=(), fmt: str | None = None,
@@ -68,6 +68,6 @@ def scan_snapshot(spark: SparkSession, path: str, ts_cols=(), bool_cols=(), fmt:
 
 
 def export_leads_csv(leads: DataFrame, path: str) -> str:
-    """Seven lead columns, newest first, as one quoted CSV file."""
+    """Seven lead columns, newest first, as quoted CSV."""
     cols = ["id", "email", "full_name", "company", "use_case", "source", "created_at"]
-    return write_single_csv(leads.select(*cols).orderBy(F.col("created_at").desc(), F.col("id").asc()), path)
+    return write_csv(leads.select(*cols).orderBy(F.col("created_at").desc(), F.col("id").asc()), path)

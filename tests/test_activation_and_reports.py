@@ -107,6 +107,17 @@ def test_leads_export_file(spark, sf001):
     assert rows > 0
 
 
+def test_csv_exports_are_written_in_parts(spark, tmp_path):
+    import json
+    from reachline.sources.files import export_manifest, write_csv
+    path = write_csv(spark.range(0, 90, 1, 3), str(tmp_path / "out"))
+    export_manifest(spark, path, 90, ["id"])
+    parts = json.loads((tmp_path / "out" / "_EXPORT.json").read_text())["parts"]
+    lines = [(tmp_path / "out" / p).read_text().split() for p in parts]
+    assert len(parts) == 3 and all(x[0] == '"id"' for x in lines)
+    assert [int(v.strip('"')) for x in lines for v in x[1:]] == list(range(90))
+
+
 def test_work_dirs_are_unique(spark):
     a, b = new_work_dir(spark, "x"), new_work_dir(spark, "x")
     assert a != b and local_path("file:/a/b") == "/a/b"
