@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reachline.llm import language, licenses, line_rules, mixing, quality, simhash, tokens, toxicity
+from reachline.llm import (
+    hard_negatives, language, lexical_search, licenses, line_rules, mixing, norm_search, quality, simhash, tokens, toxicity,
+    vectors,
+)
 from reachline.llm import weighted_sampling as sampling
 
 #: A document is judged good from this quality on, toxic from this toxicity on.
@@ -104,3 +107,30 @@ def fingerprint_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_join("edited", "").alias("edited_fingerprint"),
         sampling.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
         sampling.likeness(F.col("own"), F.col("after")).alias("near_next"))
+
+
+def rank_documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best by the terms they share."""
+    as_texts = lambda df, key: df.select(F.col(key).alias("id"), "text")
+    return lexical_search.rank_documents(as_texts(table(spark, sf_dir, "documents"), "doc_id"),
+                                         as_texts(table(spark, sf_dir, "benchmark"), "item_id"), k=20)
+
+
+#: One in fifty vectors is searched for.
+QUERIED = "id % 50 = 0"
+
+
+def mine_vector_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for one in fifty vectors. One label in seven is moved on by one, as
+    labelling errors would."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, sf_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), moved.alias("label"), vectors.whole_numbers(F.col("embedding")).alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, QUERIED)
+
+
+def find_largest_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for one in fifty vectors."""
+    rows = table(spark, sf_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), vectors.whole_numbers(F.col("embedding")).alias("vector"))
+    return norm_search.largest_products(rows, QUERIED).withColumnRenamed("id", "vec_id")
