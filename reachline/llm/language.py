@@ -7,13 +7,13 @@ it, a linear support vector machine for every pair of languages votes.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +34,7 @@ UNKNOWN = "und"
 #: Texts of each language that the models are fitted on, about, at most.
 SAMPLE = 400
 BITS = 11
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 TO_BLANK = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
 
@@ -104,7 +104,7 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE, id_col: str = "do
     for lang in langs:
         families.setdefault(family_of(lang), []).append(lang)
     own = np.array([family_of(v) for v in y])
-    evenly = lambda c: np.where(c, 0.5 / max(c.mean(), 1e-9), 0.5 / max(1 - c.mean(), 1e-9))
+    evenly = lambda c: np.where(c, 0.5 / max(c.mean(), 1e-9), 0.5 / max(1 - c.mean(), 1e-9))
     if len(families) > 1:
         rows = np.stack([fit_linear(x, own == f, "logistic", 1e-5, weights=evenly(own == f)) for f in families])
     else:

@@ -1,9 +1,11 @@
 """Cleaning web text line by line, then judging the document by what is left.
 
 Each line with a word is tested by three rules: punctuation (mostly symbols or
-exclamation marks), navigation (a row of menu items) and boilerplate (site
-notices). Lines that fail are removed; a document that loses too much text, or
-fails the basic counts, is rejected. Everything is built from SQL functions.
+exclamation marks), navigation (a row of menu items) and boilerplate (notices that
+many pages carry). Notices are learned from the texts: the same line stands as a
+small part in many documents that otherwise differ, whatever its language. Lines
+that fail are removed; a document that loses too much text, or fails the basic
+counts, is rejected. Everything is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -13,16 +15,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachline.llm.common import words
+from reachline.llm.common import stored, words
 
 SYMBOLS = r"[#*$%&|<>]"
 #: Separators between menu items, how many make a line a menu, and how many words
 #: its items have on average at most.
 MENU, MENU_ITEMS, ITEM_WORDS = r" [|>»·•] ", 3, 4
-#: Phrases of site notices; a line with one fails if it has fewer characters than this.
-BOILERPLATE = (r"(?i)(all rights reserved|cookie policy|privacy policy|terms of (use|service)|accept cookies|"
-               r"enable javascript|sign up for our newsletter|click here to|share this (page|article|post))")
-BOILERPLATE_CHARS = 200
+#: A line of at least ``NOTICE_WORDS`` words is a notice if ``NOTICE_TEXTS`` different texts hold
+#: it, ``NOTICE_APART`` of them differ in two other lines (the longest and one picked by hash), and
+#: it makes up at most ``NOTICE_SHARE`` of their characters on average. Copies of a text share most
+#: lines too, but rarely differ in both of these.
+NOTICE_WORDS, NOTICE_TEXTS, NOTICE_APART, NOTICE_SHARE = 3, 10, 0.65, 0.33
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -69,16 +72,38 @@ def is_menu(line: Column) -> Column:
 
 
 def line_fails(line: Column, max_symbols: float = 0.1) -> Column:
-    """Whether a line breaks the punctuation, navigation or boilerplate rule."""
+    """Whether a line breaks the punctuation or navigation rule."""
     noise = F.regexp_count(line, F.lit(r"[#*$%&|<>{}^~=]|!!"))
-    return ((noise > F.length(line) * max_symbols)
-            | is_menu(line)
-            | ((F.length(line) < BOILERPLATE_CHARS) & line.rlike(BOILERPLATE)))
-
-
-def clean_text(text: Column) -> Column:
-    """A text without the lines that fail a rule; null stays null."""
-    return F.array_join(F.filter(F.split(text, "\n"), lambda line: ~line_fails(line)), "\n")
+    return (noise > F.length(line) * max_symbols) | is_menu(line)
+
+
+def line_key(line: Column) -> Column:
+    """Equal for lines that differ only in case, outer blanks and years."""
+    return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"\b(19|20)[0-9][0-9]\b", "0"))))
+
+
+def notices(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The notices of each text that has some: ``text_key``, a hash of the text, and
+    ``notices``, the keys of its lines that are notices in all of ``docs``."""
+    text = F.col(text_col)
+    size = F.length(text)
+    lines = F.split(text, "\n")
+    keys = F.transform(lines, lambda x: F.struct(F.length(x).alias("n"), line_key(x).alias("key")))
+    rows = docs.where(text.contains("\n")).select(F.xxhash64(text).alias("text_key"), keys.alias("keys"), F.transform(
+        F.filter(lines, lambda x: F.regexp_count(x, F.lit(r"[^ \t-\r]+")) >= NOTICE_WORDS),
+        lambda x: F.struct(line_key(x).alias("line"), (F.length(x) / size).cast("float").alias("share"))).alias("x"))
+    rows = rows.select("text_key", F.slice(F.sort_array("keys", asc=False), 1, 2)["key"].alias("longest"),
+                       F.slice(F.sort_array(F.col("keys.key")), 1, 2).alias("picked"), F.explode("x").alias("x"))
+    other = lambda two: F.when(F.col(two)[0] == F.col("x.line"), F.col(two)[1]).otherwise(F.col(two)[0]).alias(two)
+    rows = rows.select("text_key", other("longest"), other("picked"), "x.*")
+    rows = stored(rows, "lines")
+    often = rows.groupBy("line").count().where(F.col("count") >= NOTICE_TEXTS).select("line")
+    known = rows.join(often, "line", "left_semi").groupBy("line").agg(
+        F.approx_count_distinct("text_key").alias("texts"),
+        F.least(F.approx_count_distinct("longest"), F.approx_count_distinct("picked")).alias("apart"),
+        F.avg("share").alias("share")).where(
+        (F.col("texts") >= NOTICE_TEXTS) & (F.col("apart") >= NOTICE_APART * F.col("texts")) & (F.col("share") <= NOTICE_SHARE))
+    return rows.join(known.select("line"), "line", "left_semi").groupBy("text_key").agg(F.collect_set("line").alias("notices"))
 
 
 def judge_documents(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, max_lost: float = 0.5,
@@ -87,9 +112,15 @@ def judge_documents(docs: DataFrame, min_words: int = 50, max_repeated: float =
     ``min_words`` words, or over ``max_repeated`` of them in repeated windows),
     ``clean_text``, and ``kept``: not failed, and the removed lines held at most
     ``max_lost`` of the characters. Null texts count as empty and are rejected.
-    Other columns are left out."""
-    found = docs.select(F.col(id_col), text_counts(F.col(text_col)).alias("c"), F.col(text_col).alias("_text"),
-                        clean_text(F.col(text_col)).alias("clean_text"))
+    What is a notice depends on all of ``docs``. Other columns are left out."""
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    rows = rows.withColumn("_key", F.xxhash64("_text")).join(
+        stored(notices(rows, "_text"), "notices"), F.col("_key") == F.col("text_key"), "left")
+    common = F.coalesce("notices", F.array().cast("array<bigint>"))
+    good = F.filter(F.split("_text", "\n"), lambda line: ~line_fails(line) & F.when(
+        F.size(common) > 0, ~F.array_contains(common, line_key(line))).otherwise(True))
+    found = rows.select(F.col("_id").alias(id_col), "_text", text_counts(F.col("_text")).alias("c"),
+                        F.array_join(good, "\n").alias("clean_text"))
     failed = (F.col("c.n_words") < min_words) | (F.col("c.n_repeat_words") > max_repeated * F.col("c.n_words"))
     left = F.length("clean_text") >= (1 - max_lost) * F.length("_text")
     return found.select(id_col, "c.*", failed.alias("base_failed"), (~failed & F.coalesce(left, F.lit(False))).alias("kept"),

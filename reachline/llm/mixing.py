@@ -19,8 +19,9 @@ from reachline.llm.common import stored, words
 #: Exponents tried in one job: five bisection steps at once.
 GRID = 32
 ROUNDS = 4
-#: Documents in a block, on average.
+#: Documents in a block, on average, and bits for a document's place in its block.
 BLOCK = 4096
+PLACE_BITS = 24
 
 
 def draw_key(seed: int) -> Column:
@@ -57,7 +58,7 @@ def source_budgets(docs: DataFrame, max_repetition: float = 1.5, min_entropy: fl
                    budget: int | None = None, seed: int = 42) -> DataFrame:
     """One row per source: ``tokens`` it has, its target ``weight``, ``passes`` to
     read it in full, and ``cut``, the last ``draw_key`` of one more, partial pass
-    (-1: none). ``budget`` is the number of tokens to draw; by default the fewest
+    (-1: none). A block is a range of ``width`` keys. ``budget`` is the number of tokens to draw; by default the fewest
     with which every source is read at least once, so that no text is lost.
     Sources without a single word have weight 0 and are read once."""
     rows = stored(docs.select("source", draw_key(seed).alias("key"), F.size(words(F.col("text"))).alias("tokens")),
@@ -66,7 +67,7 @@ def source_budgets(docs: DataFrame, max_repetition: float = 1.5, min_entropy: fl
     per_source = rows.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     if not total.tokens:
         return per_source.select("source", "tokens", F.lit(0.0).alias("weight"), F.lit(1).cast("long").alias("passes"),
-                                 F.lit(-1).cast("long").alias("cut"))
+                                 F.lit(-1).cast("long").alias("cut"), F.lit(1 << 62).alias("width"))
     sources = stored(per_source.select("source", "tokens", (F.col("tokens") / total.tokens).alias("share")), "sources")
     exponent = find_exponent(sources.where("share > 0"), max_repetition, min_entropy)
     raised = F.when(F.col("share") > 0, F.exp(exponent * F.log("share"))).otherwise(0.0)
@@ -93,7 +94,8 @@ def source_budgets(docs: DataFrame, max_repetition: float = 1.5, min_entropy: fl
            .withColumn("running", running).where(F.col("before") + F.col("running") >= F.col("rest"))
            .groupBy("s").agg(F.min("key").alias("cut")))
     return stored(sources.join(cut, F.col("source").eqNullSafe(F.col("s")), "left").select(
-        "source", "tokens", "weight", "passes", F.coalesce("cut", F.lit(-1)).alias("cut")), "budgets")
+        "source", "tokens", "weight", "passes", F.coalesce("cut", F.lit(-1)).alias("cut"), F.lit(width).alias("width")),
+        "budgets")
 
 
 def mix_sources(docs: DataFrame, max_repetition: float = 1.5, min_entropy: float | None = None,
@@ -103,16 +105,18 @@ def mix_sources(docs: DataFrame, max_repetition: float = 1.5, min_entropy: float
     both, the sources are interleaved and each pass is a new order of blocks.
 
     Documents without a source form a source of their own. Rows with the same id
-    are drawn together. Columns of ``docs`` named like the new ones are replaced.
+    are drawn together. Columns of ``docs`` named ``mix_pass`` or ``mix_order`` are replaced.
     """
-    budgets = source_budgets(docs, max_repetition, min_entropy, budget, seed).select(
-        F.col("source").alias("mix_source"), "passes", "cut")
-    docs = docs.drop("mix_pass", "mix_order", "mix_source", "passes", "cut")
-    names = docs.columns
-    key = draw_key(seed)
-    reads = F.col("passes") + F.when(key <= F.col("cut"), 1).otherwise(0)
-    drawn = (docs.join(budgets, F.col("source").eqNullSafe(F.col("mix_source")))
-             .withColumn("mix_reads", reads.cast("int")).where("mix_reads > 0"))
-    order = F.xxhash64(F.lit(seed), F.col("mix_pass"), F.col("source"), F.shiftrightunsigned(key, 40))
-    return drawn.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("mix_reads") - 1))).select(
-        *names, "mix_pass", order.alias("mix_order"))
+    budgets = source_budgets(docs, max_repetition, min_entropy, budget, seed).alias("budgets")
+    docs = docs.drop("mix_pass", "mix_order")
+    names = [F.col(f"docs.`{c}`") for c in docs.columns]
+    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("docs.doc_id")), 2)
+    reads = F.col("budgets.passes") + F.when(key <= F.col("budgets.cut"), 1).otherwise(0)
+    turns = F.when(reads > 0, F.sequence(F.lit(0), reads.cast("int") - 1))
+    drawn = docs.alias("docs").join(budgets, F.col("docs.source").eqNullSafe(F.col("budgets.source"))).select(
+        *names, F.explode(turns).alias("mix_pass"), F.struct(
+            F.floor(key / F.col("budgets.width")).alias("block"),
+            (key % F.col("budgets.width") / F.col("budgets.width") * (1 << PLACE_BITS)).cast("long").alias("place")).alias("mix_order"))
+    # Blocks in a new random order for each pass; documents in a fixed one within their block.
+    block = F.xxhash64(F.lit(seed), F.col("mix_pass"), F.col("source"), F.col("mix_order.block"))
+    return drawn.withColumn("mix_order", F.shiftleft(F.shiftright(block, PLACE_BITS), PLACE_BITS) + F.col("mix_order.place"))

@@ -20,6 +20,8 @@ from reachline.llm.common import bounded_sample
 
 #: Labelled documents the field is fitted on, at most.
 SAMPLE = 3000
+#: Lines of each of them that are used; scoring uses all lines.
+FIT_LINES = 2000
 #: Bytes of text whose features are made at once.
 PORTION = 4 << 20
 
@@ -40,7 +42,7 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     starts = np.concatenate([[0], ends[:-1] + 1])
     size = ends - starts
     kinds = KINDS[data]
-    share = lambda k: np.add.reduceat(kinds == k, starts, dtype=np.int64) / np.maximum(size, 1)
+    share = lambda k: np.add.reduceat(kinds == k, starts, dtype=np.int64) / np.maximum(size, 1)
     words, distinct, seen_before, lines = [], [], [], []
     for text in texts:
         seen: set[bytes] = set()
@@ -141,7 +143,7 @@ def fit_field(x: np.ndarray, lines: np.ndarray, good: np.ndarray, steps: int = 1
 
 def learn_quality(labelled: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id") -> LineField:
     """Fit the field on rows of (``doc_id``, ``text``, ``label`` 0 or 1), on about
-    ``sample`` of them. Rows without a label are left out; with none left, or only
+    ``sample`` of them and the first ``FIT_LINES`` lines of each. Rows without a label are left out; with none left, or only
     one label, every text scores the share of label 1, or 0.5."""
     rows = bounded_sample(labelled.where("label is not null"), id_col, sample)
 
@@ -149,8 +151,9 @@ def learn_quality(labelled: DataFrame, sample: int = SAMPLE, id_col: str = "doc_
     def features(texts: pd.Series) -> pd.DataFrame:
         out = []
         for t in texts:
-            x, _, lines = line_features([bytes(t or b"")])
-            out.append((int(lines[0]), x.ravel()))
+            x, _, _ = line_features([bytes(t or b"")])
+            x = x[:FIT_LINES]
+            out.append((len(x), x.ravel()))
         return pd.DataFrame(out, columns=["lines", "x"])
 
     got = rows.orderBy(id_col).select("label", features(F.col("text").cast("binary")).alias("f")).select(

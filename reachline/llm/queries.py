@@ -98,7 +98,7 @@ def fingerprint_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     keys = ["bucket", "place", "guest", "doc_id", "n_chars", "form", "edited_sha256"]
     both = both.withColumn("edited_sha256", F.when(F.col("form") == 1, F.sha2("body", 256)))
     found = sampling.signatures(sampling.word_weights(both, keys, "body"), keys)
-    form = lambda k: F.max(F.when(F.col("form") == k, F.col("signature")))
+    form = lambda k: F.max(F.when(F.col("form") == k, F.col("signature")))
     paired = found.groupBy("bucket", "place", "guest", "doc_id", "n_chars").agg(
         form(0).alias("own"), form(1).alias("edited"), F.max("edited_sha256").alias("edited_sha256"))
     after = F.lead("own").over(Window.partitionBy("bucket").orderBy("place"))
@@ -111,7 +111,7 @@ def fingerprint_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rank_documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 documents that fit each benchmark item best by the terms they share."""
-    as_texts = lambda df, key: df.select(F.col(key).alias("id"), "text")
+    as_texts = lambda df, key: df.select(F.col(key).alias("id"), "text")
     return lexical_search.rank_documents(as_texts(table(spark, sf_dir, "documents"), "doc_id"),
                                          as_texts(table(spark, sf_dir, "benchmark"), "item_id"), k=20)
 

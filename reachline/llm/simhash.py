@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachline.llm.common import stored
-from reachline.llm.components import connected_components
+from reachline.operators.graph import connected_components
 
 #: Hashes unpacked to bits at a time, so a text of any length needs little memory.
 CHUNK = 1 << 15
@@ -88,23 +88,35 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, id_col
     ``component_id``, the smallest id reachable over fingerprints that differ in
     at most ``distance`` bits.
 
-    Repeated rows give repeated rows. Rows that share an id count as one
-    document. A row whose id is null takes part in no link; its component is the
+    Repeated rows give repeated rows. Rows that share an id but not their text are
+    grouped by their texts, like any others. A row whose id is null takes part in no link; its component is the
     smallest id with the same fingerprint, or null.
     """
     prints = stored(docs.select(F.col(id_col).cast("long").alias("doc_id"),
                                 fingerprint(F.col(text_col), shingle).alias("fingerprint")), "simhash")
+    return with_components(prints, distance).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def with_components(prints: DataFrame, distance: int) -> DataFrame:
+    """Rows of (``doc_id``, ``fingerprint``) with their ``component_id``."""
     first = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "simhash-first")
     groups = connected_components(fingerprint_links(first.where("id is not null"), distance))
     groups = first.join(groups, F.col("id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(groups, "fingerprint")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """The documents that remain when each group of near duplicates keeps the one
-    with the smallest ``doc_id``, with all their columns. Rows repeating an id and
-    its text are kept once; rows whose id is null stay."""
-    dropped = near_duplicates(docs, shingle, distance).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    with the smallest ``doc_id``, with all their columns. Repeated rows are kept
+    once, as are different texts of a group that share that id; rows whose id is null stay."""
+    prints = stored(docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+        fingerprint(F.col("text"), shingle).alias("fingerprint")), "simhash")
+    grouped = with_components(prints, distance)
+    kept = grouped.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("kept"))
+    dropped = grouped.join(kept, "component_id").where(F.struct("doc_id", "text_key") != F.col("kept")).select(
+        "doc_id", "text_key").distinct()
+    same = (F.col("docs.doc_id") == F.col("dropped.doc_id")) & (F.xxhash64("docs.text") == F.col("dropped.text_key"))
+    return docs.alias("docs").join(dropped.alias("dropped"), same, "left_anti").dropDuplicates(["doc_id", "text"])

@@ -56,7 +56,8 @@ class Codec:
         return self.pieces.encode(text)
 
     def spans(self, text: bytes, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """First byte and byte after the last of each piece in the source text."""
+        """First byte and byte after the last of each piece in the source text. A piece
+        for a single byte of a character stands for that byte."""
         ids = np.asarray(ids, np.int64)
         if not len(ids):
             return ids, ids

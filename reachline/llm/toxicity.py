@@ -96,7 +96,7 @@ def telling_words(rows: DataFrame, size: int, min_texts: int = 3) -> list[str]:
 
     seen = rows.select("label", F.explode(found("text")).alias("word")).groupBy("word").agg(
         F.sum("label").cast("double").alias("a"), F.count("*").cast("double").alias("both"))
-    part = lambda k, m, r: F.when(k > 0, k * F.log(k / (m * F.lit(float(r))))).otherwise(0.0)
+    part = lambda k, m, r: F.when(k > 0, k * F.log(k / (m * F.lit(float(r))))).otherwise(0.0)
     a, both = F.col("a"), F.col("both")
     gain = part(a, both, n1 / n) + part(both - a, both, 1 - n1 / n) + part(
         n1 - a, n - both, n1 / n) + part(n - both - n1 + a, n - both, 1 - n1 / n)

@@ -67,7 +67,7 @@ def signatures(weights: DataFrame, keys: list[str], samples: int = SAMPLES) -> D
         return F.min(c * F.exp(r * (b - F.lit(1.0) - F.floor(F.col("log_weight") / r + b))))
 
     lowest = scaled.groupBy(*keys).agg(*[smallest(i).alias(f"s{i}") for i in range(samples)])
-    digits = lambda c: F.when(c.isNull(), "").otherwise(
+    digits = lambda c: F.when(c.isNull(), "").otherwise(
         F.lpad(F.lower(F.hex(F.xxhash64(c).bitwiseAND(F.lit((1 << 4 * DIGITS) - 1)))), DIGITS, "0"))
     return lowest.select(*keys, F.array(*[digits(F.col(f"s{i}")) for i in range(samples)]).alias("signature"))
 

@@ -12,15 +12,16 @@ import xxhash
 from pyspark.sql import functions as F
 
 from reachline.llm import (
-    components, language, licenses, line_rules, mixing, quality, queries, simhash, tokens, toxicity, transcripts,
+    language, licenses, line_rules, mixing, quality, queries, simhash, tokens, toxicity, transcripts,
 )
 from reachline.llm import weighted_sampling as sampling
+from reachline.operators.graph import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # Invented texts with odd shapes: empty, null, blank only, repeated, accented, with controls, long.
 ODD = ["", None, " \t\n ", "one", "One two", "a b c a b c a b c", "Ünï cödé ﬁ\x00 x", "a\r\n\nb\x0bc", "same text here now",
-       "same text here now", "# $ %\n# $ %\n\nplain line of words.", "word " * 3000, "日本語 テキスト", "😀 😀 😀 😀"]
+       "same text here now", "# $ %\n# $ %\n\nplain line of words.", "word " * 3000, "日本語 テキスト", "😀 😀 😀 😀", "½ ² ①"]
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +60,9 @@ def test_spans_are_the_source_bytes_of_the_pieces(odd):
         assert r.back == (r.text or "")
         assert b"".join(text[a:b] for a, b in zip(r.starts, r.ends)) == text
         found = model.pieces.encode_as_offset_mapping(text)["offsets"]
-        assert list(zip(r.starts, r.ends)) == [tuple(x) for x in found]
+        # The library gives all bytes of a character to its last byte piece; here each has its own.
+        if not any(map(model.pieces.is_byte, r.ids)):
+            assert list(zip(r.starts, r.ends)) == [tuple(x) for x in found]
     # The sign that marks blanks, as part of a text.
     for text in ("a▁b cat", "▁▂▃▅▇ load ▁", "▁", " ▁ x"):
         text = text.encode()
@@ -128,7 +131,7 @@ def test_links_join_all_fingerprints_within_the_distance(spark, distance):
     if distance == 3:
         df = df.limit(12)  # balls of two bits hold 2,081 values each
         prints = [r.fingerprint for r in df.collect()]
-    got = {tuple(r) for r in components.connected_components(simhash.fingerprint_links(df, distance)).collect()}
+    got = {tuple(r) for r in connected_components(simhash.fingerprint_links(df, distance)).collect()}
     near = defaultdict(set)
     for i, a in enumerate(prints):
         for j, b in enumerate(prints):
@@ -147,7 +150,7 @@ def test_links_join_all_fingerprints_within_the_distance(spark, distance):
 
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 200)] + [(500, 501), (7, 7)], "a long, b long")
-    got = {r.node: r.component for r in components.connected_components(edges).collect()}
+    got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {**dict.fromkeys(range(1, 201), 1), 500: 500, 501: 500}
 
 
@@ -157,6 +160,12 @@ def test_one_document_of_each_group_stays(odd):
     assert any(r.doc_id is None for r in kept)
 
 
+def test_rows_that_share_an_id_lose_no_text(spark):
+    a, b = "one text that is like no other text here", "something else entirely was written in this row"
+    docs = spark.createDataFrame([(5, a, 1), (5, b, 2), (3, b, 3), (5, a, 1)], "doc_id long, text string, _id int")
+    assert {tuple(r) for r in simhash.without_near_duplicates(docs).collect()} == {(5, a, 1), (3, b, 3)}
+
+
 def brute_counts(text):
     words = WORD.findall(text)
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
@@ -181,12 +190,40 @@ def test_lines_that_fail_are_removed(spark):
     good = "\n".join(" ".join(f"word{i * j}" for j in range(2, 9)) + "." for i in range(1, 12))
     menu = "\n".join(f"Home{i} | News{i} | Shop{i} | About{i} | Help{i}" for i in range(30))
     rows = {r.doc_id: r for r in line_rules.judge_documents(spark.createDataFrame(
-        [(1, good + "\nHome | News | Shop | About\nAll rights reserved."), (2, good + "\n" + menu)],
-        "doc_id int, text string")).collect()}
+        [(1, good + "\nHome | News | Shop | About"), (2, good + "\n" + menu)], "doc_id int, text string")).collect()}
     assert rows[1].kept and rows[1].clean_text == good
     assert not rows[2].kept and not rows[2].base_failed
 
 
+def test_notices_are_learned_from_the_texts(spark):
+    """Invented pages. Their notices go in any language and length; prose about such
+    notices stays, and so do the lines that copies of one text share."""
+    prose = lambda seed, n=12: "\n".join(
+        " ".join(f"word{seed * 31 + i * j}" for j in range(2, 11)) + "." for i in range(1, n))
+    notices = ["© {} Example. All rights reserved.", "Alle Rechte vorbehalten, Nachdruck nur mit Erlaubnis.",
+               "We use cookies to understand how visitors use this site, and by reading on you accept them; "
+               + "the full policy tells what is stored and for how long, " * 3]
+    court = """The judge first read out the privacy policy that every visitor had seen.
+    Whether all rights reserved means anything today was asked by nobody.
+    Counsel said that terms of use are no contract between strangers.
+    Her witness had clicked a box to accept cookies without reading further.
+    Two experts disagreed about what a cookie policy must contain.
+    According to one, a privacy policy should fit on a single page.
+    Another pointed at the terms of service of an airline instead.
+    Late in the afternoon somebody asked visitors to enable javascript.
+    It turned out that the newsletter had never been sent at all.
+    After lunch the clerk copied each privacy policy for the jury.
+    No decision came before the holidays, as the papers had expected.
+    In January the appeal began with the same privacy policy again."""
+    rows = [(i, prose(i) + "\n" + notices[i % 3].format(2000 + i)) for i in range(60)] + [(100, court)]
+    copied = prose(999)
+    rows += [(200 + i, copied.replace("word", f"ward{i}", 1) if i % 3 else copied.replace("62", f"6{i}x")) for i in range(60)]
+    found = {r.doc_id: r for r in line_rules.judge_documents(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert [i for i, r in found.items() if not r.kept] == []
+    assert [found[i].clean_text for i in range(60)] == [prose(i) for i in range(60)]
+    assert all(found[i].clean_text == text for i, text in rows[60:])
+
+
 def test_a_long_line_with_some_separators_is_no_menu(spark):
     text = " ".join(f"word{i}" + (" |" if i % 700 == 5 else "") for i in range(5000)) + "."
     menu = "Home page | Latest news of today | Shop | About us"
@@ -229,7 +266,7 @@ def test_group_mentions_do_not_make_a_text_toxic(spark, one, other_group):
         rows.append((3 * i + 2, other, 0))
     labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
     fair, plain = toxicity.learn_toxicity(labelled, penalty=100.0), toxicity.learn_toxicity(labelled, penalty=0.0)
-    gap = lambda m: abs(m.score(f"{one} people walk") - m.score(f"{other_group} people walk"))
+    gap = lambda m: abs(m.score(f"{one} people walk") - m.score(f"{other_group} people walk"))
     assert gap(fair) < 0.02 < gap(plain)
     assert fair.score("what an idiot") > 0.5 > fair.score("muslim people walk")
 
@@ -269,6 +306,17 @@ def test_mixture_keeps_all_documents_and_its_limit(spark):
     assert len({(r.doc_id, r.mix_pass) for r in draws}) == len(draws)
 
 
+def test_mixture_keeps_columns_and_orders_whole_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK", 100)
+    docs = spark.createDataFrame([(i, "a b", f"s{i % 2}", i, i + 1, i + 2, "w") for i in range(2000)],
+                                 "doc_id long, text string, source string, passes int, cut int, mix_reads int, width string")
+    rows = mixing.mix_sources(docs).orderBy("mix_pass", "mix_order").collect()
+    assert sorted(r.doc_id for r in rows) == list(range(2000)) and rows[0].asDict().keys() - set(docs.columns) == {"mix_pass", "mix_order"}
+    assert all((r.passes, r.cut, r.mix_reads, r.width) == (r.doc_id, r.doc_id + 1, r.doc_id + 2, "w") for r in rows)
+    changes = sum(a.source != b.source for a, b in zip(rows, rows[1:]))
+    assert 5 < changes <= 40  # Some forty blocks, read one after the other.
+
+
 def test_pipeline_hands_on_the_order_of_the_mixture(spark):
     import corpus_pipeline
     docs = spark.createDataFrame([(i, "word " * 5, "small" if i % 10 == 0 else "large") for i in range(600)],
@@ -291,17 +339,31 @@ def test_mixture_budget_and_entropy(spark):
 def test_licence_matches_equal_brute_force(spark):
     notices = [t for _, t in licenses.TEMPLATES]
     lines = notices + [t.upper().replace(",", " ,") for t in notices] + ["Licensed under nothing at all.", "x", ""]
-    docs = spark.createDataFrame([(i, f"Some words here.\n{t}") for i, t in enumerate(lines)] + [(99, None)],
+    docs = spark.createDataFrame([(i, f"Some words here.\n{t}") for i, t in enumerate(lines)] + [(999, None)],
                                  "doc_id int, text string")
+    names = [name for name, _ in licenses.TEMPLATES] * 2
     for r in licenses.scan_licenses(docs).collect():
-        want = set()
-        for name, t in licenses.TEMPLATES:
-            for line in ([] if r.doc_id == 99 else ["Some words here.", *lines[r.doc_id].split("\n")]):
-                a, b = licenses.pairs(line), licenses.pairs(t)
-                if a and 2 * len(a & b) / (len(a) + len(b)) >= 0.8:
-                    want.add(name)
-        found = {x.license for x in r.licenses}
-        assert found <= want and bool(found) == bool(want)
+        assert [x.license for x in r.licenses] == names[r.doc_id:r.doc_id + 1], lines[r.doc_id]
+
+
+@pytest.mark.parametrize("text, name", [
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("This work is licensed under the Creative Commons Attribution-NonCommercial-NoDerivatives 3.0 Unported License.",
+     "CC-BY-NC-ND-3.0"),
+    ("Texts are licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is not licensed under the GNU General Public License, version 3.", None),
+    ("This code was never released under the MIT License.", None),
+    ("Do not remove this notice. Released under the MIT License.", "MIT"),
+])
+def test_sibling_licences_are_told_apart(text, name):
+    matcher = licenses.Matcher(licenses.TEMPLATES, 0.8)
+    for whole in (text, f"Words before it. {text} And some more words after it.", f"First line\n{text}\n"):
+        assert [n for n, _, _ in matcher.scan(whole)] == ([name] if name else [])
 
 
 def test_licence_notices_are_found_anywhere_in_a_text():
@@ -427,4 +489,4 @@ def test_odd_rows_and_clashing_columns(spark, odd):
         assert docs.select(value.alias("v")).where("v between 0 and 1").count() == n
     found = {r.text: r.p.lang_pred for r in docs.select("text", language.identify_language(
         F.col("text"), language.learn_languages(docs)).alias("p")).collect()}
-    assert found[None] == found[""] == found["😀 😀 😀 😀"] == "und" and found["one"] == "en"
+    assert found[None] == found[""] == found["😀 😀 😀 😀"] == found["½ ² ①"] == "und" and found["one"] == "en"

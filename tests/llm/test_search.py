@@ -42,7 +42,7 @@ def test_ranking_equals_brute_force(spark, sf0001):
     docs += list(enumerate(odd)) + [(None, "the the")]
     items = [(r.item_id, r.text) for r in spark.read.parquet(f"{sf0001}/benchmark.parquet").collect()]
     items += [(900, "same the SAME words"), (901, None), (902, "b c 日本語 ẞ"), (903, "..."), (None, "the"), (904, "the"), (904, "same")]
-    as_table = lambda rows: spark.createDataFrame(rows, "id bigint, text string").withColumn("score", F.lit(1))
+    as_table = lambda rows: spark.createDataFrame(rows, "id bigint, text string").withColumn("score", F.lit(1))
     want = brute_ranking(docs, items, 20)
     for portion in (lexical_search.PORTION, 200):
         found = lexical_search.rank_documents(as_table(docs), as_table(items), 20, portion).collect()
