@@ -236,7 +236,7 @@ def customer_commerce(olf: DataFrame, stores: DataFrame, as_of, home_country: st
     in_short = b & (p > asof - F.expr(f"INTERVAL {short_days} DAYS")) & (p <= asof)
     in_long = b & (p > asof - F.expr(f"INTERVAL {long_days} DAYS")) & (p <= asof)
     zero_money = F.lit(0).cast(MONEY)
-    flag = lambda c: F.coalesce(F.max(c), F.lit(False))
+    flag = lambda c: F.coalesce(F.max(c), F.lit(False))
     agg = per_order.groupBy("customer_id").agg(
         F.min(F.when(b, utc_date(p))).alias("first_order_date"),
         F.max(F.when(b, utc_date(p))).alias("last_order_date"),

@@ -14,7 +14,7 @@ def credited_orders(messages: DataFrame, orders: DataFrame, days: int = 14) -> D
     Time is cut into slots of that length. A message counts in its own slot and the
     next one, so an order only has to look back within its slot: a customer with very
     many messages and orders is spread over as many tasks as there are slots."""
-    slot = lambda c: F.floor(F.unix_timestamp(c) / (days * 86400))
+    slot = lambda c: F.floor(F.unix_timestamp(c) / (days * 86400))
     sent = messages.where("user_id is not null").select(
         F.col("user_id").alias("customer_id"), F.explode(F.array(slot("sent_at"), slot("sent_at") + 1)).alias("slot"),
         F.col("sent_at").alias("at"), F.lit(0).alias("is_order"), "message_id", F.struct(*messages.columns).alias("message"),
@@ -36,7 +36,7 @@ def journey_performance(deliveries: DataFrame, orders: DataFrame, days: int = 14
     message count once; broadcasts are left out."""
     messages = deliveries.where("journey_id is not null").dropDuplicates(["message_id"]).select(
         "message_id", "journey_id", "template_id", "user_id", "sent_at", F.lower("status").alias("status"))
-    having = lambda *s: F.count(F.when(F.col("status").isin(*s), True))
+    having = lambda *s: F.count(F.when(F.col("status").isin(*s), True))
     received = messages.groupBy("journey_id", "template_id").agg(
         F.count("*").alias("messages"), F.count_distinct("user_id").alias("users"),
         having(*DELIVERED).alias("delivered"), having("opened", "clicked").alias("opened"),

@@ -217,7 +217,7 @@ def clean_customers(records: DataFrame, order_col: str = "record_id") -> DataFra
     acc = accepted_records(records)
     first = acc.groupBy("external_id").agg(
         F.min_by(F.struct(*[c for c in acc.columns if c != "external_id"]), F.col(order_col)).alias("r"))
-    r = lambda c: F.col(f"r.{c}")
+    r = lambda c: F.col(f"r.{c}")
     kept = sum((F.when(~is_blank(r(c)), 1).otherwise(0) for c in KEPT_FIELDS), F.lit(0))
     return first.select(
         "external_id",

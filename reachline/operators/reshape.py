@@ -69,7 +69,7 @@ def double_text(c: str) -> Column:
     a fraction and never an exponent (4.0, 384.42)."""
     col = F.col(c)
     java = col.cast("string")
-    part = lambda i: F.regexp_extract(java, r"^-?(\d)\.(\d+)E(-?\d+)$", i)
+    part = lambda i: F.regexp_extract(java, r"^-?(\d)\.(\d+)E(-?\d+)$", i)
     rest = F.regexp_replace(part(2), "^0$", "")
     digits, places = F.concat(part(1), rest), part(3).try_cast("int")
     size = F.length(rest)

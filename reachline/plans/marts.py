@@ -132,7 +132,7 @@ def recency_signals(spark: SparkSession, root: str) -> DataFrame:
 def unpivot_attributes(spark: SparkSession, root: str) -> DataFrame:
     """The attribute pivot back as (customer, field, text value) rows."""
     pivot = _pivot(spark, root)
-    conv = lambda c, dtype: R.double_text(c) if dtype == "double" else F.col(c).cast("string")
+    conv = lambda c, dtype: R.double_text(c) if dtype == "double" else F.col(c).cast("string")
     return R.unpivot_columns(pivot, keep=["customer_id"], value_expr=conv)
 
 

@@ -91,7 +91,7 @@ def _tolerant_equal(got, want) -> bool:
     """Equal up to float rounding: rows paired after sorting on coarsened values."""
     if len(got) != len(want):
         return False
-    key = lambda r: _key(tuple(_coarse(v) for v in r))
+    key = lambda r: _key(tuple(_coarse(v) for v in r))
     return all(_close(a, b) for a, b in zip(sorted(got, key=key), sorted(want, key=key)))
 
 

@@ -53,7 +53,7 @@ def test_flaky_sender_is_retried(spark):
 def test_sync_run_counts_balance_and_reruns_match(spark, sf001):
     first = activation.reverse_etl_sync(spark, sf001).collect()
     second = activation.reverse_etl_sync(spark, sf001).collect()
-    key = lambda rows: sorted((r.record_id, r.external_id, r.outcome, r.payload) for r in rows)
+    key = lambda rows: sorted((r.record_id, r.external_id, r.outcome, r.payload) for r in rows)
     assert key(first) == key(second)
     records = pq.read_table(os.path.join(sf001, "customer_records.parquet")).to_pandas()
     read = records[records.updated_at > pd.Timestamp("2024-01-01", tz="UTC")].record_id.nunique()

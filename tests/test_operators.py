@@ -54,7 +54,7 @@ def test_left_to_right_connectors(spark):
 
 def test_view_filters_nulls_and_literals(spark):
     w = _wide(spark)
-    ids = lambda p: sorted(r[0] for r in w.where(A.strictly_true(p)).select("customer_id").collect())
+    ids = lambda p: sorted(r[0] for r in w.where(A.strictly_true(p)).select("customer_id").collect())
     assert ids(A.view_filter("tier", "notEquals", ["bronze", "silver"])) == [1, 2]
     assert ids(A.view_filter("mail", "notContains", ["example"])) == [2, 3]
     assert ids(A.view_filter("mail", "endsWith", ["@example.com"])) == [1, 4]
@@ -302,7 +302,7 @@ def test_range_check_gap_rules(spark):
         ("c", t(2024, 1, 1), t(2024, 3, 1)), ("c", t(2024, 2, 1), t(2024, 4, 1)),
         ("d", None, t(2024, 1, 1)), ("d", t(2024, 5, 1), t(2024, 4, 1)),
     ], "k string, lo timestamp, hi timestamp")
-    reasons = lambda gaps: sorted((r.k, r.reason) for r in
+    reasons = lambda gaps: sorted((r.k, r.reason) for r in
                                   Q.check_exclusive_ranges(df, "lo", "hi", ["k"], gaps=gaps).collect())
     assert reasons("allowed") == [("c", "overlap"), ("d", "inverted"), ("d", "null")]
     assert reasons("not_allowed") == [("a", "gap"), ("c", "overlap"), ("d", "inverted"), ("d", "null")]
@@ -330,7 +330,7 @@ def test_rule_audience_with_or_and_missing_attributes(spark):
                                   "external_id string, attribute_name string, attribute_value string")
     rules = [{"field": "email", "operator": "ends_with", "value": "@x.org"},
              {"field": "tier", "operator": "equals", "value": "gold"}]
-    ids = lambda logic: sorted(r.external_id for r in A.audience_rules(prof, attrs, rules, logic).collect())
+    ids = lambda logic: sorted(r.external_id for r in A.audience_rules(prof, attrs, rules, logic).collect())
     assert ids("AND") == [] and ids("OR") == ["1", "2", "3"]
     not_gold = [{"field": "tier", "operator": "not_equals", "value": "gold"}]
     assert sorted(r.external_id for r in A.audience_rules(prof, attrs, not_gold).collect()) == ["3"]
@@ -370,7 +370,7 @@ def test_published_runs_staging_and_sync_key(spark, tmp_path):
                                     "seg_id int, run_id string, cust_id bigint")
     pointers = spark.createDataFrame([(3, "r1", t(2025, 6, 1)), (3, "r2", t(2025, 6, 20)), (4, "r9", t(2025, 6, 2))],
                                      "seg_id int, run_id string, refreshed_at timestamp")
-    ids = lambda df: sorted((r.seg_id, r.cust_id) for r in df.collect())
+    ids = lambda df: sorted((r.seg_id, r.cust_id) for r in df.collect())
     assert ids(read_published_run(members, pointers, [3], as_of="2025-06-10 00:00:00")) == [(3, 1), (3, 2)]
     assert ids(read_published_run(members, pointers, [3], run_id="r2")) == [(3, 2)]
     assert ids(read_published_run(members, pointers.where("run_id <> 'r1'"), [3, 4])) == [(3, 2), (4, 5)]
@@ -403,7 +403,7 @@ def test_published_runs_staging_and_sync_key(spark, tmp_path):
 def test_date_rules_compare_days(spark):
     t = dt.datetime
     df = spark.createDataFrame([(1, t(2024, 3, 1, 23, 59)), (2, t(2024, 3, 2, 0, 0)), (3, None)], "k int, ts timestamp")
-    ids = lambda p: sorted(r.k for r in df.where(A.strictly_true(p)).collect())
+    ids = lambda p: sorted(r.k for r in df.where(A.strictly_true(p)).collect())
     assert ids(A.rule_predicate(F.col("ts"), "equals", "2024-03-01", date=True)) == [1]
     assert ids(A.rule_predicate(F.col("ts"), "between", "2024-03-01", "2024-03-02", date=True)) == [1, 2]
     assert ids(A.rule_predicate(F.col("ts"), "last_n_days", 1, as_of="2024-03-02 12:00:00", bounded=True)) == [1, 2]
