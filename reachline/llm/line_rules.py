@@ -21,11 +21,11 @@ SYMBOLS = r"[#*$%&|<>]"
 #: Separators between menu items, how many make a line a menu, and how many words
 #: its items have on average at most.
 MENU, MENU_ITEMS, ITEM_WORDS = r" [|>»·•] ", 3, 4
-#: A line of at least ``NOTICE_WORDS`` words is a notice if ``NOTICE_TEXTS`` different texts hold
+#: A line of at least ``NOTICE_CHARS`` characters is a notice if ``NOTICE_TEXTS`` different texts hold
 #: it, ``NOTICE_APART`` of them differ in two other lines (the longest and one picked by hash), and
 #: it makes up at most ``NOTICE_SHARE`` of their characters on average. Copies of a text share most
 #: lines too, but rarely differ in both of these.
-NOTICE_WORDS, NOTICE_TEXTS, NOTICE_APART, NOTICE_SHARE = 3, 10, 0.65, 0.33
+NOTICE_CHARS, NOTICE_TEXTS, NOTICE_APART, NOTICE_SHARE = 12, 10, 0.65, 0.33
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -77,25 +77,23 @@ def line_fails(line: Column, max_symbols: float = 0.1) -> Column:
     return (noise > F.length(line) * max_symbols) | is_menu(line)
 
 
-def line_key(line: Column) -> Column:
-    """Equal for lines that differ only in case, outer blanks and years."""
-    return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"\b(19|20)[0-9][0-9]\b", "0"))))
+def plain(text: Column) -> Column:
+    """A text in lower case with all years alike: what notices are compared by."""
+    return F.lower(F.regexp_replace(text, "(19|20)[0-9]{2}(?![0-9])", "0"))
 
 
 def notices(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The notices of each text that has some: ``text_key``, a hash of the text, and
     ``notices``, the keys of its lines that are notices in all of ``docs``."""
     text = F.col(text_col)
-    size = F.length(text)
-    lines = F.split(text, "\n")
-    keys = F.transform(lines, lambda x: F.struct(F.length(x).alias("n"), line_key(x).alias("key")))
-    rows = docs.where(text.contains("\n")).select(F.xxhash64(text).alias("text_key"), keys.alias("keys"), F.transform(
-        F.filter(lines, lambda x: F.regexp_count(x, F.lit(r"[^ \t-\r]+")) >= NOTICE_WORDS),
-        lambda x: F.struct(line_key(x).alias("line"), (F.length(x) / size).cast("float").alias("share"))).alias("x"))
-    rows = rows.select("text_key", F.slice(F.sort_array("keys", asc=False), 1, 2)["key"].alias("longest"),
-                       F.slice(F.sort_array(F.col("keys.key")), 1, 2).alias("picked"), F.explode("x").alias("x"))
-    other = lambda two: F.when(F.col(two)[0] == F.col("x.line"), F.col(two)[1]).otherwise(F.col(two)[0]).alias(two)
-    rows = rows.select("text_key", other("longest"), other("picked"), "x.*")
+    keys = F.transform(F.split(plain(text), "\n"), lambda x: F.struct(F.length(x).alias("n"), F.xxhash64(F.trim(x)).alias("key")))
+    rows = docs.where(text.contains("\n")).select(F.xxhash64(text).alias("text_key"), F.length(text).alias("size"), keys.alias("keys"))
+    rows = rows.select("text_key", "size", F.slice(F.sort_array("keys", asc=False), 1, 2)["key"].alias("longest"),
+                       F.slice(F.sort_array(F.col("keys.key")), 1, 2).alias("picked"),
+                       F.explode(F.filter("keys", lambda x: x["n"] >= NOTICE_CHARS)).alias("x"))
+    other = lambda two: F.when(F.col(two)[0] == F.col("x.key"), F.col(two)[1]).otherwise(F.col(two)[0]).alias(two)
+    rows = rows.select("text_key", other("longest"), other("picked"), F.col("x.key").alias("line"),
+                       (F.col("x.n") / F.col("size")).cast("float").alias("share"))
     rows = stored(rows, "lines")
     often = rows.groupBy("line").count().where(F.col("count") >= NOTICE_TEXTS).select("line")
     known = rows.join(often, "line", "left_semi").groupBy("line").agg(
@@ -118,7 +116,7 @@ def judge_documents(docs: DataFrame, min_words: int = 50, max_repeated: float =
         stored(notices(rows, "_text"), "notices"), F.col("_key") == F.col("text_key"), "left")
     common = F.coalesce("notices", F.array().cast("array<bigint>"))
     good = F.filter(F.split("_text", "\n"), lambda line: ~line_fails(line) & F.when(
-        F.size(common) > 0, ~F.array_contains(common, line_key(line))).otherwise(True))
+        F.size(common) > 0, ~F.array_contains(common, F.xxhash64(F.trim(plain(line))))).otherwise(True))
     found = rows.select(F.col("_id").alias(id_col), "_text", text_counts(F.col("_text")).alias("c"),
                         F.array_join(good, "\n").alias("clean_text"))
     failed = (F.col("c.n_words") < min_words) | (F.col("c.n_repeat_words") > max_repeated * F.col("c.n_words"))
