@@ -9,6 +9,8 @@ need several counts compute them in one aggregation pass over the view.
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Callable
 from decimal import Decimal
 from functools import reduce
 
@@ -80,7 +82,7 @@ def view_filter(member: str, op: str, values=None, df: DataFrame | None = None)
 def _iso_day(v) -> str:
     if isinstance(v, (dt.date, dt.datetime)):
         return v.strftime("%Y-%m-%d")
-    return str(v)[:10]
+    return dt.date.fromisoformat(str(v)[:10]).isoformat()  # Text without a date fails here, not in the running job.
 
 
 def fold_filters(predicates: list[Column], connectors: list[str] | None = None) -> Column:
@@ -206,27 +208,30 @@ def _number(c: Column) -> Column:
 
 
 def rule_predicate(col: Column, op: str, value=None, value2=None, *, numeric: bool = False,
-                   as_of=None, bounded: bool = False, date: bool = False) -> Column:
+                   as_of=None, bounded: bool = False, date: bool = False,
+                   number: Callable[[Column], Column] = _number) -> Column:
     """Predicate for one flat rule on a column.
 
     Text operators ignore case and keep ``%``/``_`` as LIKE wildcards;
     equality is case-sensitive text unless ``numeric``. With ``date``,
     equality means "on that day" and ``between`` is an inclusive range of
-    days. NULL matches nothing except ``is_empty``/``not_*`` as documented
-    per operator."""
+    days. ``number`` reads the column as a double. NULL matches nothing but ``is_empty``.
+    Unfit values raise an error when the rule is built."""
     if op not in RULE_OPERATORS:
         raise ValueError(f"unknown rule operator {op!r}")
+    if value is None and not op.startswith("is_"):
+        raise ValueError(f"{op} needs a value")
     if date and op in ("equals", "not_equals", "between"):
-        d = col.cast("date")
+        d = col.try_cast("date")
         if op == "between":
-            return d.between(F.to_date(F.lit(str(value)[:10])), F.to_date(F.lit(str(value2)[:10])))
-        hit = d == F.to_date(F.lit(str(value)[:10]))
+            return d.between(F.to_date(F.lit(_iso_day(value))), F.to_date(F.lit(_iso_day(value2))))
+        hit = d == F.to_date(F.lit(_iso_day(value)))
         return hit if op == "equals" else ~hit
     text = col.cast("string")
     if op in ("equals", "not_equals"):
         if numeric:
             v = float(value)
-            hit = _number(col) == F.lit(v)
+            hit = number(col) == F.lit(v)
         else:
             hit = text == F.lit(str(value))
         return hit if op == "equals" else ~hit
@@ -239,18 +244,17 @@ def rule_predicate(col: Column, op: str, value=None, value2=None, *, numeric: bo
         hit = text.isin(*items)
         return hit if op == "in_list" else ~hit
     if op in ("greater_than", "greater_than_or_equals", "less_than", "less_than_or_equals", "between"):
-        n = _number(col)
+        n = number(col)
         if op == "between":
             return n.between(F.lit(float(value)), F.lit(float(value2)))
         v = F.lit(float(value))
         return {"greater_than": n > v, "greater_than_or_equals": n >= v,
                 "less_than": n < v, "less_than_or_equals": n <= v}[op]
     if op in ("before", "after", "last_n_days", "next_n_days"):
-        t = col.cast("timestamp")
-        if op == "before":
-            return t < ts(value)
-        if op == "after":
-            return t > ts(value)
+        t = col.try_cast("timestamp")
+        if op in ("before", "after"):
+            bound = ts(dt.datetime.fromisoformat(str(value)))
+            return t < bound if op == "before" else t > bound
         now = ts(as_of)
         n = int(value)
         if op == "last_n_days":
@@ -329,6 +333,49 @@ def audience_rules(profiles: DataFrame, attributes: DataFrame | None, rules: lis
     return out.where(strictly_true(cond)).select(*profiles.columns)
 
 
+def rule_audiences(profiles: DataFrame, attributes: DataFrame, saved: dict[int, str], as_of, *, key: str = "external_id",
+                   numeric_names=(), number: Callable[[Column], Column] = _number) -> tuple[DataFrame, dict[int, str]]:
+    """Membership rows of many saved rule audiences, and why some could not be evaluated.
+
+    Each definition is JSON text with ``logic`` (AND or OR) and ``filters`` of ``field``,
+    ``operator``, ``value`` and ``value2``. A field that ``profiles`` has as a column is tested
+    there. Any other is the name of an attribute, of which one row must pass; a customer
+    without such a row fails, whatever the operator. A definition that is broken in any way
+    only costs its own audience.
+
+    The attributes that the rules name are gathered once per customer, so all audiences
+    share one shuffle and one scan."""
+    parsed, broken = {}, {}
+    for segment, text in saved.items():
+        try:
+            spec = json.loads(text)
+            parsed[segment] = (spec.get("logic") or "AND", [(f["field"], f) for f in spec.get("filters") or []])
+        except (ValueError, KeyError, TypeError, AttributeError) as error:
+            broken[segment] = f"{type(error).__name__}: {error}"[:500]
+    names = sorted({str(field) for _, rules in parsed.values() for field, _ in rules} - set(profiles.columns))
+    place = {name: f"_attribute_{i}" for i, name in enumerate(names)}
+    view = profiles
+    if names:
+        held = [F.collect_set(F.when(F.col("attribute_name") == name, F.struct("attribute_value"))).alias(place[name])
+                for name in names]
+        view = profiles.join(attributes.where(F.col("attribute_name").isin(*names)).groupBy(key).agg(*held), key, "left")
+
+    def rule(field: str, spec: dict) -> Column:
+        test = lambda c: strictly_true(rule_predicate(c, spec["operator"], spec.get("value"), spec.get("value2"),
+                                                      numeric=field in numeric_names, as_of=as_of, number=number))
+        return F.exists(place[field], lambda row: test(row["attribute_value"])) if field in place else test(F.col(field))
+
+    predicates = {}
+    for segment, (logic, rules) in parsed.items():
+        try:
+            predicate = fold_filters([rule(*r) for r in rules], [logic] * (len(rules) - 1))
+            view.select(predicate)  # What does not fit the columns is found here, not in the running job.
+            predicates[segment] = predicate
+        except Exception as error:
+            broken[segment] = f"{type(error).__name__}: {error}"[:500]
+    return evaluate_audiences(view, predicates, key, as_of), broken
+
+
 def evaluate_audiences(view: DataFrame, audiences: dict[int, Column], key: str, as_of,
                        segment_col: str = "segment_id") -> DataFrame:
     """Membership rows (segment, key, computed_at) of many audiences from one

@@ -58,19 +58,34 @@ def sync_job_summary(runs: DataFrame) -> DataFrame:
                       F.col("l.started_at").alias("latest_started_at"), F.col("rows_synced").cast("bigint"), "runs")
 
 
-def active_activations(activations: DataFrame, segments: DataFrame, segment_id: int | None = None,
+def active_activations(activations: DataFrame, segments: DataFrame, connections: DataFrame, segment_id: int | None = None,
                        status: str | None = None, include_inactive: bool = False) -> DataFrame:
-    """Activations with their audience names, latest update first; only
-    active audiences unless one audience is named or inactive ones are asked for."""
-    seg = segments.select("segment_id", F.col("name").alias("segment_name"), F.col("status").alias("segment_status"))
-    j = activations.join(seg, "segment_id")
+    """Activations with the names of their audience and destination, latest update first;
+    only active audiences unless one audience is named or inactive ones are asked for.
+    A destination that no longer exists leaves its columns NULL."""
+    seg = segments.select(F.col("segment_id").cast("bigint").alias("segment_id"), F.col("name").alias("segment_name"),
+                          F.col("status").alias("segment_status"))
+    target = connections.where("role = 'destination'").select(
+        F.col("connection_id").alias("destination_id"), F.col("name").alias("destination_name"),
+        F.col("connection_type").alias("destination_type"))
+    j = activations.join(seg, "segment_id").join(target, "destination_id", "left")
     if segment_id is not None:
         j = j.where(F.col("segment_id") == segment_id)
     elif not include_inactive:
         j = j.where(F.col("segment_status") == "active")
     if status is not None:
         j = j.where(F.col("status") == status)
-    return j
+    return j.orderBy(F.col("updated_at").desc(), "activation_id")
+
+
+def message_log(deliveries: DataFrame) -> DataFrame:
+    """Sent messages once each, with channel and status in lower case. The channel
+    stands in the details or, in older rows, beside them."""
+    clean = lambda c: F.nullif(F.lower(F.trim(c)), F.lit(""))
+    return deliveries.dropDuplicates(["message_id"]).select(
+        "message_id", "journey_id", "broadcast_id", "user_id", "template_id",
+        F.coalesce(clean("details.type"), clean("channel")).alias("channel"), clean("status").alias("status"),
+        F.col("details.recipient").alias("recipient"), F.col("details.subject").alias("subject"), "sent_at", "updated_at")
 
 
 def delivery_search(deliveries: DataFrame, filters: dict, order: list[Column], limit: int = 50,

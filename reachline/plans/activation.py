@@ -120,28 +120,14 @@ def run_sync(records: DataFrame, store: str, sender, checkpoint_default=None, ba
     run_dir = f"{store}/runs/{run_id}"
     synced.unionByName(skipped).write.mode("overwrite").parquet(f"{run_dir}/read")
     stored = spark.read.parquet(f"{run_dir}/read")
-    bodies = stored.where(F.col("outcome") == "synced").groupBy("batch_id").agg(
-        F.array_sort(F.collect_list(F.struct("record_id", "payload"))).alias("items")).select(
-        "batch_id", F.size("items").cast("int").alias("records"),
-        F.concat(F.lit('{"attributes":['), F.array_join(F.transform("items", lambda x: x["payload"]), ","),
-                 F.lit("]}")).alias("body"))
-    X.deliver_batches(bodies, sender, **(delivery_options or {})).write.mode("overwrite") \
-        .parquet(f"{run_dir}/outcomes")
+    X.send_rows(stored, sender, f"{run_dir}/outcomes", **(delivery_options or {})).write.mode("overwrite").parquet(
+        f"{run_dir}/rows")
     outcomes = spark.read.parquet(f"{run_dir}/outcomes")
     counts = stored.agg(F.count(F.lit(1)).alias("rows_read"),
                         F.count(F.when(F.col("outcome") == "skipped", True)).alias("rows_skipped"),
                         F.max("updated_at").alias("max_cursor")) \
         .crossJoin(outcomes.agg(F.coalesce(F.sum("synced"), F.lit(0)).alias("rows_synced"),
                                 F.coalesce(F.sum("failed"), F.lit(0)).alias("rows_failed")))
-    # Without a list of refused places, a refusal counts for the whole batch.
-    refused = outcomes.where("failed > 0").select("batch_id", F.lit(True).alias("_any"), "refused", "error")
-    place = F.row_number().over(Window.partitionBy("batch_id").orderBy("record_id")) - 1
-    sent = stored.where("batch_id is not null").withColumn("_place", place).join(refused, "batch_id", "left").withColumn(
-        "_failed", F.col("_any") & F.coalesce(F.array_contains("refused", F.col("_place")), F.lit(True)))
-    sent.withColumn("outcome", F.when(F.col("_failed"), "failed").otherwise(F.col("outcome"))) \
-        .withColumn("error", F.when(F.col("_failed"), F.col("error"))).select(*stored.columns, "error") \
-        .unionByName(stored.where("batch_id is null"), allowMissingColumns=True) \
-        .write.mode("overwrite").parquet(f"{run_dir}/rows")
     stored = spark.read.parquet(f"{run_dir}/rows")
     c = counts.collect()[0]
     # Records read again may be older than the checkpoint; it never moves back.

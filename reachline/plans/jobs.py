@@ -44,22 +44,19 @@ def activations_from_runs(runs: DataFrame) -> DataFrame:
 
 
 def active_activations(spark: SparkSession, root: str) -> DataFrame:
-    """Activations of active audiences with audience names, newest sync first."""
+    """Activations of active audiences with audience and destination names, latest first."""
     t = tables(spark, root)
-    out = J.active_activations(activations_from_runs(t("job_runs")), t("audience_defs"))
-    return out.select("activation_id", "segment_id", "segment_name", "destination_type", "status",
-                      "last_sync_at", "total_synced").orderBy(F.col("last_sync_at").desc(), "activation_id")
+    return J.active_activations(t("activations"), t("audience_defs"), t("connections")).select(
+        "activation_id", "name", "segment_id", "segment_name", "destination_id", "destination_name", "destination_type",
+        "frequency", "status", "last_sync_at", "last_sync_count", "total_synced", "updated_at")
 
 
 def delivery_search(spark: SparkSession, root: str) -> DataFrame:
-    """Deliveries by channel and status: failed or partial deliveries to the
-    attribute and subscriber destinations, newest first, first page of 50."""
-    runs = tables(spark, root)("job_runs").select(
-        "run_id", F.col("job_id").alias("journey_id"), F.col("segment_id").alias("broadcast_id"),
-        F.col("destination_type").alias("channel"), "status", "job_kind", "started_at")
-    order = [F.col("started_at").desc(), F.col("run_id").desc()]
-    return J.delivery_search(runs, {"channel": ["attributes", "subscribers"], "status": ["failed", "partial"]},
-                             order, limit=50)
+    """Journey messages by email or SMS that did not reach a known customer: newest
+    first, the first page of 50 with the number of all hits."""
+    log = J.message_log(tables(spark, root)("message_deliveries")).where("journey_id is not null and user_id is not null")
+    return J.delivery_search(log, {"channel": ["email", "sms"], "status": ["failed", "bounced"]},
+                             [F.col("sent_at").desc(), F.col("message_id").desc()], limit=50)
 
 
 def customer_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -284,49 +284,76 @@ def audience_attribute_match(spark: SparkSession, root: str) -> DataFrame:
     return A.attribute_match(tables(spark, root)("customer_attributes"), rules, key="customer_id")
 
 
-def _legacy_rule(spec: dict) -> "F.Column":
-    field, op, value = spec["field"], spec["operator"], spec.get("value")
-    if field == "lifetime_value":
-        v = F.col("ltv_value")
-        return A.strictly_true({"greater_than": v > float(value), "greater_than_or_equals": v >= float(value),
-                                "less_than": v < float(value), "less_than_or_equals": v <= float(value)}
-                               .get(op, A.rule_predicate(v, op, value, numeric=True)))
-    return A.strictly_true(A.rule_predicate(F.col(field), op, value))
+def rule_view(profiles: DataFrame) -> DataFrame:
+    """Profiles with the columns that saved rules can name."""
+    return profiles.withColumns({"first_seen_at": F.col("first_record_at"), "last_seen_at": F.col("last_record_at")})
 
 
-def audience_memberships(spark: SparkSession, root: str) -> DataFrame:
-    """Evaluate every active saved rule audience in one scan of the profiles.
+def loose_number(value: F.Column) -> F.Column:
+    """Text with thousands separators as a double; NULL if unreadable or NaN."""
+    v = to_double_loose(value.cast("string"))
+    return F.when(~F.isnan(v), v)
 
-    Audience definitions are a small configuration table; each becomes one
-    predicate, and the matching segment ids are exploded per profile."""
-    t = tables(spark, root)
-    defs = t("audience_defs").where((F.col("status") == "active") & (F.col("source_type") == "legacy")
-                                    & F.col("filter_config").isNotNull()) \
-        .select("segment_id", "filter_config").orderBy("segment_id").collect()
-    p = profiles(spark, root)
-    ltv = attributes(spark, root).where(F.col("attribute_name") == "lifetime_value") \
-        .select("external_id", to_double_loose(F.col("attribute_value")).alias("ltv_value"))
-    ltv = ltv.withColumn("ltv_value", F.when(~F.isnan("ltv_value"), F.col("ltv_value")))
-    view = p.join(ltv, "external_id", "left")
-    audiences = {}
-    for row in defs:
-        cfg = json.loads(row["filter_config"])
-        logic = (cfg.get("logic") or "AND").upper()
-        preds = [_legacy_rule(f) for f in cfg.get("filters", [])]
-        audiences[int(row["segment_id"])] = A.fold_filters(preds, [logic] * max(len(preds) - 1, 0))
-    members = A.evaluate_audiences(view, audiences, "external_id", AS_OF)
-    # Store the memberships, then refresh each evaluated audience's member count.
+
+def rule_memberships(spark: SparkSession, root: str) -> tuple[DataFrame, dict[int, str]]:
+    """Members of every active saved rule audience, and the audiences that failed.
+
+    Audience definitions are a small configuration table."""
+    defs = tables(spark, root)("audience_defs").where(
+        "status = 'active' and source_type = 'legacy' and filter_config is not null").select("segment_id", "filter_config")
+    return A.rule_audiences(rule_view(profiles(spark, root)), attributes(spark, root),
+                            {int(r["segment_id"]): r["filter_config"] for r in defs.collect()}, AS_OF,
+                            numeric_names=("lifetime_value", "latitude", "longitude"), number=loose_number)
+
+
+def store_memberships(members: DataFrame, audiences: DataFrame, broken: dict[int, str], as_of) -> DataFrame:
+    """Write membership rows and a report with each audience's member count, or the
+    error that made it fail; return the stored members."""
+    spark = members.sparkSession
     work = new_work_dir(spark, "memberships")
     members.write.parquet(f"{work}/members")
     stored = spark.read.parquet(f"{work}/members")
-    evaluated = spark.createDataFrame([(int(r["segment_id"]),) for r in defs], "segment_id int")
+    errors = spark.createDataFrame(sorted(broken.items()), "segment_id int, error string")
     counts = stored.groupBy("segment_id").agg(F.count(F.lit(1)).alias("estimated_count"))
-    evaluated.join(counts, "segment_id", "left").select(
-        "segment_id", F.coalesce("estimated_count", F.lit(0)).cast("bigint").alias("estimated_count"),
-        F.to_timestamp(F.lit(AS_OF)).alias("refreshed_at")).write.parquet(f"{work}/counts")
+    audiences.select(F.col("segment_id").cast("int").alias("segment_id")).join(counts, "segment_id", "left").join(
+        errors, "segment_id", "left").select(
+        "segment_id", F.when(F.col("error").isNull(), F.coalesce("estimated_count", F.lit(0))).alias("estimated_count"),
+        "error", ts(as_of).alias("refreshed_at")).write.parquet(f"{work}/report")
     return stored
 
 
+def audience_memberships(spark: SparkSession, root: str) -> DataFrame:
+    """Members of every active saved rule audience, with a stored report of their numbers."""
+    members, broken = rule_memberships(spark, root)
+    evaluated = tables(spark, root)("audience_defs").where(
+        "status = 'active' and source_type = 'legacy' and filter_config is not null")
+    return store_memberships(members, evaluated, broken, AS_OF)
+
+
+#: Saved audiences over profile fields and attributes, as users write them; the last one
+#: names an operator that does not exist.
+RULE_AUDIENCES = {
+    1: {"filters": [{"field": "lifetime_value", "operator": "is_not_empty"},
+                    {"field": "country", "operator": "in_list", "value": "US, CA"}]},
+    2: {"filters": [{"field": "lifetime_value", "operator": "between", "value": 100, "value2": 500}]},
+    3: {"logic": "OR", "filters": [{"field": "city", "operator": "starts_with", "value": "ta"},
+                                   {"field": "city", "operator": "not_contains", "value": "e"}]},
+    4: {"filters": [{"field": "is_subscribed", "operator": "is_false"}, {"field": "phone", "operator": "is_not_empty"}]},
+    5: {"filters": [{"field": "last_seen_at", "operator": "last_n_days", "value": 90}]},
+    6: {"filters": [{"field": "source", "operator": "not_in_list", "value": "pos, import_csv"}]},
+    7: {"filters": [{"field": "gender", "operator": "sounds_like", "value": "f"}]},
+}
+
+
+def saved_rule_audiences(spark: SparkSession, root: str) -> DataFrame:
+    """Members of seven saved audiences with rules on any field; the broken one has none
+    and stands in the stored report with its error."""
+    members, broken = A.rule_audiences(rule_view(profiles(spark, root)), attributes(spark, root),
+                                       {k: json.dumps(v) for k, v in RULE_AUDIENCES.items()}, AS_OF)
+    audiences = spark.createDataFrame([(k,) for k in RULE_AUDIENCES], "segment_id int")
+    return store_memberships(members, audiences, broken, AS_OF).select(F.col("segment_id").alias("audience"), "external_id")
+
+
 def pseudonymize(spark: SparkSession, root: str) -> DataFrame:
     """Profiles without contacts and with a salted hash instead of the id."""
     return C.pseudonymize(profiles(spark, root), salt="pepper-2025")

@@ -276,3 +276,19 @@ WHERE CASE WHEN d.logic = 'OR'
            THEN COALESCE(v.ltv > d.min_ltv, false) OR COALESCE(v.email ILIKE '%' || d.domain, false)
            ELSE COALESCE(v.ltv > d.min_ltv, false) AND COALESCE(v.email ILIKE '%' || d.domain, false) END
 """
+
+SAVED_RULE_AUDIENCES_SQL = f"""
+WITH {ATTRS_CTE},
+people AS ({UPSERT_PROFILES_SQL}),
+a AS (SELECT external_id, attribute_name AS name, attribute_value AS v,
+             CASE WHEN NOT isnan(TRY_CAST(trim(attribute_value) AS DOUBLE)) THEN TRY_CAST(trim(attribute_value) AS DOUBLE) END AS n
+      FROM attrs)
+SELECT 1 AS audience, external_id FROM a WHERE name = 'lifetime_value' AND v <> ''
+  AND external_id IN (SELECT external_id FROM a WHERE name = 'country' AND v IN ('US', 'CA'))
+UNION ALL SELECT 2, external_id FROM a WHERE name = 'lifetime_value' AND n BETWEEN 100 AND 500
+UNION ALL SELECT 3, external_id FROM a WHERE name = 'city' AND (v ILIKE 'ta%' OR v NOT ILIKE '%e%')
+UNION ALL SELECT 4, external_id FROM a JOIN people USING (external_id)
+  WHERE name = 'is_subscribed' AND v IN ('false', 'False', '0', 'no', 'No') AND phone <> ''
+UNION ALL SELECT 5, external_id FROM people WHERE last_record_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00' - INTERVAL 90 DAY
+UNION ALL SELECT 6, external_id FROM a WHERE name = 'source' AND v NOT IN ('pos', 'import_csv')
+"""

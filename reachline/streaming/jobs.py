@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reachline.functions import strip, utc_date
 from reachline.operators import activation as X
-from reachline.session import use_utc
+from reachline.session import path_exists, use_utc
 from reachline.sources.versions import read_current, write_version
 
 
@@ -39,45 +39,67 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return handle
 
 
-def stream_incremental_sync(stream: DataFrame, out_dir: str, checkpoint: str, sender=None,
-                            batch_size: int = 75) -> None:
+def stream_incremental_sync(stream: DataFrame, out_dir: str, checkpoint: str, sender=None, batch_size: int = 75,
+                            resends: int = 5, **delivery_options) -> None:
     """Deliver new source rows as they arrive.
 
-    Each micro-batch is mapped and written under its batch id (overwrite),
-    then delivered; a batch replayed after a restart rewrites the same rows
-    and re-sends the same batch ids (hashes of the micro-batch and the batch in
-    it), so delivery is idempotent by batch id.
-    Source offsets replace the cursor, so rows with old timestamps that
+    Each micro-batch is mapped, sent, and written under its number with what came of
+    every row. Rows that failed, or that the destination refused, go out again with the
+    next micro-batch; at the end of the available input they are sent up to ``resends``
+    times more. What still fails then waits for the next run. A micro-batch repeated
+    after a restart sends the same batches under the same ids, so the destination can
+    tell them. Source offsets replace the cursor, so rows with old timestamps that
     arrive late are still delivered."""
+    sender = sender or X.AcceptAllSender()
+    spark = stream.sparkSession
     from reachline.plans.activation import sync_rows
 
-    def handle(batch: DataFrame, batch_id: int):
+    def send(rows: DataFrame, micro_batch: int, attempt: int) -> None:
+        """Send mapped rows and store their outcomes; other rows are only stored."""
+        name = f"micro_batch={micro_batch}/attempt={attempt}"
+        due = X.assign_batches(rows.where("outcome <> 'skipped'").withColumn("outcome", F.lit("synced")), "record_id",
+                               batch_size).withColumn("batch_id", F.shiftrightunsigned(
+                                   F.xxhash64(F.lit(micro_batch), F.lit(attempt), F.col("batch_id")), 1))
+        skipped = rows.where("outcome = 'skipped'").withColumn("batch_id", F.lit(None).cast("bigint"))
+        due.unionByName(skipped).write.mode("overwrite").parquet(f"{out_dir}/read/{name}")
+        X.send_rows(spark.read.parquet(f"{out_dir}/read/{name}"), sender, f"{out_dir}/outcomes/{name}",
+                    **delivery_options).write.mode("overwrite").parquet(f"{out_dir}/rows/{name}")
+
+    def handle(batch: DataFrame, micro_batch: int):
         rows = sync_rows(batch)
-        synced = X.assign_batches(rows.where(F.col("outcome") == "synced"), "record_id", batch_size) \
-            .withColumn("batch_id", F.shiftrightunsigned(
-                F.xxhash64(F.lit(batch_id), F.col("batch_id")), 1))
-        skipped = rows.where(F.col("outcome") == "skipped").withColumn("batch_id", F.lit(None).cast("bigint"))
-        path = f"{out_dir}/rows/micro_batch={batch_id}"
-        synced.unionByName(skipped).write.mode("overwrite").parquet(path)
-        if sender is not None:
-            stored = batch.sparkSession.read.parquet(path).where(F.col("outcome") == "synced")
-            bodies = stored.groupBy("batch_id").agg(F.array_sort(F.collect_list(F.struct("record_id", "payload")))
-                                                    .alias("items")).select(
-                "batch_id", F.size("items").cast("int").alias("records"),
-                F.concat(F.lit('{"attributes":['), F.array_join(F.transform("items", lambda x: x["payload"]), ","),
-                         F.lit("]}")).alias("body"))
-            X.deliver_batches(bodies, sender).write.mode("overwrite").parquet(
-                f"{out_dir}/outcomes/micro_batch={batch_id}")
+        waiting = failed_rows(spark, out_dir, micro_batch)
+        if waiting is not None:
+            rows = waiting[1].select(rows.columns).join(rows.select("record_id"), "record_id", "left_anti").unionByName(rows)
+        send(rows, micro_batch, 0)
 
     _run(stream.writeStream.foreachBatch(handle), checkpoint)
+    for _ in range(resends):
+        waiting = failed_rows(spark, out_dir)
+        if waiting is None or waiting[1].isEmpty():
+            break
+        (micro_batch, attempt), rows = waiting
+        send(rows.drop("batch_id", "error"), micro_batch, attempt + 1)
+
+
+def failed_rows(spark: SparkSession, out_dir: str, before: int | None = None) -> tuple[tuple[int, int], DataFrame] | None:
+    """The rows that the last attempt of the newest micro-batch (before one) left
+    undelivered, which include those of all earlier ones; and which attempt it was."""
+    if not path_exists(spark, f"{out_dir}/rows"):
+        return None
+    parts = spark.read.parquet(f"{out_dir}/rows").select("micro_batch", "attempt").distinct()
+    last = (parts if before is None else parts.where(F.col("micro_batch") < before)).agg(
+        F.max(F.struct("micro_batch", "attempt")).alias("last")).first()["last"]
+    if last is None:
+        return None
+    return tuple(last), spark.read.parquet(f"{out_dir}/rows/micro_batch={last[0]}/attempt={last[1]}").where("outcome = 'failed'")
 
 
 def delivered_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Everything delivered so far, one row per record (a record delivered in
-    two micro-batches, as a repeated copy, counts once)."""
-    rows = spark.read.parquet(f"{out_dir}/rows")
-    return rows.groupBy("record_id").agg(F.min_by(F.struct("external_id", "email", "outcome"),
-                                                  F.col("micro_batch")).alias("r")).select("record_id", "r.*")
+    """What came of every record so far, one row each: its first delivery, or why
+    there was none."""
+    first = F.struct(F.col("outcome") == "failed", F.col("micro_batch"), F.col("attempt"))
+    return spark.read.parquet(f"{out_dir}/rows").groupBy("record_id").agg(
+        F.min_by(F.struct("external_id", "email", "outcome"), first).alias("r")).select("record_id", "r.*")
 
 
 def stream_profile_updates(stream: DataFrame, store: str, checkpoint: str, as_of) -> None:

@@ -10,7 +10,8 @@ from reachline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", app_name="reachline-tests", shuffle_partitions=8)
+    s = build_session("local[4]", app_name="reachline-tests", shuffle_partitions=8,
+                      extra={"spark.sql.maxMetadataStringLength": "10000"})
     yield s
 
 

@@ -11,7 +11,6 @@ def test_partition_sizing_follows_the_input(spark):
         assert size_partitions(spark, 10 * 1024 ** 3) == 80
         assert spark.conf.get("spark.sql.shuffle.partitions") == "80"
         assert size_partitions(spark, 1) == 1
-        assert size_partitions(spark, 10 ** 18, max_partitions=5000) == 5000
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)

@@ -1,11 +1,13 @@
 """Streams over several files with a stop and restart equal their batch forms."""
 
+import json
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
 from reachline.operators import profiles as P
+from reachline.operators.activation import FolderSender, SuppressingSender
 from reachline.plans.activation import sync_rows
 from reachline.sources.versions import read_current
 from reachline.streaming import jobs as S
@@ -91,3 +93,35 @@ def test_watermarked_daily_sessions_emit_closed_days_exactly(spark, sf001, work)
     last = max(want)
     closed = [d for d in got if (last - d).days > 62]
     assert closed and all(got[d] == want[d] for d in closed)
+
+
+def test_refused_batches_are_sent_again_until_each_row_arrived_once(spark, sf001, work):
+    chunks = _split(os.path.join(sf001, "customer_records.parquet"), f"{work}/in", 3)
+    accept = FolderSender(f"{work}/sink")
+
+    def half_open(batch_id, body):
+        return (400, 0, "refused") if batch_id % 2 else accept(batch_id, body)
+
+    run = lambda: S.stream_incremental_sync(S.file_stream(spark, f"{work}/in", max_files=1), f"{work}/out", f"{work}/cp",
+                                            half_open, resends=12, rate_limit=1e6)
+    _write(chunks, f"{work}/in", 0, 2)
+    run()
+    _write(chunks, f"{work}/in", 2, 3)
+    run()
+    rows = S.delivered_rows(spark, f"{work}/out").collect()
+    assert {r.outcome for r in rows} == {"synced", "skipped"}
+    arrived = [i for name in os.listdir(f"{work}/sink") for i in json.load(open(f"{work}/sink/{name}"))["attributes"]]
+    sent = {r.record_id for r in spark.read.parquet(f"{work}/out/rows").where("outcome = 'synced'").collect()}
+    assert len(arrived) == len(sent) == sum(r.outcome == "synced" for r in rows)
+
+
+def test_a_closed_sink_leaves_rows_for_the_next_run(spark, sf001, work):
+    chunks = _split(os.path.join(sf001, "customer_records.parquet"), f"{work}/in", 8)
+    _write(chunks, f"{work}/in", 0, 1)
+    source = lambda: S.file_stream(spark, f"{work}/in")
+    S.stream_incremental_sync(source(), f"{work}/out", f"{work}/cp", SuppressingSender("", wrapper="attributes"), resends=1,
+                              rate_limit=1e6)
+    before = {r.outcome for r in S.delivered_rows(spark, f"{work}/out").collect()}
+    S.stream_incremental_sync(source(), f"{work}/out", f"{work}/cp", rate_limit=1e6)
+    assert before - {"skipped"} == {"failed"}
+    assert {r.outcome for r in S.delivered_rows(spark, f"{work}/out").collect()} == {"synced", "skipped"}
