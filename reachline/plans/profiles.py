@@ -10,11 +10,13 @@ from reachline.functions import to_double_loose
 from reachline.operators import audiences as A
 from reachline.operators import customers as C
 from reachline.operators import gold as G
+from reachline.operators import names as N
 from reachline.operators import profiles as P
 from reachline.operators.common import ts
 from reachline.operators.graph import resolve_identities
 from reachline.plans.gold import AS_OF, gold
 from reachline.session import new_work_dir
+from reachline.sources.files import stored
 from reachline.sources.incremental import scan_incremental
 from reachline.sources.tables import tables
 from reachline.sources.versions import read_current, write_version
@@ -416,3 +418,28 @@ def redact_text(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     out = C.redact_text(t("support_tickets"), "ticket_id", "notes", C.known_name_tokens(t("customer_records")))
     return out
+
+
+def unknown_name_redaction(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket notes with emails and all people's names masked, though only customers up to
+    the letter L are known by name. What was learned is stored, with recall and precision
+    on the names that were not known."""
+    t = tables(spark, root)
+    early = F.upper(F.substring(F.trim("last_name"), 1, 1)).between("A", "L")
+    records = t("customer_records")
+    tickets = t("support_tickets")
+    texts = stored(N.with_known_names(tickets, "ticket_id", "notes", C.known_name_tokens(records.where(early))), "notes")
+    tagger = N.learn_names(texts, "ticket_id")
+    work = new_work_dir(spark, "names")
+    tagger.save(spark, f"{work}/tagger.json")
+    found = stored(texts.select("ticket_id", "text", N.mask_names(F.col("text"), F.col("names"), tagger).alias("m")), "masked")
+    # Words of names that were not known, and how many of them are left; ordinary words that are gone.
+    later = C.known_name_tokens(records.where(~early)).select(F.lower("name").alias("word")).distinct()
+    words = lambda c: F.split(F.lower(F.regexp_replace(c, "<[A-Z_]+>", " ")), r"[^\p{L}\p{M}'’-]+")
+    told = found.select("ticket_id", F.explode(F.array_distinct(words("text"))).alias("word"), words("m.text").alias("rest")).where(
+        "word <> ''").withColumn("gone", ~F.array_contains("rest", F.col("word")))
+    known = C.known_name_tokens(records.where(early)).select(F.lower("name").alias("word")).distinct()
+    held_out = told.join(known, "word", "left_anti").join(later.withColumn("name", F.lit(True)), "word", "left")
+    both = F.count_if(F.col("name") & F.col("gone"))
+    held_out.agg((both / F.count_if("name")).alias("recall"), (both / F.count_if("gone")).alias("precision")).write.parquet(f"{work}/report")
+    return found.select("ticket_id", F.col("m.text").alias("redacted_notes"), "m.persons")

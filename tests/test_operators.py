@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from pyspark.sql import Row, functions as F
@@ -411,3 +412,25 @@ def test_date_rules_compare_days(spark):
     assert ids(A.rule_predicate(F.col("ts"), "before", "2024-03-02 00:00:00")) == [1]
     with pytest.raises(ValueError):
         A.rule_predicate(F.col("ts"), "is_on_fire")
+
+
+def test_records_of_one_person_are_linked_despite_typos(spark):
+    """Invented people; the second file has swapped letters and changed contacts."""
+    from reachline.operators.linkage import link_records
+    rng = np.random.default_rng(5)
+    first, last = ["Ana", "Bo", "Chidi", "Dora", "Emil", "Farah", "Gus"], ["Ashdown", "Bright", "Castell", "Dunmore", "Ellery"]
+    schema = "id string, first_name string, last_name string, email string, phone string, dob string, city string"
+    rows = [(str(i), first[rng.integers(7)], last[rng.integers(5)], f"p{i}@x.test", f"555{i:07d}",
+             f"19{rng.integers(40, 99)}-{rng.integers(1, 13):02d}-{rng.integers(1, 29):02d}", "Tarn") for i in range(400)]
+    rows += [("shared", "Test", "User", "t@x.test", "5550000000", "1900-01-01", None)] * 3 + [("none", None, None, None, None, None, None)]
+    copies = [("c" + r[0], r[1], r[2][0] + r[2][2] + r[2][1] + r[2][3:], None, r[4] if int(r[0]) % 2 else None, r[5], r[6])
+              for r in rows[:400]]
+    copies += [("new", "Zoe", "Nobody", "z@x.test", "5559999999", "1950-05-05", "Tarn"), ("cnone", *[None] * 6)]
+    found = link_records(spark.createDataFrame(rows[:300] + rows[400:], schema), spark.createDataFrame(copies, schema), "id").collect()
+    assert len(found) == len(copies)
+    linked = {r.id: r.matched_id for r in found if r.matched_id}
+    assert all(k == "c" + v for k, v in linked.items()) and len(linked) > 285
+    assert all(r.probability is None or 0.8 <= r.probability <= 1 for r in found)
+    empty = spark.createDataFrame([], schema)
+    assert link_records(empty, spark.createDataFrame(copies, schema), "id").where("matched_id is null").count() == len(copies)
+    assert link_records(spark.createDataFrame(rows, schema), empty, "id").count() == 0
