@@ -90,11 +90,11 @@ def audience_size_estimate(memberships: DataFrame, rsd: float = 0.01) -> DataFra
         F.count(F.lit(1)).alias("exact_rows"))
 
 
-def latest_members(memberships: DataFrame, segment_id: int) -> DataFrame:
-    """Distinct members of one audience at its latest compute time."""
-    seg = memberships.where(F.col("segment_id") == segment_id)
-    last = seg.agg(F.max("computed_at").alias("computed_at"))
-    return seg.join(F.broadcast(last), "computed_at").select("segment_id", "customer_id").distinct()
+def latest_members(memberships: DataFrame, segment_id: int | None = None) -> DataFrame:
+    """Distinct members of one audience, or of each, at its latest compute time."""
+    rows = memberships if segment_id is None else memberships.where(F.col("segment_id") == segment_id)
+    last = rows.groupBy("segment_id").agg(F.max("computed_at").alias("computed_at"))
+    return members(rows.join(F.broadcast(last), ["segment_id", "computed_at"]))
 
 
 def read_published(runs: DataFrame, segment_ids: list[int], as_of=None, run_col: str = "computed_at") -> DataFrame:
@@ -147,3 +147,57 @@ def read_published_run(members: DataFrame, pointers: DataFrame, seg_ids: list[in
     else:
         runs = pointers.where(F.col("seg_id").isin(*seg_ids)).select("seg_id", "run_id")
     return m.join(F.broadcast(runs), ["seg_id", "run_id"])
+
+
+def member_bitmaps(memberships: DataFrame) -> DataFrame:
+    """Audiences as bitmaps: one row per audience and range of 32,768 customer ids, with a
+    bit for each id that is a member. A few kilobytes stand for thousands of member rows,
+    and any combination of audiences can be counted from them exactly."""
+    return memberships.groupBy("segment_id", F.bitmap_bucket_number("customer_id").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("customer_id")).alias("members"))
+
+
+def combine_bitmaps(bitmaps: DataFrame, any_of=(), all_of=()) -> DataFrame:
+    """One bitmap per id range with the customers in at least one of ``any_of`` (if given) and
+    in each of ``all_of``."""
+    of = lambda ids: bitmaps.where(F.col("segment_id").isin(*ids))
+    parts = of(all_of).select("bucket", "members")
+    if any_of:
+        parts = parts.unionByName(of(any_of).groupBy("bucket").agg(F.bitmap_or_agg("members").alias("members")))
+    wanted = len(set(all_of)) + bool(any_of)
+    return parts.groupBy("bucket").agg(F.count("*").alias("n"), F.bitmap_and_agg("members").alias("members")).where(
+        F.col("n") == wanted).drop("n")
+
+
+def count_members(bitmaps: DataFrame, any_of=(), all_of=(), none_of=()) -> int:
+    """Exact number of customers in at least one of ``any_of``, each of ``all_of`` and none of
+    ``none_of``, from stored bitmaps alone."""
+    total = lambda df: df.agg(F.coalesce(F.sum(F.bitmap_count("members")), F.lit(0))).first()[0]
+    chosen = combine_bitmaps(bitmaps, any_of, all_of)
+    if not none_of:
+        return total(chosen)
+    both = chosen.unionByName(combine_bitmaps(bitmaps, any_of=none_of)).groupBy("bucket").agg(
+        F.count("*").alias("n"), F.bitmap_and_agg("members").alias("members")).where("n = 2")
+    return total(chosen) - total(both)
+
+
+def send_list(memberships: DataFrame, customers: DataFrame, messages: DataFrame, include: list[int], exclude: list[int],
+              as_of, quiet_days: int = 7) -> DataFrame:
+    """Every member of an included audience, with the conditions of a mailing as flags:
+    ``wanted`` (in no excluded audience), ``reachable`` (an email address that is subscribed and does not
+    bounce), ``rested`` (no email within ``quiet_days``), and ``first`` among those with the same address."""
+    held = F.array_sort(F.collect_set(F.when(F.col("segment_id").isin(*include), F.col("segment_id").cast("int"))))
+    chosen = memberships.where(F.col("segment_id").isin(*include, *exclude)).groupBy("customer_id").agg(
+        held.alias("audiences"), (~F.max(F.col("segment_id").isin(*exclude))).alias("wanted")).where(F.size("audiences") > 0)
+    recent = messages.where((F.col("channel") == "email") & (F.col("sent_at") <= ts(as_of)) & (
+        F.col("sent_at") > ts(as_of) - F.expr(f"INTERVAL {int(quiet_days)} DAYS"))).select(
+        F.col("user_id").alias("customer_id"), F.lit(False).alias("rested")).distinct()
+    rows = chosen.join(customers.select("customer_id", "email", "email_subscribed", "email_hard_bounce"), "customer_id", "left").join(
+        recent, "customer_id", "left")
+    reachable = F.col("email").isNotNull() & F.col("email_subscribed") & ~F.col("email_hard_bounce")
+    rows = rows.select("customer_id", "email", "audiences", "wanted", F.coalesce(reachable, F.lit(False)).alias("reachable"),
+                       F.coalesce("rested", F.lit(True)).alias("rested"))
+    good = F.col("wanted") & F.col("reachable") & F.col("rested")
+    firsts = rows.where(good).groupBy("email").agg(F.min("customer_id").alias("customer_id")).select(
+        "customer_id", F.lit(True).alias("first"))
+    return rows.join(firsts, "customer_id", "left").withColumn("first", F.coalesce("first", F.lit(False)))

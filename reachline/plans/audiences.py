@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from reachline.operators import audiences as A
 from reachline.operators import metrics as M
 from reachline.plans.gold import AS_OF, gold
+from reachline.sources.files import stored
 
 
 def _wide(spark: SparkSession, root: str, stored: DataFrame | None, columns: list[str]) -> DataFrame:
@@ -109,9 +110,10 @@ def view_filter_time(spark: SparkSession, root: str, wide: DataFrame | None = No
 
 
 def marketing_rollup(spark: SparkSession, root: str, wide: DataFrame | None = None) -> DataFrame:
-    """Additive customer measures by the six marketing dimensions."""
+    """Additive customer measures by the six marketing dimensions, written as a table
+    that coarser slices are answered from."""
     wide = _wide(spark, root, wide, A_WIDE_ROLLUP)
-    return M.marketing_rollup(wide)
+    return stored(M.marketing_rollup(wide), "marketing_rollup")
 
 
 A_WIDE_ROLLUP = ["customer_id", "loyalty_tier", "preferred_channel", "omni_geo_segment", "email_subscribed",

@@ -2,7 +2,7 @@
 reports and publishing queries, written from their definitions and used by
 the tests."""
 
-from reachline.plans.gold_sql import OLF_CTE, RFM_CTE, WIDE_CTE
+from reachline.plans.gold_sql import CUSTOMER_GOLD_BUILD_SQL, OLF_CTE, RFM_CTE, WIDE_CTE
 from reachline.plans.profiles_sql import PROFILES_CTE, SCD2_HISTORY_SQL
 
 LEAD_CONVERSION_SQL = """
@@ -355,3 +355,21 @@ r AS (SELECT *, CAST(row_number() OVER (ORDER BY created_at DESC, id) AS INTEGER
              count(*) OVER () AS total FROM m)
 SELECT id, email, full_name, company, source, created_at, position, total FROM r WHERE position <= 50
 """
+
+CAMPAIGN_SEND_LIST_SQL = f"""
+WITH wide AS ({CUSTOMER_GOLD_BUILD_SQL}),
+m AS (SELECT DISTINCT s.segment_id, s.customer_id FROM segment_members s
+      JOIN (SELECT segment_id, max(computed_at) AS computed_at FROM segment_members GROUP BY 1) USING (segment_id, computed_at)),
+mailed AS (SELECT user_id FROM message_deliveries
+           WHERE coalesce(nullif(lower(trim(details.type)), ''), nullif(lower(trim(channel)), '')) = 'email'
+             AND sent_at > TIMESTAMPTZ '2025-07-01 00:00:00+00' - INTERVAL 7 DAY AND sent_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'
+             AND user_id IS NOT NULL),
+good AS (SELECT w.customer_id, w.email FROM wide w
+         WHERE w.email IS NOT NULL AND w.email_subscribed AND NOT w.email_hard_bounce
+           AND w.customer_id IN (SELECT customer_id FROM m WHERE segment_id IN (1, 30))
+           AND w.customer_id NOT IN (SELECT customer_id FROM m WHERE segment_id = 3 AND customer_id IS NOT NULL)
+           AND w.customer_id NOT IN (SELECT user_id FROM mailed))
+SELECT customer_id, email, (SELECT list_sort(list(CAST(segment_id AS INTEGER))) FROM m
+                            WHERE m.customer_id = good.customer_id AND segment_id IN (1, 30)) AS audiences
+FROM good WHERE customer_id IN (SELECT min(customer_id) FROM good GROUP BY email)
+"""

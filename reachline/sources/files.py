@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
@@ -35,6 +37,27 @@ def export_manifest(spark: SparkSession, path: str, rows: int, fields: list[str]
     write_text_atomic(spark, f"{path}/_EXPORT.json", json.dumps({"rows": rows, "fields": fields, "parts": parts}))
 
 
+def export_csv(df: DataFrame, path: str) -> str:
+    """Write one CSV file ``<path>/export.csv`` with a header, and a manifest of its rows.
+
+    The rows are computed and written by many tasks first. Then a single task joins the
+    finished parts line by line, in their order, which takes no more memory for a larger
+    export."""
+    from reachline.sources.versions import move_file, write_text_atomic
+    spark = df.sparkSession
+    write_csv(df, f"{path}/parts", header=False)
+    parts = spark.read.text(f"{path}/parts")
+    lines = spark.createDataFrame([(",".join('"' + c.replace('"', '""') + '"' for c in df.columns),)], "value string")
+    for part in sorted(parts.inputFiles()):
+        lines = lines.unionAll(spark.read.text(part, lineSep="\n"))
+    lines.coalesce(1).write.text(f"{path}/joined", lineSep="\n")
+    (written,) = spark.read.text(f"{path}/joined").inputFiles()
+    move_file(spark, written, f"{path}/export.csv")
+    rows = spark.read.schema(df.schema).option("multiLine", "true").option("escape", '"').csv(f"{path}/parts").count()
+    write_text_atomic(spark, f"{path}/_EXPORT.json", json.dumps({"rows": rows, "fields": df.columns, "file": "export.csv"}))
+    return f"{path}/export.csv"
+
+
 def scan_snapshot(spark: SparkSession, path: str, ts_cols=(), bool_cols=(), fmt: str | None = None,
                   schema=None) -> DataFrame:
     """Read a Parquet or CSV snapshot with timestamps as UTC and booleans parsed.

@@ -36,6 +36,13 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
     context.rename(fs.makeQualified(tmp), fs.makeQualified(target), options)
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file within one filesystem."""
+    old, fs = _fs(spark, source)
+    if not fs.rename(old, _fs(spark, target)[0]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     target, fs = _fs(spark, path)
     if not fs.exists(target):

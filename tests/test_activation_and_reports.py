@@ -1,10 +1,12 @@
 """Queries without a fixed SQL form, checked by their laws or a brute-force version."""
 
+import csv
 import json
 import os
 
 import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from reachline.plans import activation, jobs, profiles, quality, web
 from reachline.session import local_path, new_work_dir
@@ -107,8 +109,31 @@ def test_leads_export_file(spark, sf001):
     assert rows > 0
 
 
+def test_an_export_is_one_file_with_a_header(spark, tmp_path):
+    from reachline.sources.files import export_csv
+    rows = [(i, f'line {i}\nwith "quotes", a comma\rand returns' if i % 7 else None) for i in range(1000)]
+    df = spark.createDataFrame(rows, "id int, text string").repartition(5).orderBy("id")
+    path = export_csv(df, str(tmp_path / "out"))
+    with open(path, newline="") as f:
+        read = list(csv.reader(f))
+    assert read == [["id", "text"], *[[str(i), t or ""] for i, t in rows]]
+    assert json.load(open(tmp_path / "out" / "_EXPORT.json"))["rows"] == 1000
+
+
+def test_repeating_a_published_run_keeps_its_changes(spark, tmp_path):
+    from reachline.plans.segments import publish_audience
+    wide = spark.createDataFrame([(i, f"{i}@x.test", None, 1.0) for i in range(5)],
+                                 "customer_id bigint, email string, loyalty_tier string, revenue_last_52_weeks double")
+    publish = lambda ids, run: publish_audience(wide.where(F.col("customer_id").isin(ids)).select("customer_id"), wide, 1, run,
+                                                "2025-07-01 00:00:00", str(tmp_path))
+    publish([0, 1, 2], "a")
+    for _ in range(2):
+        publish([1, 2, 3], "b")
+        changes = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/mirror/seg_id=1/run_id=b").collect()}
+        assert changes == {(0, "remove"), (3, "add")}
+
+
 def test_csv_exports_are_written_in_parts(spark, tmp_path):
-    import json
     from reachline.sources.files import export_manifest, write_csv
     path = write_csv(spark.range(0, 90, 1, 3), str(tmp_path / "out"))
     export_manifest(spark, path, 90, ["id"])
