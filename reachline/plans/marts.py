@@ -146,6 +146,10 @@ def activation_marts_build(spark: SparkSession, root: str) -> DataFrame:
     return build_marts(spark, tables(spark, root), profiles(spark, root), new_work_dir(spark, "activation_marts"))
 
 
+#: Tables staged for the marts, besides the merged profiles.
+STAGED = ["customer_attributes", "web_events", "audience_defs", "segment_members", "job_runs", "insight_responses"]
+
+
 def build_marts(spark: SparkSession, t, known: DataFrame, store: str) -> DataFrame:
     """Build all marts from the tables ``t(name)`` into a lasting store.
 
@@ -154,12 +158,11 @@ def build_marts(spark: SparkSession, t, known: DataFrame, store: str) -> DataFra
     leaves the previous marts in place."""
     build_id = f"build-{uuid.uuid4().hex[:12]}"
     work = f"{store}/{build_id}"
-    staged_attrs = M.stage_attributes(t("customer_attributes"))
-    staged_events = t("web_events").withColumn("event_type", F.lower(F.col("event_type")))
-    staged_attrs.write.parquet(f"{work}/staging/customer_attributes")
-    staged_events.write.parquet(f"{work}/staging/web_events")
-    sa = spark.read.parquet(f"{work}/staging/customer_attributes")
-    se = spark.read.parquet(f"{work}/staging/web_events")
+    staged = M.stage_tables({"customer_profiles": known, **{name: t(name) for name in STAGED}})
+    for name, df in staged.items():
+        df.write.parquet(f"{work}/staging/{name}")
+        staged[name] = spark.read.parquet(f"{work}/staging/{name}")
+    known, sa, se = staged["customer_profiles"], staged["customer_attributes"], staged["web_events"]
     pivot = M.attribute_pivot(sa)
     pivot.write.parquet(f"{work}/build/attribute_pivot")
     pivot = spark.read.parquet(f"{work}/build/attribute_pivot")
@@ -167,10 +170,10 @@ def build_marts(spark: SparkSession, t, known: DataFrame, store: str) -> DataFra
     p360.write.parquet(f"{work}/build/profile_360")
     p360 = spark.read.parquet(f"{work}/build/profile_360")
     marts = {
-        "segment_health": M.segment_health(t("audience_defs"), t("segment_members"), p360, se, AS_OF),
-        "activation_performance": M.activation_performance(t("job_runs")),
-        "latest_insight": I.latest_insight(I.flatten_insights(t("insight_responses"))),
-        "recommendation_rollup": I.recommendation_rollup(I.flatten_recommendations(t("insight_responses"))),
+        "segment_health": M.segment_health(staged["audience_defs"], staged["segment_members"], p360, se, AS_OF),
+        "activation_performance": M.activation_performance(staged["job_runs"]),
+        "latest_insight": I.latest_insight(I.flatten_insights(staged["insight_responses"])),
+        "recommendation_rollup": I.recommendation_rollup(I.flatten_recommendations(staged["insight_responses"])),
     }
     for name, df in marts.items():
         df.write.parquet(f"{work}/build/{name}")
@@ -183,8 +186,11 @@ def build_marts(spark: SparkSession, t, known: DataFrame, store: str) -> DataFra
     for name, k in keys.items():
         tests[f"{name}_not_null"] = Q.check_not_null(built[name], k)
         tests[f"{name}_unique"] = Q.check_unique(built[name], k)
-    tests["segment_health_segment_exists"] = Q.check_relationships(
-        built["segment_health"], "segment_id", t("audience_defs"), "segment_id")
+    parents = {"attribute_pivot": "customer_attributes", "segment_health": "audience_defs", "activation_performance": "job_runs",
+               "latest_insight": "insight_responses", "recommendation_rollup": "insight_responses"}
+    for name, parent in parents.items():
+        tests[f"{name}_parent_exists"] = Q.check_relationships(built[name], keys[name][0], staged[parent], keys[name][0])
+    tests["profile_360_parent_exists"] = Q.check_relationships(built["profile_360"], "external_id", known, "external_id")
     tests["profile_360_event_count_range"] = Q.check_range(built["profile_360"], "event_count", 0, None)
     tests["segment_health_members_range"] = Q.check_range(built["segment_health"], "members", 0, None)
     tests["activation_runs_range"] = Q.check_range(built["activation_performance"], "total_runs", 0, None)

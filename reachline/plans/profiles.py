@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reachline.functions import to_double_loose
+from reachline.functions import strip, to_double_loose
 from reachline.operators import audiences as A
 from reachline.operators import customers as C
 from reachline.operators import gold as G
@@ -178,11 +179,25 @@ def incremental_scan(spark: SparkSession, root: str) -> DataFrame:
                             checkpoint="2025-01-01 00:00:00", force_full=False)
 
 
+#: What an import expects of its inputs; a file that does not fit fails when it is read.
+IMPORT_SCHEMAS = {
+    "customer_records": "record_id bigint, customer_id string, first_name string, last_name string, email string, phone string, "
+                        "gender string, dob string, signup_date string, address string, city string, state string, country string, "
+                        "source string, updated_at timestamp",
+    "support_tickets": "ticket_id string, customer_id string, sentiment string, ticket_created string",
+    "shop_orders": "order_id bigint, customer_id bigint, created_at timestamp, processed_at timestamp, cancelled_at timestamp, "
+                   "test boolean, financial_status string, total_price double, total_price_usd double",
+    "web_events": "event_id string, customer_id bigint, event_type string, occurred_at timestamp",
+}
+
+
 def customer_file_import(spark: SparkSession, root: str) -> DataFrame:
     """Import the raw customer file: clean profiles, quarantined rows, kept
     attributes, order and ticket attributes, a unified event table and a
-    per-input load report, all written under one folder."""
-    t = tables(spark, root)
+    load report with the rows of each input that were read, belong to a known customer, or
+    do not; all written under one folder."""
+    folder = tables(spark, root)
+    t = lambda name: spark.read.schema(IMPORT_SCHEMAS[name]).parquet(folder.path(name))
     out_dir = new_work_dir(spark, "customer_import")
     records = t("customer_records")
     clean = P.clean_customers(records)
@@ -208,11 +223,15 @@ def customer_file_import(spark: SparkSession, root: str) -> DataFrame:
         .write.parquet(f"{out_dir}/derived_attributes")
     C.unify_events(known, t("shop_orders"), t("support_tickets"), t("web_events")) \
         .write.parquet(f"{out_dir}/events")
-    report = records.agg(F.count(F.lit(1)).alias("rows_read")).crossJoin(
-        spark.read.parquet(f"{out_dir}/quarantine").agg(F.count(F.lit(1)).alias("rows_rejected"))) \
-        .withColumn("input", F.lit("customer_records")) \
-        .withColumn("rows_loaded", F.col("rows_read") - F.col("rows_rejected"))
-    report.write.parquet(f"{out_dir}/load_report")
+    known_keys = stored.select(F.col("external_id").alias("_key"))
+    reports = [records.select(F.lit("customer_records").alias("input"), P.accepted_key("customer_id").isNotNull().alias("loaded"))]
+    for name in ("shop_orders", "support_tickets", "web_events"):
+        key = strip(F.col("customer_id").cast("string")).alias("_key")
+        reports.append(t(name).select(key).join(known_keys.withColumn("_known", F.lit(True)), "_key", "left").select(
+            F.lit(name).alias("input"), F.col("_known").isNotNull().alias("loaded")))
+    reduce(DataFrame.unionByName, reports).groupBy("input").agg(
+        F.count("*").alias("rows_read"), F.count_if("loaded").alias("rows_loaded"),
+        F.count_if(~F.col("loaded")).alias("rows_rejected")).write.parquet(f"{out_dir}/load_report")
     return stored
 
 

@@ -1,6 +1,7 @@
 """Queries without a fixed SQL form, checked by their laws or a brute-force version."""
 
 import csv
+import glob
 import json
 import os
 
@@ -199,3 +200,15 @@ def test_attribute_export_adds_sorted_attribute_columns(spark, sf001):
     extra = out.columns[len(core):]
     assert out.columns[:len(core)] == core and extra == sorted(extra) and "city" in extra
     assert out.count() == segments.audience_csv_export(spark, sf001).count()
+
+
+def test_import_reports_every_input(spark, sf001):
+    folder = new_work_dir(spark, "x").rsplit("/", 1)[0]
+    before = set(glob.glob(f"{local_path(folder)}/customer_import-*"))
+    profiles.customer_file_import(spark, sf001)
+    (new,) = set(glob.glob(f"{local_path(folder)}/customer_import-*")) - before
+    report = {r.input: r for r in spark.read.parquet(f"{new}/load_report").collect()}
+    assert set(report) == {"customer_records", "shop_orders", "support_tickets", "web_events"}
+    for name, r in report.items():
+        assert r.rows_read == r.rows_loaded + r.rows_rejected == spark.read.parquet(f"{sf001}/{name}.parquet").count()
+        assert r.rows_loaded > 0
