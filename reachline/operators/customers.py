@@ -112,14 +112,17 @@ def haversine_mi(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_MI) * F.asin(F.sqrt(a))
 
 
+def latest_places(records: DataFrame) -> DataFrame:
+    """``loc``, the coordinates of each customer's newest record."""
+    return records.select(whole_positive_int("customer_id").alias("customer_id"), "latitude", "longitude", "updated_at", "record_id") \
+        .where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max_by(F.struct("latitude", "longitude"), F.struct("updated_at", "record_id")).alias("loc"))
+
+
 def customer_store_distance(records: DataFrame, orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Distance from each customer's latest known location to each store they
     bought from. Stores are a small dimension, broadcast when small."""
-    cid = whole_positive_int("customer_id")
-    loc = records.select(cid.alias("customer_id"), "latitude", "longitude", "updated_at", "record_id") \
-        .where(F.col("customer_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()) \
-        .groupBy("customer_id").agg(F.max_by(F.struct("latitude", "longitude"),
-                                             F.struct("updated_at", "record_id")).alias("loc"))
+    loc = latest_places(records.where("latitude is not null and longitude is not null"))
     pairs = orders.where(F.col("store_id").isNotNull() & F.col("customer_id").isNotNull()) \
         .select("customer_id", "store_id").distinct()
     st = broadcast_if_small(stores.select("store_id", F.col("latitude").alias("s_lat"),
@@ -212,3 +215,34 @@ def customer_detail(profiles: DataFrame, attributes: DataFrame, identities: Data
         F.coalesce("attributes", F.array()).alias("attributes"),
         F.coalesce("identities", F.array()).alias("identities"),
         F.coalesce("events", F.array()).alias("events"))
+
+
+def valid_place(lat: str = "latitude", lon: str = "longitude") -> Column:
+    """Whether a row has coordinates on the globe; NaN is none."""
+    return F.coalesce(F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180), F.lit(False))
+
+
+def nearest_store(places: DataFrame, stores: DataFrame, degrees: int = 5) -> DataFrame:
+    """The nearest store of each customer: ``customer_id``, ``store_id``, ``distance_km``; of equally near ones
+    the smallest id. ``places`` and ``stores`` have an id, ``latitude`` and ``longitude``, all valid.
+
+    Customers are grouped into cells of a grid. A store can be the nearest for somebody in a cell
+    only if its distance from the centre exceeds that of the centre's own nearest store by no more
+    than twice the cell's radius. So each customer is compared with the few stores of its cell. As
+    these are distances on the globe, the date line and the poles need no care."""
+    cell = lambda c, top: F.least(F.floor(F.col(c) / degrees), F.lit(top // degrees - 1)).cast("int")
+    rows = places.withColumns({"cy": cell("latitude", 90), "cx": cell("longitude", 180)})
+    middle = lambda c: (F.col(c) + 0.5) * degrees
+    # No point of a cell is farther from its centre than half its height and half its width at its widest.
+    radius = haversine_mi(F.lit(0.0), F.lit(0.0), F.lit(degrees / 2), F.lit(0.0)) * 2 + 1e-6
+    near = rows.select("cy", "cx").distinct().crossJoin(broadcast_if_small(stores.select(
+        "store_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon")))).withColumn(
+        "away", haversine_mi(middle("cy"), middle("cx"), F.col("s_lat"), F.col("s_lon")))
+    closest = near.groupBy("cy", "cx").agg(F.min("away").alias("closest"))
+    choices = near.join(closest, ["cy", "cx"]).where(F.col("away") <= F.col("closest") + 2 * radius).groupBy("cy", "cx").agg(
+        F.collect_list(F.struct("store_id", "s_lat", "s_lon")).alias("choices"))
+    best = F.array_min(F.transform("choices", lambda s: F.struct(
+        (haversine_mi(F.col("latitude"), F.col("longitude"), s["s_lat"], s["s_lon"]) * KM_PER_MI).alias("distance_km"),
+        s["store_id"].alias("store_id"))))
+    return rows.join(choices, ["cy", "cx"]).select("customer_id", best.alias("best")).select(
+        "customer_id", "best.store_id", "best.distance_km")

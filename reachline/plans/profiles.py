@@ -425,6 +425,15 @@ def customer_store_distance(spark: SparkSession, root: str) -> DataFrame:
     return C.customer_store_distance(t("customer_records"), t("shop_orders"), t("stores"))
 
 
+def nearest_store(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's nearest store that is open."""
+    t = tables(spark, root)
+    places = C.latest_places(t("customer_records").where(C.valid_place())).select("customer_id", "loc.*")
+    day = F.to_date(ts(AS_OF))
+    is_open = (F.col("opened_on") <= day) & (F.col("closed_on").isNull() | (F.col("closed_on") > day))
+    return C.nearest_store(places, t("stores").where(is_open & C.valid_place()))
+
+
 def customer_detail(spark: SparkSession, root: str) -> DataFrame:
     """One nested detail record per customer."""
     t = tables(spark, root)

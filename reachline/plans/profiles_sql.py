@@ -292,3 +292,20 @@ UNION ALL SELECT 4, external_id FROM a JOIN people USING (external_id)
 UNION ALL SELECT 5, external_id FROM people WHERE last_record_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00' - INTERVAL 90 DAY
 UNION ALL SELECT 6, external_id FROM a WHERE name = 'source' AND v NOT IN ('pos', 'import_csv')
 """
+
+NEAREST_STORE_SQL = """
+WITH loc AS (
+  SELECT CAST(trim(customer_id) AS BIGINT) AS customer_id,
+         arg_max(latitude, (updated_at, record_id)) AS lat, arg_max(longitude, (updated_at, record_id)) AS lon
+  FROM customer_records
+  WHERE regexp_full_match(trim(customer_id), '[0-9]+') AND TRY_CAST(trim(customer_id) AS BIGINT) > 0
+    AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  GROUP BY 1
+),
+d AS (SELECT customer_id, store_id, 2 * 3961 * asin(sqrt(pow(sin(radians(s.latitude - l.lat) / 2), 2)
+        + cos(radians(l.lat)) * cos(radians(s.latitude)) * pow(sin(radians(s.longitude - l.lon) / 2), 2))) * 1.60934 AS km
+      FROM loc l, stores s
+      WHERE opened_on <= DATE '2025-07-01' AND (closed_on IS NULL OR closed_on > DATE '2025-07-01')
+        AND s.latitude BETWEEN -90 AND 90 AND s.longitude BETWEEN -180 AND 180)
+SELECT customer_id, arg_min(store_id, (km, store_id)) AS store_id, min(km) AS distance_km FROM d GROUP BY 1
+"""
