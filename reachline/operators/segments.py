@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from reachline.operators.common import ts
+from reachline.sources.files import stored
 
 
 def members(memberships: DataFrame) -> DataFrame:
@@ -19,18 +20,17 @@ def audience_overlap(memberships: DataFrame, seg_ids: list[int] | None = None) -
 
     Customers are first collapsed to their (sorted) set of audiences and
     counted per distinct set; pairs are then formed within each distinct set
-    and weighted by its count, so no pair is ever emitted per customer."""
-    m = members(memberships if seg_ids is None else memberships.where(F.col("segment_id").isin(*seg_ids)))
-    sizes = m.groupBy("segment_id").agg(F.count(F.lit(1)).alias("size"))
+    and weighted by its count, so no pair is ever emitted per customer. An
+    audience's pair with itself is its size, so one scan gives everything."""
+    m = memberships if seg_ids is None else memberships.where(F.col("segment_id").isin(*seg_ids))
     sets = m.groupBy("customer_id").agg(F.sort_array(F.collect_set("segment_id")).alias("segs")) \
-        .where(F.size("segs") >= 2).groupBy("segs").agg(F.count(F.lit(1)).alias("n"))
-    a = sets.select("segs", "n", F.posexplode("segs").alias("ia", "seg_a"))
-    b = sets.select("segs", F.posexplode("segs").alias("ib", "seg_b"))
-    pairs = a.join(b, "segs").where(F.col("ia") < F.col("ib")) \
-        .groupBy("seg_a", "seg_b").agg(F.sum("n").alias("intersection"))
-    sa = sizes.select(F.col("segment_id").alias("seg_a"), F.col("size").alias("size_a"))
-    sb = sizes.select(F.col("segment_id").alias("seg_b"), F.col("size").alias("size_b"))
-    j = pairs.join(sa, "seg_a").join(sb, "seg_b")
+        .groupBy("segs").agg(F.count(F.lit(1)).alias("n"))
+    pairs = stored(sets.select("n", F.explode("segs").alias("seg_a"), "segs").select(
+        "n", "seg_a", F.explode(F.filter("segs", lambda s: s >= F.col("seg_a"))).alias("seg_b")).groupBy(
+        "seg_a", "seg_b").agg(F.sum("n").alias("intersection")), "overlap")
+    sizes = lambda side: pairs.where("seg_a = seg_b").select(F.col("seg_a").alias(f"seg_{side}"),
+                                                             F.col("intersection").alias(f"size_{side}"))
+    j = pairs.where("seg_a < seg_b").join(sizes("a"), "seg_a").join(sizes("b"), "seg_b")
     i = F.col("intersection")
     return j.select("seg_a", "seg_b", "size_a", "size_b", i.cast("bigint").alias("intersection"),
                     (i / F.col("size_a")).alias("share_a"), (i / F.col("size_b")).alias("share_b"),

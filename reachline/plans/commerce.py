@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from reachline.functions import utc_date
+from reachline.operators.common import ts
 from reachline.operators import metrics as M
 from reachline.operators import reshape as R
 from reachline.operators.journeys import journey_performance as messages_to_orders
@@ -77,8 +78,9 @@ def derived_measures(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_spine(spark: SparkSession, root: str) -> DataFrame:
     """Orders per day for June 2025, days without orders included."""
-    spine = R.calendar_spine(spark, "2025-06-01", "2025-07-01")
-    o = tables(spark, root)("shop_orders").where(F.col("processed_at").isNotNull())
+    start, end = "2025-06-01", "2025-07-01"
+    spine = R.calendar_spine(spark, start, end)
+    o = tables(spark, root)("shop_orders").where((F.col("processed_at") >= ts(start)) & (F.col("processed_at") < ts(end)))
     daily = o.groupBy(utc_date("processed_at").alias("day")).agg(F.count(F.lit(1)).alias("orders"))
     return R.fill_calendar(spine, daily, "day", {"orders": 0}).select("day", F.col("orders").cast("bigint"))
 

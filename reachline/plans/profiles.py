@@ -165,8 +165,8 @@ def customer_star_view(spark: SparkSession, root: str) -> DataFrame:
     preferences and recency measures; only the requested satellites."""
     layer = gold(spark, root)
     hub = G.customer_keys(layer.t("customer_records"))
-    addr = P.scd2_current(P.scd2_history(layer.t("customer_records"))) \
-        .select(F.col("customer_id").alias("_k"), "city", "country")
+    # A customer's open address version is its latest record's address.
+    addr = P.latest_addresses(layer.t("customer_records")).select(F.col("customer_id").alias("_k"), "city", "country")
     out = hub.withColumn("_k", F.col("customer_id").cast("string")).join(addr, "_k", "left").drop("_k")
     out = out.join(layer.preferences().select("customer_id", "preferred_channel"), "customer_id", "left")
     out = out.join(layer.rfm().select("customer_id", "revenue_last_52_weeks"), "customer_id", "left")

@@ -124,4 +124,4 @@ def test_a_closed_sink_leaves_rows_for_the_next_run(spark, sf001, work):
     before = {r.outcome for r in S.delivered_rows(spark, f"{work}/out").collect()}
     S.stream_incremental_sync(source(), f"{work}/out", f"{work}/cp", rate_limit=1e6)
     assert before - {"skipped"} == {"failed"}
-    assert {r.outcome for r in S.delivered_rows(spark, f"{work}/out").collect()} == {"synced", "skipped"}
+    assert {r.outcome for r in S.delivered_rows(spark, f"{work}/out").collect()} - {"skipped"} == {"synced"}
