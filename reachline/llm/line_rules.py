@@ -27,6 +27,9 @@ MENU, MENU_ITEMS, ITEM_WORDS = r" [|>»·•] ", 3, 4
 #: lines too, but rarely differ in both of these.
 NOTICE_CHARS, NOTICE_TEXTS, NOTICE_APART, NOTICE_SHARE = 12, 10, 0.65, 0.33
 
+#: Up to this many notices travel with the tasks; more are joined to the texts that hold them.
+FEW_NOTICES = 50_000
+
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once per row, however often it is used."""
@@ -82,9 +85,14 @@ def plain(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, "(19|20)[0-9]{2}(?![0-9])", "0"))
 
 
-def notices(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The notices of each text that has some: ``text_key``, a hash of the text, and
-    ``notices``, the keys of its lines that are notices in all of ``docs``."""
+def line_keys(text: Column) -> Column:
+    """A hash of each line of a text, by which notices are told."""
+    return F.transform(F.split(plain(text), "\n"), lambda x: F.xxhash64(F.trim(x)))
+
+
+def notices(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The keys of all lines that are notices in ``docs`` (``line``), and which texts hold each
+    line of some length (``text_key``, a hash of the text, and ``line``)."""
     text = F.col(text_col)
     keys = F.transform(F.split(plain(text), "\n"), lambda x: F.struct(F.length(x).alias("n"), F.xxhash64(F.trim(x)).alias("key")))
     rows = docs.where(text.contains("\n")).select(F.xxhash64(text).alias("text_key"), F.length(text).alias("size"), keys.alias("keys"))
@@ -96,12 +104,13 @@ def notices(docs: DataFrame, text_col: str = "text") -> DataFrame:
                        (F.col("x.n") / F.col("size")).cast("float").alias("share"))
     rows = stored(rows, "lines")
     often = rows.groupBy("line").count().where(F.col("count") >= NOTICE_TEXTS).select("line")
-    known = rows.join(often, "line", "left_semi").groupBy("line").agg(
+    known = stored(rows.join(often, "line", "left_semi").groupBy("line").agg(
         F.approx_count_distinct("text_key").alias("texts"),
         F.least(F.approx_count_distinct("longest"), F.approx_count_distinct("picked")).alias("apart"),
         F.avg("share").alias("share")).where(
-        (F.col("texts") >= NOTICE_TEXTS) & (F.col("apart") >= NOTICE_APART * F.col("texts")) & (F.col("share") <= NOTICE_SHARE))
-    return rows.join(known.select("line"), "line", "left_semi").groupBy("text_key").agg(F.collect_set("line").alias("notices"))
+        (F.col("texts") >= NOTICE_TEXTS) & (F.col("apart") >= NOTICE_APART * F.col("texts")) & (F.col("share") <= NOTICE_SHARE)).select(
+        "line"), "notices")
+    return known, rows.select("text_key", "line")
 
 
 def judge_documents(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, max_lost: float = 0.5,
@@ -112,11 +121,15 @@ def judge_documents(docs: DataFrame, min_words: int = 50, max_repeated: float =
     ``max_lost`` of the characters. Null texts count as empty and are rejected.
     What is a notice depends on all of ``docs``. Other columns are left out."""
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    rows = rows.withColumn("_key", F.xxhash64("_text")).join(
-        stored(notices(rows, "_text"), "notices"), F.col("_key") == F.col("text_key"), "left")
-    common = F.coalesce("notices", F.array().cast("array<bigint>"))
-    good = F.filter(F.split("_text", "\n"), lambda line: ~line_fails(line) & F.when(
-        F.size(common) > 0, ~F.array_contains(common, F.xxhash64(F.trim(plain(line))))).otherwise(True))
+    known, held = notices(rows, "_text")
+    few = [r["line"] for r in known.limit(FEW_NOTICES + 1).collect()]
+    if len(few) <= FEW_NOTICES:
+        is_notice = F.transform(line_keys(F.col("_text")), lambda key: key.isin(few))
+    else:
+        own = held.join(known, "line", "left_semi").groupBy("text_key").agg(F.collect_set("line").alias("notices"))
+        rows = rows.join(own, F.xxhash64("_text") == F.col("text_key"), "left")
+        is_notice = F.transform(line_keys(F.col("_text")), lambda key: F.coalesce(F.array_contains("notices", key), F.lit(False)))
+    good = bind(is_notice, lambda out: F.filter(F.split("_text", "\n"), lambda line, i: ~F.get(out, i) & ~line_fails(line)))
     found = rows.select(F.col("_id").alias(id_col), "_text", text_counts(F.col("_text")).alias("c"),
                         F.array_join(good, "\n").alias("clean_text"))
     failed = (F.col("c.n_words") < min_words) | (F.col("c.n_repeat_words") > max_repeated * F.col("c.n_words"))

@@ -195,9 +195,11 @@ def test_lines_that_fail_are_removed(spark):
     assert not rows[2].kept and not rows[2].base_failed
 
 
-def test_notices_are_learned_from_the_texts(spark):
+@pytest.mark.parametrize("few", [line_rules.FEW_NOTICES, 0])
+def test_notices_are_learned_from_the_texts(spark, monkeypatch, few):
     """Invented pages. Their notices go in any language and length; prose about such
     notices stays, and so do the lines that copies of one text share."""
+    monkeypatch.setattr(line_rules, "FEW_NOTICES", few)
     prose = lambda seed, n=12: "\n".join(
         " ".join(f"word{seed * 31 + i * j}" for j in range(2, 11)) + "." for i in range(1, n))
     notices = ["© {} Example. All rights reserved.", "Alle Rechte vorbehalten, Nachdruck nur mit Erlaubnis.",
