@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachline.llm import language, mixing, quality, queries, simhash, tokens
-from reachline.llm.common import stored
+from reachline.llm.common import stored, use_small_batches
 
 #: Texts whose language scores lower are rejected.
 LEAST_SURE = 0.5
@@ -19,6 +19,7 @@ LEAST_SURE = 0.5
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality field, learned from the labels, finds good."""
+    use_small_batches(spark)
     field = quality.learn_quality(queries.labelled(spark, sf_dir, "quality"))
     return docs.where(quality.quality_score(F.col("text"), field) >= queries.GOOD)
 
@@ -26,6 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the model knows and recognises; their ``lang``
     becomes the recognised one."""
+    use_small_batches(spark)
     model = queries.learn_document_languages(spark, sf_dir)
     found = docs.select(*[c for c in docs.columns if c != "lang"],
                         language.identify_language(F.col("text"), model).alias("_found"))
@@ -35,6 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    use_small_batches(spark)
     return simhash.without_near_duplicates(docs, shingle=3, distance=2)
 
 
@@ -49,6 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of every text with the source bytes of each piece."""
+    use_small_batches(spark)
     return tokens.encode(docs, keep=["doc_id", "lang", "source"])
 
 

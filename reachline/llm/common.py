@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachline.session import new_work_dir
 
 #: One or more blanks; words are what lies between them.
 BLANKS = r"[ \t-\r]+"
+#: Bytes of rows that a Python worker gets at once.
+BATCH_BYTES = 8 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python a few megabytes at a time. Spark's own bound, 10,000 rows or
+    64 MB, is held several times over by each task when texts are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def words(text: Column) -> Column:

@@ -131,4 +131,5 @@ def identify_language(text: Column, model: LanguageModel | None) -> Column:
                 rows.append((UNKNOWN, 0.0) if x is None else model.predict(x))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
-    return predict(text)
+    # Spark repeats a deterministic function for a filter on its result, with workers and buffers of its own.
+    return predict.asNondeterministic()(text)

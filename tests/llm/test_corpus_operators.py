@@ -461,6 +461,22 @@ def test_unnamed_turns_are_told_from_paragraphs(spark):
                                                    ("user", "and then?"), ("assistant", "go on")]
 
 
+def test_a_filter_on_the_language_identifies_each_text_once(spark, odd):
+    model = language.learn_languages(odd)
+    found = odd.select("doc_id", language.identify_language(F.col("text"), model).alias("p")).where("p.lang_pred <> 'und'")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    import corpus_pipeline
+    docs = spark.range(0, 4000, 1, 1).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit("a").alias("source"),
+                                             F.repeat(F.lit("long "), 2000).alias("text"))
+    corpus_pipeline.encode(spark, docs, "")
+    sizes = docs.select("text").mapInPandas(lambda batches: (b.assign(n=b["text"].str.len().sum())[["n"]][:1] for b in batches),
+                                            "n long").collect()
+    assert sum(r.n for r in sizes) == 40_000_000 and max(r.n for r in sizes) < 10_000_000
+
+
 def test_empty_tables(spark, nothing):
     labelled = nothing.select("doc_id", "text", F.lit(1).alias("label"))
     text = F.col("text")
