@@ -1,5 +1,6 @@
 """Merged stores, shared identities, saved audiences, replayed deliveries and journeys."""
 
+import json
 from collections import defaultdict
 
 from compare import assert_same, duck
@@ -71,6 +72,21 @@ def test_refresh_reports_who_joined_and_left(spark, sf001):
         assert (r.members, r.previous_members, r.added, r.removed) == (len(now), len(was), len(now - was), len(was - now))
 
 
+def test_journey_tool_gets_one_record_per_person_with_all_changes(spark, tmp_path):
+    audiences = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "segment_id int, name string")
+    members = spark.createDataFrame([(1, "10"), (2, "10"), (2, "11"), (1, "12")], "segment_id int, external_id string")
+    history = spark.sql("select * from values (3, 10L, timestamp '2025-06-01'), (1, 12L, timestamp '2025-06-01'), "
+                        "(3, 13L, timestamp '2025-06-01') as t(segment_id, customer_id, computed_at)")
+    errors = spark.createDataFrame([], "segment_id int, error string")
+    report = saved_audiences.publish_refresh(audiences, members, errors, history, f"{tmp_path}/store",
+                                             activation.X.FolderSender(f"{tmp_path}/sent")).collect()
+    assert {(r.segment_id, r.members, r.added, r.removed) for r in report} == {(1, 2, 1, 0), (2, 2, 2, 0), (3, 0, 0, 2)}
+    sent = [item for f in (tmp_path / "sent").glob("*.json") for item in json.loads(f.read_text())["batch"]]
+    assert sorted(sent, key=lambda item: item["external_id"]) == [
+        {"external_id": "10", "joined": [1, 2], "left": [3]}, {"external_id": "11", "joined": [2], "left": []},
+        {"external_id": "13", "joined": [], "left": [3]}]
+
+
 def test_a_broken_saved_query_leaves_the_others(spark):
     wide = spark.createDataFrame([(1, 2), (2, 5)], "customer_id bigint, total_orders_l3y bigint")
     query = '{"filters": [{"member": "customers.%s", "operator": "gt", "values": ["%s"]}]}'
