@@ -57,11 +57,13 @@ def stream_incremental_sync(stream: DataFrame, out_dir: str, checkpoint: str, se
     def send(rows: DataFrame, micro_batch: int, attempt: int) -> None:
         """Send mapped rows and store their outcomes; other rows are only stored."""
         name = f"micro_batch={micro_batch}/attempt={attempt}"
+        rows = rows.persist()  # read twice: counted to size the batches, then written
         due = X.assign_batches(rows.where("outcome <> 'skipped'").withColumn("outcome", F.lit("synced")), "record_id",
                                batch_size).withColumn("batch_id", F.shiftrightunsigned(
                                    F.xxhash64(F.lit(micro_batch), F.lit(attempt), F.col("batch_id")), 1))
         skipped = rows.where("outcome = 'skipped'").withColumn("batch_id", F.lit(None).cast("bigint"))
         due.unionByName(skipped).write.mode("overwrite").parquet(f"{out_dir}/read/{name}")
+        rows.unpersist()
         X.send_rows(spark.read.parquet(f"{out_dir}/read/{name}"), sender, f"{out_dir}/outcomes/{name}",
                     **delivery_options).write.mode("overwrite").parquet(f"{out_dir}/rows/{name}")
 
