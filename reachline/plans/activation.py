@@ -83,17 +83,25 @@ SYNC_CHECKPOINT = "2024-01-01 00:00:00"
 
 def sync_rows(records: DataFrame) -> DataFrame:
     """One row per record read: identity, outcome and the attribute payload."""
-    r = records.dropDuplicates(["record_id"])
-    ext = accepted_key("customer_id")
-    email = email_norm("email")
-    ltv = to_double_loose(F.col("lifetime_value"))
-    ltv = F.when(~F.isnan(ltv), ltv)
-    payload = F.to_json(F.struct(ext.alias("external_id"), email.alias("email"), "first_name", "last_name",
-                                 F.col("city").alias("home_city"), ltv.alias("ltv"),
-                                 F.col("is_subscribed").alias("email_subscribe")), {"ignoreNullFields": "false"})
-    skipped = ext.isNull() & email.isNull()
-    return r.select("record_id", ext.alias("external_id"), email.alias("email"),
-                    F.when(skipped, "skipped").otherwise("synced").alias("outcome"),
+    return sync_columns(records.dropDuplicates(["record_id"]))
+
+
+SYNC_FIELDS = ["record_id", "customer_id", "email", "first_name", "last_name", "city", "lifetime_value", "is_subscribed",
+               "updated_at"]
+
+
+def sync_columns(records: DataFrame) -> DataFrame:
+    """Identity, outcome and attribute payload of every row, copies included."""
+    # Cleaned first, in a projection of their own, as each is used several times.
+    r = records.select("record_id", accepted_key("customer_id").alias("external_id"), email_norm("email").alias("email"),
+                       "first_name", "last_name", F.col("city").alias("home_city"),
+                       to_double_loose(F.col("lifetime_value")).alias("ltv"),
+                       F.col("is_subscribed").alias("email_subscribe"), "updated_at")
+    payload = F.to_json(F.struct("external_id", "email", "first_name", "last_name", "home_city",
+                                 F.when(~F.isnan("ltv"), F.col("ltv")).alias("ltv"), "email_subscribe"),
+                        {"ignoreNullFields": "false"})
+    skipped = F.col("external_id").isNull() & F.col("email").isNull()
+    return r.select("record_id", "external_id", "email", F.when(skipped, "skipped").otherwise("synced").alias("outcome"),
                     F.when(~skipped, payload).alias("payload"), "updated_at")
 
 

@@ -52,29 +52,27 @@ def stream_incremental_sync(stream: DataFrame, out_dir: str, checkpoint: str, se
     arrive late are still delivered."""
     sender = sender or X.AcceptAllSender()
     spark = stream.sparkSession
-    from reachline.plans.activation import sync_rows
+    from reachline.plans.activation import SYNC_FIELDS, sync_columns
 
     def send(rows: DataFrame, micro_batch: int, attempt: int) -> None:
         """Send mapped rows and store their outcomes; other rows are only stored."""
         name = f"micro_batch={micro_batch}/attempt={attempt}"
-        rows = rows.persist()  # read twice: counted to size the batches, then written
-        due = X.assign_batches(rows.where("outcome <> 'skipped'").withColumn("outcome", F.lit("synced")), "record_id",
-                               batch_size).withColumn("batch_id", F.shiftrightunsigned(
-                                   F.xxhash64(F.lit(micro_batch), F.lit(attempt), F.col("batch_id")), 1))
-        skipped = rows.where("outcome = 'skipped'").withColumn("batch_id", F.lit(None).cast("bigint"))
-        due.unionByName(skipped).write.mode("overwrite").parquet(f"{out_dir}/read/{name}")
-        rows.unpersist()
+        rows = rows.withColumn("outcome", F.when(F.col("outcome") == "skipped", "skipped").otherwise("synced"))
+        due = F.col("outcome") == "synced"
+        X.assign_batches(rows, "record_id", batch_size, due=due, distinct=True).withColumn(
+            "batch_id", F.when(due, F.shiftrightunsigned(F.xxhash64(F.lit(micro_batch), F.lit(attempt), F.col("batch_id")), 1))
+        ).write.mode("overwrite").parquet(f"{out_dir}/read/{name}")
         X.send_rows(spark.read.parquet(f"{out_dir}/read/{name}"), sender, f"{out_dir}/outcomes/{name}",
                     **delivery_options).write.mode("overwrite").parquet(f"{out_dir}/rows/{name}")
 
     def handle(batch: DataFrame, micro_batch: int):
-        rows = sync_rows(batch)
+        rows = sync_columns(batch)
         waiting = failed_rows(spark, out_dir, micro_batch)
         if waiting is not None:
             rows = waiting[1].select(rows.columns).join(rows.select("record_id"), "record_id", "left_anti").unionByName(rows)
         send(rows, micro_batch, 0)
 
-    _run(stream.writeStream.foreachBatch(handle), checkpoint)
+    _run(stream.select(*SYNC_FIELDS).writeStream.foreachBatch(handle), checkpoint)
     for _ in range(resends):
         waiting = failed_rows(spark, out_dir)
         if waiting is None or waiting[1].isEmpty():

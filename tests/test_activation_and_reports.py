@@ -26,6 +26,18 @@ def test_batches_hold_every_ok_payload_once(spark, sf001):
     assert sorted((b.batch_id, b.body) for b in again) == sorted((b.batch_id, b.body) for b in batches)
 
 
+def test_copies_and_rows_not_due_take_no_place_in_batches(spark):
+    from reachline.operators.activation import assign_batches
+
+    rows = spark.range(1000).withColumn("due", F.col("id") % 10 != 0)
+    out = assign_batches(rows.unionByName(rows), "id", 75, due=F.col("due"), distinct=True)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    got = out.collect()
+    assert sorted(r.id for r in got) == list(range(1000))
+    assert all((r.batch_id is None) == (r.id % 10 == 0) for r in got)
+    assert sorted(pd.Series([r.batch_id for r in got if r.due]).value_counts()) == [75] * 12
+
+
 def test_delivery_records_every_batch(spark, sf001):
     out = activation.deliver_batches(spark, sf001).collect()
     batches = activation.batch_payloads(spark, sf001).collect()
