@@ -434,3 +434,17 @@ def test_records_of_one_person_are_linked_despite_typos(spark):
     empty = spark.createDataFrame([], schema)
     assert link_records(empty, spark.createDataFrame(copies, schema), "id").where("matched_id is null").count() == len(copies)
     assert link_records(spark.createDataFrame(rows, schema), empty, "id").count() == 0
+
+
+def test_last_attribute_values_survive_odd_records(spark):
+    # Made-up records: copies, a late older one, rejected keys, blank and missing values.
+    rows = [(1, " 7 ", "Oslo", 1.5, "2024-01-01"), (2, "7", None, 2e-5, "2024-01-03"), (2, "7", None, 2e-5, "2024-01-03"),
+            (3, "7", "", None, "2024-01-02"), (4, "8", "Rome", None, "2024-01-01"), (5, "8", "Bari", None, "2024-01-01"),
+            (6, "0", "Lima", 1.0, "2024-01-01"), (7, None, "Lima", 1.0, "2024-01-01"), (8, "9", None, None, "2024-01-01")]
+    records = spark.createDataFrame(rows, "record_id long, customer_id string, city string, latitude double, day string") \
+        .withColumn("updated_at", F.to_timestamp("day"))
+    out = P.upsert_attributes(records, 3)
+    got = {(r.external_id, r.attribute_name): (r.attribute_value, r.attribute_type, r.source_connection_id, r.updated_at.day)
+           for r in out.collect()}
+    assert got == {("7", "city"): ("", "string", 3, 2), ("7", "latitude"): ("0.00002", "number", 3, 3),
+                   ("8", "city"): ("Bari", "string", 3, 1)} and out.count() == 3

@@ -74,3 +74,10 @@ def test_audience_reads_only_its_satellites(spark, sf001):
     # A loyalty-tier filter needs no orders, lines or consents.
     plan = _plan(audiences.view_filter_values(spark, sf001))
     assert "order_lines" not in plan and "consent_changes" not in plan and "shop_orders" not in plan
+
+
+def test_attributes_are_shuffled_without_names_and_filtered_before(spark, sf001):
+    plan = _plan(profiles.upsert_attributes(spark, sf001))
+    assert plan.count("partial_") == 1 and "attribute_name" not in plan[plan.index("Exchange"):]
+    plan = _plan(profiles.rule_empty(spark, sf001))
+    assert re.search(r"Filter .*= dob", plan[plan.index("Exchange"):])
