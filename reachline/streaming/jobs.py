@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from reachline.functions import strip, utc_date
 from reachline.operators import activation as X
@@ -97,9 +97,9 @@ def failed_rows(spark: SparkSession, out_dir: str, before: int | None = None) ->
 def delivered_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """What came of every record so far, one row each: its first delivery, or why
     there was none."""
-    first = F.struct(F.col("outcome") == "failed", F.col("micro_batch"), F.col("attempt"))
-    return spark.read.parquet(f"{out_dir}/rows").groupBy("record_id").agg(
-        F.min_by(F.struct("external_id", "email", "outcome"), first).alias("r")).select("record_id", "r.*")
+    first = Window.partitionBy("record_id").orderBy(F.col("outcome") == "failed", "micro_batch", "attempt")
+    return spark.read.parquet(f"{out_dir}/rows").withColumn("_place", F.row_number().over(first)).where("_place = 1").select(
+        "record_id", "external_id", "email", "outcome")
 
 
 def stream_profile_updates(stream: DataFrame, store: str, checkpoint: str, as_of) -> None:

@@ -2,12 +2,14 @@
 
 import json
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reachline.operators import profiles as P
-from reachline.operators.activation import FolderSender, SuppressingSender
+from reachline.operators.activation import FolderSender, SuppressingSender, assign_batches
 from reachline.plans.activation import sync_rows
 from reachline.sources.versions import read_current
 from reachline.streaming import jobs as S
@@ -125,3 +127,30 @@ def test_a_closed_sink_leaves_rows_for_the_next_run(spark, sf001, work):
     S.stream_incremental_sync(source(), f"{work}/out", f"{work}/cp", rate_limit=1e6)
     assert before - {"skipped"} == {"failed"}
     assert {r.outcome for r in S.delivered_rows(spark, f"{work}/out").collect()} - {"skipped"} == {"synced"}
+
+
+def test_copies_take_one_place_in_a_batch_without_aggregating_rows(spark):
+    # Made-up rows: keys that come twice or are missing, and rows that are not to be sent.
+    rows = spark.createDataFrame([(k, f"text {k}", k is None or k % 3 > 0) for k in [*range(50), *range(20), None, None]],
+                                 "record_id long, payload string, wanted boolean")
+    out = assign_batches(rows, "record_id", 4, target_per_bucket=3, due=F.col("wanted"), distinct=True)
+    assert "SortAggregate" not in out._jdf.queryExecution().executedPlan().toString()
+    got = out.collect()
+    assert sorted((r.record_id, r.payload) for r in got if r.record_id is not None) == sorted((k, f"text {k}") for k in range(50))
+    assert len(got) == 51 and all((r.batch_id is not None) == r.wanted for r in got)
+    assert max(Counter(r.batch_id for r in got if r.wanted).values()) == 4
+
+
+def test_first_delivery_of_a_record_is_reported(spark, work):
+    tries = {(0, 0): [(1, "a", "failed"), (2, "b", "synced"), (3, None, "skipped"), (4, "d", "failed"), (None, "n", "failed")],
+             (0, 1): [(1, "a2", "synced"), (4, "d2", "failed"), (None, "n2", "synced")],
+             (1, 0): [(1, "a3", "synced"), (2, "b3", "failed"), (4, None, "failed")]}
+    for (micro_batch, attempt), rows in tries.items():
+        spark.createDataFrame([(k, e, e and f"{e}@example.org", o) for k, e, o in rows],
+                              "record_id long, external_id string, email string, outcome string").write.parquet(
+            f"{work}/rows/micro_batch={micro_batch}/attempt={attempt}")
+    out = S.delivered_rows(spark, work)
+    assert "SortAggregate" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in out.collect()} == {
+        (1, "a2", "a2@example.org", "synced"), (2, "b", "b@example.org", "synced"), (3, None, None, "skipped"),
+        (4, "d", "d@example.org", "failed"), (None, "n2", "n2@example.org", "synced")}
