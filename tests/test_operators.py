@@ -14,6 +14,7 @@ from reachline.operators import metrics as M
 from reachline.operators import profiles as P
 from reachline.operators import quality as Q
 from reachline.operators import reshape as R
+from reachline.operators import web as W
 from reachline.operators.customers import haversine_mi
 
 
@@ -448,3 +449,16 @@ def test_last_attribute_values_survive_odd_records(spark):
            for r in out.collect()}
     assert got == {("7", "city"): ("", "string", 3, 2), ("7", "latitude"): ("0.00002", "number", 3, 3),
                    ("8", "city"): ("Bari", "string", 3, 1)} and out.count() == 3
+
+
+def test_first_received_copy_of_odd_events(spark):
+    # Made-up events: repeated ids, a missing id, and received times that are missing for some or all copies.
+    rows = [("a", "late", 3), ("a", "first", 1), ("a", "first", 1), ("a", "unknown", None), ("b", "only", 2), ("c", "lost", None),
+            (None, "no id, late", 5), (None, "no id", 4), ("d", None, 1), ("d", "second", 2)]
+    events = spark.createDataFrame(rows, "event_id string, page_url string, n int").select(
+        "event_id", "page_url", F.timestamp_seconds("n").alias("received_at"))
+    out = W.first_received(events)
+    got = sorted(((r.event_id, r.page_url, r.received_at is not None) for r in out.collect()), key=str)
+    assert got == sorted([("a", "first", True), ("b", "only", True), ("c", None, False), (None, "no id", True), ("d", None, True)],
+                         key=str)
+    assert out.columns == events.columns and W.first_received(events.limit(0)).count() == 0

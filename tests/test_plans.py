@@ -81,3 +81,10 @@ def test_attributes_are_shuffled_without_names_and_filtered_before(spark, sf001)
     assert plan.count("partial_") == 1 and "attribute_name" not in plan[plan.index("Exchange"):]
     plan = _plan(profiles.rule_empty(spark, sf001))
     assert re.search(r"Filter .*= dob", plan[plan.index("Exchange"):])
+
+
+def test_first_copies_are_picked_before_the_shuffle_from_needed_columns(spark, sf001):
+    plan = _plan(web.deduplicate(spark, sf001))
+    assert "SortAggregate" not in plan and "WindowGroupLimit" in plan[plan.index("Exchange"):]
+    scan = _plan(web.deduplicate(spark, sf001).select("event_id", "source")).split("FileScan")[1]
+    assert "page_url" not in scan and "props" not in scan
